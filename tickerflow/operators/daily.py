@@ -21,18 +21,19 @@ from tickerflow.schemas import DAILY_COLUMNS, DAILY_METRIC_COLUMNS
 WINNER_ORDER = [F.col("extraction_timestamp").desc(), F.col("id").desc()]
 
 
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """Keep the winning row per (coin_id, extract_date): latest extraction time, then higher id."""
+    w = Window.partitionBy("coin_id", "extract_date").orderBy(*WINNER_ORDER)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def last_snapshot_per_day(staged: DataFrame, keep_tiebreak: bool = False) -> DataFrame:
     """One row per coin and day, taken whole from the latest staged snapshot; its NULLs stay.
 
     ``keep_tiebreak`` also keeps ``extraction_timestamp`` and ``id`` of the winner, which
     incremental maintenance needs to merge a late row into an existing day.
     """
-    w = Window.partitionBy("coin_id", "extract_date").orderBy(*WINNER_ORDER)
-    ranked = (
-        staged.withColumn("extract_date", extract_date("extraction_timestamp"))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-    )
+    ranked = keep_latest(staged.withColumn("extract_date", extract_date("extraction_timestamp")))
     extra = ["extraction_timestamp", "id"] if keep_tiebreak else []
     return ranked.select(*DAILY_COLUMNS, *extra)
 

@@ -12,7 +12,7 @@ from tickerflow.operators import ingest as I
 from tickerflow.schemas import NORMALIZED_SCHEMA
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
-from tickerflow.sources.history_store import append_history as _append, read_history_store
+from tickerflow.sources.history_store import append_history as _append, merge_into_history, read_history_store
 from tickerflow.sources.tables import read_api_pages, read_history, read_normalized_quotes
 
 
@@ -103,11 +103,12 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
-                 loaded_at: dt.datetime | None = None) -> DataFrame:
+                 loaded_at: dt.datetime | None = None, merge: bool = False) -> DataFrame:
     """Turn pages into history rows and append each batch once; rejected records go to quarantine.
 
     Returns the run report per batch: records extracted, transformed and loaded, and the
-    history total after the load.
+    history total after the load. ``merge`` is for loads that may carry only some pages
+    of a batch whose other pages are already stored.
     """
     spark = pages.sparkSession
     loaded_at = loaded_at or _now()
@@ -117,7 +118,7 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
     classified = I.classify_elements(elements).persist()
     good = I.conform_to_history(classified.where(F.col("reason").isNull()))
     rows = I.assign_ids(good, loaded_at, I.listing_position())
-    _append(I.as_history(rows), history_path)
+    (merge_into_history if merge else _append)(I.as_history(rows), history_path)
     quarantine = I.ingest_quarantine(classified, parsed.where(F.col("items").isNull()))
     sinks.write_partitions(quarantine.repartition("batch_id"), quarantine_path, ["batch_id"])
     report = classified.groupBy("batch_id").agg(

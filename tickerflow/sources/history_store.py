@@ -36,3 +36,21 @@ def read_history_store(spark: SparkSession, path: str, with_partitions: bool = F
         df = spark.createDataFrame([], STORE_SCHEMA)
     cols = HISTORY_COLUMNS + (PARTITIONS if with_partitions else [])
     return df.select(*cols)
+
+
+def merge_into_history(rows: DataFrame, path: str) -> None:
+    """Append rows whose batch may already be partly stored (pages of one batch in several runs).
+
+    The touched batch partitions are read, united with the new rows and de-duplicated
+    on ``id`` -- ids are fixed by batch key and listing position, so a page seen again
+    maps onto its earlier rows -- and then replaced.
+    """
+    spark = rows.sparkSession
+    new = rows.select(*HISTORY_COLUMNS, "batch_id").withColumn("extract_date", F.to_date("extraction_timestamp"))
+    # Bounded by the batches of one load.
+    batches = [r["batch_id"] for r in new.select("batch_id").distinct().collect()]
+    if not batches:
+        return
+    stored = read_history_store(spark, path, with_partitions=True).where(F.col("batch_id").isin(batches))
+    merged = new.unionByName(stored.select(*new.columns)).dropDuplicates(["id"]).checkpoint(eager=True)
+    write_partitions(merged.repartition(*PARTITIONS), path, PARTITIONS)
