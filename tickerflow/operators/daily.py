@@ -18,12 +18,14 @@ from tickerflow.functions.times import extract_date
 from tickerflow.operators.staging import is_complete, stage_prices
 from tickerflow.schemas import DAILY_COLUMNS, DAILY_METRIC_COLUMNS
 
-WINNER_ORDER = [F.col("extraction_timestamp").desc(), F.col("id").desc()]
+def winner_order() -> list:
+    """Latest extraction time first, then the higher id."""
+    return [F.col("extraction_timestamp").desc(), F.col("id").desc()]
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:
     """Keep the winning row per (coin_id, extract_date): latest extraction time, then higher id."""
-    w = Window.partitionBy("coin_id", "extract_date").orderBy(*WINNER_ORDER)
+    w = Window.partitionBy("coin_id", "extract_date").orderBy(*winner_order())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -236,3 +236,148 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_n.unionByName(boards_n)
 
 
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# Independent statements of what the jobs above return, over views named after the
+# landed tables; the tests compare each job with its statement.
+
+STAGED_DAILY_CTE = """
+staged AS (
+  SELECT id, coin_id, upper(symbol) AS symbol, name,
+         CASE WHEN current_price > 0 THEN current_price END AS current_price,
+         CASE WHEN market_cap > 0 THEN market_cap END AS market_cap, market_cap_rank,
+         CASE WHEN total_volume >= 0 THEN total_volume END AS total_volume,
+         price_change_24h, price_change_percentage_24h, price_change_percentage_7d,
+         CASE WHEN circulating_supply > 0 THEN circulating_supply END AS circulating_supply,
+         CASE WHEN total_supply > 0 THEN total_supply END AS total_supply,
+         ath, ath_date, atl, atl_date, last_updated, extraction_timestamp, created_at
+  FROM price_history
+  WHERE current_price IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL
+),
+daily AS (
+  SELECT coin_id, symbol, name, extract_date, current_price, market_cap, market_cap_rank, total_volume,
+         price_change_24h, price_change_percentage_24h, price_change_percentage_7d, circulating_supply,
+         total_supply, ath, atl
+  FROM (SELECT *, CAST(extraction_timestamp AS DATE) AS extract_date,
+               row_number() OVER (PARTITION BY coin_id, CAST(extraction_timestamp AS DATE)
+                                  ORDER BY extraction_timestamp DESC, id DESC) AS rn
+        FROM staged) s
+  WHERE rn = 1
+),
+latest AS (SELECT * FROM daily WHERE extract_date = (SELECT max(extract_date) FROM daily)),
+tiers AS (
+  SELECT *, CASE WHEN market_cap_rank <= 10 THEN 'Large Cap' WHEN market_cap_rank <= 50 THEN 'Mid Cap'
+                 WHEN market_cap_rank <= 200 THEN 'Small Cap' ELSE 'Micro Cap' END AS market_cap_category
+  FROM latest
+)
+"""
+
+
+def _board_sql(category: str, metric: str, direction: str, metric_type: str) -> str:
+    return f"""
+SELECT '{category}' AS category, CAST(row_number() OVER (ORDER BY {metric} {direction}, coin_id) AS INTEGER) AS rank,
+       coin_id, symbol, name, current_price, CAST({metric} AS {metric_type}) AS metric_value, market_cap_rank
+FROM (SELECT * FROM latest WHERE {metric} IS NOT NULL ORDER BY {metric} {direction}, coin_id LIMIT 10) t"""
+
+
+STAGE_PRICES_SQL = f"WITH {STAGED_DAILY_CTE} SELECT * FROM staged"
+DROP_INCOMPLETE_SQL = (
+    "SELECT * FROM price_history WHERE current_price IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL"
+)
+NULL_INVALID_VALUES_SQL = """
+SELECT id, coin_id, symbol, name, CASE WHEN current_price > 0 THEN current_price END AS current_price,
+       CASE WHEN market_cap > 0 THEN market_cap END AS market_cap, market_cap_rank,
+       CASE WHEN total_volume >= 0 THEN total_volume END AS total_volume, price_change_24h,
+       price_change_percentage_24h, price_change_percentage_7d,
+       CASE WHEN circulating_supply > 0 THEN circulating_supply END AS circulating_supply,
+       CASE WHEN total_supply > 0 THEN total_supply END AS total_supply,
+       ath, ath_date, atl, atl_date, last_updated, extraction_timestamp, created_at
+FROM price_history"""
+EXTRACT_DATE_SQL = "SELECT DISTINCT id, CAST(extraction_timestamp AS DATE) AS extract_date FROM price_history"
+MARKET_CAP_CATEGORY_SQL = """
+SELECT DISTINCT id, CASE WHEN market_cap_rank <= 10 THEN 'Large Cap' WHEN market_cap_rank <= 50 THEN 'Mid Cap'
+                         WHEN market_cap_rank <= 200 THEN 'Small Cap' ELSE 'Micro Cap' END AS market_cap_category
+FROM price_history"""
+PRICE_MOVEMENT_CATEGORY_SQL = """
+SELECT DISTINCT id, CASE WHEN price_change_percentage_24h >= 10 THEN 'Strong Pump'
+                         WHEN price_change_percentage_24h >= 5 THEN 'Pump'
+                         WHEN price_change_percentage_24h >= -5 THEN 'Stable'
+                         WHEN price_change_percentage_24h >= -10 THEN 'Dump' ELSE 'Strong Dump' END
+       AS price_movement_category
+FROM price_history"""
+LAST_SNAPSHOT_PER_DAY_SQL = f"WITH {STAGED_DAILY_CTE} SELECT * FROM daily"
+LATEST_DAY_SQL = f"WITH {STAGED_DAILY_CTE} SELECT * FROM latest"
+TOP_GAINERS_SQL = f"WITH {STAGED_DAILY_CTE}" + _board_sql("Top Gainers 24h", "price_change_percentage_24h", "DESC", "DECIMAL(10,4)")
+TOP_LOSERS_SQL = f"WITH {STAGED_DAILY_CTE}" + _board_sql("Top Losers 24h", "price_change_percentage_24h", "ASC", "DECIMAL(10,4)")
+HIGHEST_VOLUME_SQL = f"WITH {STAGED_DAILY_CTE}" + _board_sql("Highest Volume", "total_volume", "DESC", "DECIMAL(20,2)")
+TOP_MARKET_CAP_SQL = f"WITH {STAGED_DAILY_CTE}" + _board_sql("Top Market Cap", "market_cap", "DESC", "BIGINT")
+_BOARDS_UNION = " UNION ALL ".join(
+    f"SELECT category, rank, coin_id, symbol, name, current_price, metric_value, market_cap_rank "
+    f"FROM ({_board_sql(c, m, d, 'DECIMAL(24,4)')}) b"
+    for c, m, d in [("Top Gainers 24h", "price_change_percentage_24h", "DESC"),
+                    ("Top Losers 24h", "price_change_percentage_24h", "ASC"),
+                    ("Highest Volume", "total_volume", "DESC"), ("Top Market Cap", "market_cap", "DESC")]
+)
+UNION_LEADERBOARDS_SQL = f"WITH {STAGED_DAILY_CTE} {_BOARDS_UNION}"
+LEADERBOARD_COUNTS_SQL = (
+    f"WITH {STAGED_DAILY_CTE}, boards AS ({_BOARDS_UNION}) "
+    "SELECT category, count(*) AS count FROM boards GROUP BY category ORDER BY category"
+)
+RANK_TOP_K_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT CAST(row_number() OVER (ORDER BY price_change_percentage_7d DESC, coin_id) AS INTEGER) AS rank, coin_id,
+       price_change_percentage_7d AS metric_value
+FROM (SELECT * FROM latest WHERE price_change_percentage_7d IS NOT NULL
+      ORDER BY price_change_percentage_7d DESC, coin_id LIMIT 10) t"""
+TOP_BY_RANK_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT CAST(row_number() OVER (ORDER BY market_cap_rank ASC NULLS LAST, coin_id) AS INTEGER) AS ordinal,
+       coin_id, name, symbol, current_price, market_cap, market_cap_rank, price_change_percentage_24h
+FROM (SELECT * FROM latest ORDER BY market_cap_rank ASC NULLS LAST, coin_id LIMIT 10) t"""
+TOP_MOVERS_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT 'up' AS direction, CAST(row_number() OVER (ORDER BY price_change_percentage_24h DESC, coin_id) AS INTEGER) AS ordinal,
+       coin_id, name, symbol, price_change_percentage_24h
+FROM (SELECT * FROM latest WHERE price_change_percentage_24h IS NOT NULL
+      ORDER BY price_change_percentage_24h DESC, coin_id LIMIT 5) u
+UNION ALL
+SELECT 'down', CAST(row_number() OVER (ORDER BY price_change_percentage_24h ASC, coin_id) AS INTEGER),
+       coin_id, name, symbol, price_change_percentage_24h
+FROM (SELECT * FROM latest WHERE price_change_percentage_24h IS NOT NULL
+      ORDER BY price_change_percentage_24h ASC, coin_id LIMIT 5) d"""
+_TIER_ORDER = ("CAST(CASE market_cap_category WHEN 'Large Cap' THEN 1 WHEN 'Mid Cap' THEN 2 "
+               "WHEN 'Small Cap' THEN 3 ELSE 4 END AS INTEGER)")
+ORDER_BY_TIER_SQL = f"WITH {STAGED_DAILY_CTE}" + f"""
+SELECT CAST(row_number() OVER (ORDER BY {_TIER_ORDER}, coin_id) AS INTEGER) AS ordinal, coin_id, market_cap_category,
+       {_TIER_ORDER} AS tier_order
+FROM tiers"""
+ORDERED_MARTS_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT row_number() OVER (ORDER BY market_cap_rank ASC NULLS LAST, coin_id, extract_date) AS ordinal,
+       coin_id, extract_date, market_cap_rank
+FROM daily"""
+TIER_DISTRIBUTION_SQL = f"WITH {STAGED_DAILY_CTE}" + f"""
+SELECT market_cap_category, {_TIER_ORDER} AS tier_order, count(*) AS count
+FROM tiers GROUP BY market_cap_category ORDER BY tier_order"""
+SCALE_BARS_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+, counts AS (SELECT market_cap_category, count(*) AS count FROM tiers GROUP BY market_cap_category)
+SELECT market_cap_category, count, CAST(count AS DOUBLE) / (SELECT max(count) FROM counts) * 150 + 50 AS bar
+FROM counts"""
+DAILY_TIER_DISTRIBUTION_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT extract_date, CASE WHEN market_cap_rank <= 10 THEN 'Large Cap' WHEN market_cap_rank <= 50 THEN 'Mid Cap'
+                          WHEN market_cap_rank <= 200 THEN 'Small Cap' ELSE 'Micro Cap' END AS market_cap_category,
+       count(*) AS count
+FROM daily GROUP BY ALL"""
+MART_COVERAGE_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+SELECT count(DISTINCT coin_id) AS unique_coins, count(DISTINCT extract_date) AS unique_dates,
+       min(extract_date) AS first_date, max(extract_date) AS last_date
+FROM daily"""
+DAILY_LEADERBOARDS_ALL_DAYS_SQL = f"WITH {STAGED_DAILY_CTE}" + """
+, stacked AS (
+  SELECT extract_date, coin_id, 'Top Gainers 24h' AS category, CAST(price_change_percentage_24h AS DECIMAL(24,4)) AS metric_value, -CAST(price_change_percentage_24h AS DECIMAL(24,4)) AS k FROM daily
+  UNION ALL SELECT extract_date, coin_id, 'Top Losers 24h', CAST(price_change_percentage_24h AS DECIMAL(24,4)), CAST(price_change_percentage_24h AS DECIMAL(24,4)) FROM daily
+  UNION ALL SELECT extract_date, coin_id, 'Highest Volume', CAST(total_volume AS DECIMAL(24,4)), -CAST(total_volume AS DECIMAL(24,4)) FROM daily
+  UNION ALL SELECT extract_date, coin_id, 'Top Market Cap', CAST(market_cap AS DECIMAL(24,4)), -CAST(market_cap AS DECIMAL(24,4)) FROM daily
+)
+SELECT extract_date, category, CAST(rank AS INTEGER) AS rank, coin_id, metric_value
+FROM (SELECT *, row_number() OVER (PARTITION BY extract_date, category ORDER BY k, coin_id) AS rank
+      FROM stacked WHERE metric_value IS NOT NULL) r
+WHERE rank <= 10"""
+NORMALIZE_SYMBOL_SQL = "SELECT DISTINCT symbol, upper(symbol) AS symbol_norm FROM price_history WHERE symbol IS NOT NULL"

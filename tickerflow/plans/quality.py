@@ -51,3 +51,34 @@ def history_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dates_touched_by_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.dates_touched_by_loads(read_history(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+
+CHECK_UNIQUE_SQL = "SELECT id, count(*) AS n FROM price_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, id, coin_id, extraction_timestamp FROM price_history WHERE {c} IS NULL"
+    for c in ["id", "coin_id", "symbol", "name", "current_price", "extraction_timestamp"]
+)
+QUALITY_SUITE_SQL = """
+WITH t AS (
+  SELECT 'unique_id' AS test_name, 'id' AS column_name,
+         (SELECT count(*) FROM (SELECT id FROM price_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) d)
+         AS failures
+  UNION ALL """ + " UNION ALL ".join(
+    f"SELECT 'not_null_{c}', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM price_history"
+    for c in ["id", "coin_id", "symbol", "name", "current_price", "extraction_timestamp"]
+) + """)
+SELECT test_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status
+FROM t"""
+HISTORY_REPLAY_DUPLICATES_SQL = """
+WITH h AS (SELECT DISTINCT * FROM price_history),
+k AS (SELECT *, min(id) OVER (PARTITION BY coin_id, extraction_timestamp, symbol, name, current_price, market_cap,
+        market_cap_rank, total_volume, price_change_24h, price_change_percentage_24h, price_change_percentage_7d,
+        circulating_supply, total_supply, ath, ath_date, atl, atl_date, last_updated) AS kept_id FROM h)
+SELECT id, kept_id, coin_id, extraction_timestamp FROM k WHERE id <> kept_id"""
+DATES_TOUCHED_BY_LOADS_SQL = """
+SELECT created_at, CAST(extraction_timestamp AS DATE) AS extract_date, count(*) AS rows,
+       CAST(extraction_timestamp AS DATE) < CAST(created_at AS DATE) AS late
+FROM price_history GROUP BY ALL"""

@@ -216,3 +216,10 @@ def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, built, inventory = _built_layers(spark, tables_dir)
     return health_report(history, built, inventory)
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+
+LATEST_BATCH_SQL = (
+    "SELECT * FROM price_history WHERE extraction_timestamp = (SELECT max(extraction_timestamp) FROM price_history)"
+)

@@ -179,3 +179,16 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "refresh_marts")
     refresh_in_waves(read_history(spark, tables_dir), f"{root}/daily", f"{root}/top_performers")
     return read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+
+STREAM_LATEST_QUOTE_SQL = """
+WITH staged AS (
+  SELECT id, coin_id, upper(symbol) AS symbol, name, CASE WHEN current_price > 0 THEN current_price END AS current_price,
+         market_cap_rank, extraction_timestamp
+  FROM price_history WHERE current_price IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL)
+SELECT DISTINCT coin_id, id, symbol, name, current_price, market_cap_rank, extraction_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY extraction_timestamp DESC, id DESC) AS rn
+      FROM staged) s
+WHERE rn = 1"""
