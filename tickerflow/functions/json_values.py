@@ -10,9 +10,9 @@ an absent key (SQL NULL) stays distinct from an explicit ``null`` (variant null)
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame, functions as F
 
-from pyspark.sql import Column, functions as F
+from tickerflow.functions.evaluation import with_columns_once
 
 # Decimal or exponent notation, as Python's float() reads it (no underscores, nan or inf).
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -47,67 +47,73 @@ def _strip(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_falsy(value: Column) -> Column:
-    """Python truthiness of a JSON value: absent, null, false, zero, empty text, list or object."""
-    k = kind(value)
-    as_double = F.try_variant_get(value, "$", "double")
-    as_text = F.try_variant_get(value, "$", "string")
-    as_list = F.try_variant_get(value, "$", "array<variant>")
-    return (
-        value.isNull()
-        | (k == "VOID")
-        | ((k == "BOOLEAN") & (as_text == "false"))
-        | (_is_number(k) & (as_double == 0))
-        | ((k == "STRING") & (as_text == ""))
-        | (k.startswith("ARRAY") & (F.size(as_list) == 0))
-        | (k == "OBJECT<>")
-    )
-
+def _finite(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
-@dataclass
-class Coerced:
-    """A converted value, whether a present value failed to convert, and whether it overflows its type."""
 
-    value: Column
-    bad: Column
-    overflow: Column
+def _readings(x: Column) -> Column:
+    """A field's variant with its kind, text and double readings, each computed once."""
+    v = x["v"]
+    return F.struct(
+        v.alias("v"), x["whole"].alias("whole"), kind(v).alias("k"),
+        F.try_variant_get(v, "$", "double").alias("d"), F.try_variant_get(v, "$", "string").alias("s"),
+    )
 
 
-def to_double(value: Column) -> Coerced:
-    """Float field: falsy gives NULL; numbers and numeric text convert; NaN, infinity and other text are bad."""
-    k = kind(value)
-    falsy = is_falsy(value)
-    text = F.try_variant_get(value, "$", "string")
-    raw = (
-        F.when(_is_number(k), F.try_variant_get(value, "$", "double"))
-        .when(k == "BOOLEAN", F.lit(1.0))
-        .when((k == "STRING") & text.rlike(NUMERIC_TEXT), _strip(text).try_cast("double"))
+def _convert(r: Column) -> Column:
+    """Value (as double and as whole number), bad and overflow flags of one field's readings."""
+    v, k, d, s = r["v"], r["k"], r["d"], r["s"]
+    empty_list = k.startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
+    falsy = (
+        v.isNull() | (k == "VOID") | ((k == "BOOLEAN") & (s == "false")) | (_is_number(k) & (d == 0))
+        | ((k == "STRING") & (s == "")) | empty_list | (k == "OBJECT<>")
     )
-    finite = raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
-    return Coerced(
-        value=F.when(~falsy & finite, raw),
-        bad=~falsy & ~finite,
-        overflow=F.lit(False),
+    real = (
+        F.when(_is_number(k), d).when(k == "BOOLEAN", F.lit(1.0))
+        .when((k == "STRING") & s.rlike(NUMERIC_TEXT), _strip(s).try_cast("double"))
     )
-
-
-def to_integer(value: Column, sql_type: str = "bigint") -> Coerced:
-    """Integer field: numbers truncate toward zero; only whole-number text converts; beyond ``sql_type`` overflows."""
-    k = kind(value)
-    falsy = is_falsy(value)
-    text = F.try_variant_get(value, "$", "string")
-    as_double = F.try_variant_get(value, "$", "double")
-    number_ok = _is_number(k) & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-    text_ok = (k == "STRING") & text.rlike(INTEGER_TEXT)
-    convertible = number_ok | text_ok | (k == "BOOLEAN")
-    truncated = (
-        F.when(number_ok, F.try_variant_get(value, "$", "bigint"))
-        .when(text_ok, _strip(text).try_cast("bigint"))
+    number_ok = _is_number(k) & _finite(d)
+    text_ok = (k == "STRING") & s.rlike(INTEGER_TEXT)
+    whole = (
+        F.when(number_ok, F.try_variant_get(v, "$", "bigint"))
+        .when(text_ok, _strip(s).try_cast("bigint"))
         .when(k == "BOOLEAN", F.lit(1).cast("bigint"))
     )
-    typed = truncated.try_cast(sql_type)
-    overflow = ~falsy & convertible & typed.isNull()
-    return Coerced(value=F.when(~falsy, typed), bad=~falsy & ~convertible, overflow=overflow)
+    convertible = F.when(r["whole"], number_ok | text_ok | (k == "BOOLEAN")).otherwise(_finite(real))
+    return F.struct(
+        F.when(~falsy & _finite(real), real).alias("real"),
+        F.when(~falsy, whole).alias("whole"),
+        (~falsy & ~convertible).alias("bad"),
+        (~falsy & r["whole"] & convertible & whole.isNull()).alias("beyond"),
+    )
+
+
+def coerce_fields(df: DataFrame, element: str, fields: list[tuple[str, str, str | None]]) -> DataFrame:
+    """Convert JSON fields of ``element`` by the truthiness rules, one column per field.
+
+    ``fields`` holds (output name, JSON key, integer SQL type or None for a double).
+    Adds ``<name>`` (the value), ``<name>__bad`` (a present value that does not convert)
+    and ``<name>__ovf`` (a whole number beyond its integer type). The conversion runs as
+    one ``transform`` over the array of fields, so its logic is generated once, not once
+    per field.
+    """
+    el = F.col(element)
+    items = F.array(*[
+        F.struct(field(el, key).alias("v"), F.lit(int_type is not None).alias("whole"))
+        for _, key, int_type in fields
+    ])
+    df = with_columns_once(df, {"_coerced": F.transform(F.transform(items, _readings), _convert)})
+    out = {}
+    for i, (name, _, int_type) in enumerate(fields):
+        c = F.col("_coerced")[i]
+        if int_type is None:
+            out[name] = c["real"]
+            out[f"{name}__ovf"] = F.lit(False)
+        else:
+            out[name] = c["whole"].try_cast(int_type)
+            out[f"{name}__ovf"] = c["beyond"] | (c["whole"].isNotNull() & c["whole"].try_cast(int_type).isNull())
+        out[f"{name}__bad"] = c["bad"]
+    return df.withColumns(out).drop("_coerced")
 
 
 def to_text(value: Column) -> Column:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tickerflow.functions import json_values as J
+from tickerflow.functions.evaluation import with_columns_once
 from tickerflow.functions.symbols import normalize_symbol
 from tickerflow.functions.times import batch_time, parse_iso_timestamp
 from tickerflow.schemas import HISTORY_COLUMNS, HISTORY_NUMERIC_TYPES
@@ -64,7 +65,8 @@ def distinct_ok_pages(pages: DataFrame) -> DataFrame:
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Add ``items``: the body's elements as variants, NULL when the body is not a JSON array."""
-    return pages.withColumn("items", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
+    items = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    return with_columns_once(pages, {"items": items})
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -98,46 +100,44 @@ def classify_elements(elements: DataFrame) -> DataFrame:
 
     Columns added: ``is_object``, ``missing_key``, ``bad_field``, ``identity_ok``, ``too_long``,
     ``overflow``, ``reason`` (first of not_object, missing_key, bad_number, null_identity,
-    too_long, overflow) and the record's fields typed as the normalized batch.
+    too_long, overflow) and the record's fields typed as the normalized batch. Each step
+    is its own projection so no variant lookup is repeated.
     """
     el = F.col("el")
-    fields = {}
-    bad_cases, overflow_flags = [], []
-    for name, key, int_type in NUMERIC_FIELDS:
-        v = J.field(el, key)
-        c = J.to_integer(v, int_type) if int_type else J.to_double(v)
-        fields[name] = c.value
-        bad_cases.append((c.bad, name))
-        overflow_flags.append(c.overflow)
-    ident = {k: J.field(el, k) for k in ("id", "symbol", "name")}
-    coin_id, symbol, name = (J.to_text(ident[k]) for k in ("id", "symbol", "name"))
-    symbol_up = normalize_symbol(symbol)
-    identity_ok = J.is_text(ident["id"]) & J.is_text(ident["symbol"]) & J.is_text(ident["name"])
-    too_long = (F.length(symbol_up) > MAX_SYMBOL) | (F.length(coin_id) > MAX_TEXT) | (F.length(name) > MAX_TEXT)
-    is_obj = J.is_object(el)
-    missing = _first([(J.field(el, k).isNull(), k) for k in REQUIRED_KEYS])
-    bad = _first(bad_cases)
-    typed = {f: fields[f] for f, _, _ in NUMERIC_FIELDS}
-    typed_overflow = F.lit(False)
+    staged = with_columns_once(elements, {
+        "is_object": J.is_object(el),
+        **{f"_has_{k}": J.field(el, k).isNotNull() for k in REQUIRED_KEYS},
+        **{f"_{k}_v": J.field(el, k) for k in ("id", "symbol", "name")},
+    })
+    staged = J.coerce_fields(staged, "el", NUMERIC_FIELDS)
+    staged = with_columns_once(staged, {
+        "identity_ok": J.is_text(F.col("_id_v")) & J.is_text(F.col("_symbol_v")) & J.is_text(F.col("_name_v")),
+        "coin_id": J.to_text(F.col("_id_v")),
+        "symbol": normalize_symbol(J.to_text(F.col("_symbol_v"))),
+        "name": J.to_text(F.col("_name_v")),
+        **{t: J.to_text(J.field(el, t)) for t in TIME_FIELDS},
+        "extraction_timestamp": batch_time("batch_id"),
+    })
+    missing = _first([(~F.col(f"_has_{k}"), k) for k in REQUIRED_KEYS])
+    bad = _first([(F.col(f"{f}__bad"), f) for f, _, _ in NUMERIC_FIELDS])
+    overflow = F.lit(False)
+    for f, _, _ in NUMERIC_FIELDS:
+        overflow = overflow | F.col(f"{f}__ovf")
     for f, t in HISTORY_NUMERIC_TYPES.items():
-        typed_overflow = typed_overflow | (typed[f].isNotNull() & typed[f].try_cast(t).isNull())
-    overflow = typed_overflow
-    for flag in overflow_flags:
-        overflow = overflow | flag
-    reason = (
-        F.when(~is_obj, "not_object").when(missing.isNotNull(), "missing_key").when(bad.isNotNull(), "bad_number")
-        .when(~identity_ok, "null_identity").when(too_long, "too_long").when(overflow, "overflow")
+        overflow = overflow | (F.col(f).isNotNull() & F.col(f).try_cast(t).isNull())
+    too_long = (
+        (F.length("symbol") > MAX_SYMBOL) | (F.length("coin_id") > MAX_TEXT) | (F.length("name") > MAX_TEXT)
     )
-    return elements.select(
-        "*",
-        is_obj.alias("is_object"), missing.alias("missing_key"), bad.alias("bad_field"),
-        identity_ok.alias("identity_ok"), too_long.alias("too_long"), overflow.alias("overflow"),
-        reason.alias("reason"),
-        coin_id.alias("coin_id"), symbol_up.alias("symbol"), name.alias("name"),
-        *[fields[f].alias(f) for f, _, _ in NUMERIC_FIELDS],
-        *[J.to_text(J.field(el, t)).alias(t) for t in TIME_FIELDS],
-        batch_time("batch_id").alias("extraction_timestamp"),
+    staged = with_columns_once(staged, {
+        "missing_key": missing, "bad_field": bad, "too_long": too_long, "overflow": overflow,
+    })
+    reason = (
+        F.when(~F.col("is_object"), "not_object").when(F.col("missing_key").isNotNull(), "missing_key")
+        .when(F.col("bad_field").isNotNull(), "bad_number").when(~F.col("identity_ok"), "null_identity")
+        .when(F.col("too_long"), "too_long").when(F.col("overflow"), "overflow")
     )
+    helpers = [c for c in staged.columns if c.startswith("_") or c.endswith("__bad") or c.endswith("__ovf")]
+    return staged.withColumn("reason", reason).drop(*helpers)
 
 
 def coerce_numbers(classified: DataFrame) -> DataFrame:
