@@ -8,7 +8,6 @@ errors; tests and replays pass a transport that serves landed pages instead.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -80,12 +79,3 @@ def register(spark, transport: Transport | None = None) -> type[MarketPagesSourc
         source = type("MarketPagesSourceWithTransport", (MarketPagesSource,), {"transport": staticmethod(transport)})
     spark.dataSource.register(source)
     return source
-
-
-def page_count(body: str) -> int:
-    """Elements in a page body, 0 when it is not a JSON array."""
-    try:
-        items = json.loads(body)
-    except ValueError:
-        return 0
-    return len(items) if isinstance(items, list) else 0
