@@ -79,9 +79,9 @@ def test_identity_and_length_rules(spark):
 
 def test_non_objects_and_bad_bodies(spark):
     pages = pages_df(spark, [json.dumps([rec(), 5, "x"]), "[1, 2", "[]"])
-    parsed = I.parse_bodies(I.distinct_ok_pages(pages))
-    classified = I.classify_elements(I.page_elements(pages))
-    q = I.ingest_quarantine(classified, parsed.where("items is null")).collect()
+    pages = pages.unionByName(pages)  # every page landed twice
+    classified = I.distinct_records(I.classify_elements(I.page_entries(pages, with_unreadable=True)))
+    q = I.ingest_quarantine(classified).collect()
     reasons = sorted((r["request_id"], r["pos"] if r["pos"] is not None else -1, r["reason"]) for r in q)
     assert reasons == [(1, 1, "not_object"), (1, 2, "not_object"), (2, -1, "bad_body")]
 

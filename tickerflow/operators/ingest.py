@@ -52,15 +52,20 @@ NORMALIZED_FIELDS = [
 ]
 
 
-# --- pages -------------------------------------------------------------------------
+# --- pages ---------------------------------------------------------------------------
+# Repeated landings of a page are not removed from the raw bodies: that would shuffle
+# every pretty-printed body. Pages are parsed and classified where they are read, and
+# repeats are dropped afterwards on the compact per-element rows, keyed by
+# (request_id, pos).
+
+def ok_pages(pages: DataFrame) -> DataFrame:
+    """Successful (HTTP 200) page requests, repeats included."""
+    return pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
+
 
 def distinct_ok_pages(pages: DataFrame) -> DataFrame:
-    """Successful (HTTP 200) page requests, each request once."""
-    return (
-        pages.where(F.col("http_status") == 200)
-        .select("request_id", "batch_id", "page", "per_page", "body")
-        .dropDuplicates(["request_id"])
-    )
+    """Successful page requests, each request once."""
+    return ok_pages(pages).dropDuplicates(["request_id"])
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
@@ -69,24 +74,43 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     return with_columns_once(pages, {"items": items})
 
 
+def page_entries(pages: DataFrame, with_unreadable: bool = False) -> DataFrame:
+    """One row per element of each 200 page whose body is a JSON array (``pos`` 0-based).
+
+    With ``with_unreadable`` a page whose body is not a JSON array contributes one row
+    with ``unreadable`` true and NULL ``pos`` and ``el``. Repeated landings of a page
+    give repeated rows; drop them with ``distinct_records`` once the rows are compact.
+    """
+    parsed = parse_bodies(ok_pages(pages))
+    keys = ["batch_id", "request_id", "page", "per_page"]
+    if not with_unreadable:
+        return parsed.where(F.col("items").isNotNull()).select(
+            *keys, F.posexplode("items").alias("pos", "el"), F.lit(False).alias("unreadable"))
+    entries = F.when(
+        F.col("items").isNull(),
+        F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("variant").alias("el"),
+                         F.lit(True).alias("unreadable"))),
+    ).otherwise(F.transform("items", lambda x, i: F.struct(i.alias("pos"), x.alias("el"),
+                                                            F.lit(False).alias("unreadable"))))
+    return parsed.select(*keys, F.inline(entries))
+
+
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of each distinct 200 page whose body is a JSON array; ``pos`` is 0-based."""
-    parsed = parse_bodies(distinct_ok_pages(pages))
-    return parsed.where(F.col("items").isNotNull()).select(
-        "batch_id", "request_id", "page", "per_page", F.posexplode("items").alias("pos", "el")
-    )
+    """Elements of readable 200 pages, repeats included."""
+    return page_entries(pages)
+
+
+def distinct_records(rows: DataFrame) -> DataFrame:
+    """Drop repeated landings: one row per (request_id, pos), the raw variant left behind."""
+    return rows.drop("el").dropDuplicates(["request_id", "pos"])
 
 
 def raw_elements(pages: DataFrame) -> DataFrame:
-    """Elements with their JSON text, plus one ``corrupt`` row (pos and payload NULL) per unreadable body."""
-    parsed = parse_bodies(distinct_ok_pages(pages))
-    entries = F.when(
-        F.col("items").isNull(),
-        F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("payload"),
-                         F.lit(True).alias("corrupt"))),
-    ).otherwise(F.transform("items", lambda x, i: F.struct(
-        i.alias("pos"), F.to_json(x).alias("payload"), F.lit(False).alias("corrupt"))))
-    return parsed.select("batch_id", "request_id", "page", F.inline(entries))
+    """Distinct elements with their compact JSON text, plus one ``corrupt`` row per unreadable body."""
+    entries = page_entries(pages, with_unreadable=True)
+    return entries.select(
+        "batch_id", "request_id", "page", "pos", F.to_json("el").alias("payload"), F.col("unreadable").alias("corrupt"),
+    ).dropDuplicates(["request_id", "pos"])
 
 
 # --- records -----------------------------------------------------------------------
@@ -99,8 +123,8 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     """Coerce every element to the normalized record and say why it cannot load, if it cannot.
 
     Columns added: ``is_object``, ``missing_key``, ``bad_field``, ``identity_ok``, ``too_long``,
-    ``overflow``, ``reason`` (first of not_object, missing_key, bad_number, null_identity,
-    too_long, overflow) and the record's fields typed as the normalized batch. Each step
+    ``overflow``, ``reason`` (first of bad_body, not_object, missing_key, bad_number,
+    null_identity, too_long, overflow) and the record's fields typed as the normalized batch. Each step
     is its own projection so no variant lookup is repeated.
     """
     el = F.col("el")
@@ -131,8 +155,10 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     staged = with_columns_once(staged, {
         "missing_key": missing, "bad_field": bad, "too_long": too_long, "overflow": overflow,
     })
+    unreadable = F.col("unreadable") if "unreadable" in staged.columns else F.lit(False)
     reason = (
-        F.when(~F.col("is_object"), "not_object").when(F.col("missing_key").isNotNull(), "missing_key")
+        F.when(unreadable, "bad_body")
+        .when(~F.col("is_object"), "not_object").when(F.col("missing_key").isNotNull(), "missing_key")
         .when(F.col("bad_field").isNotNull(), "bad_number").when(~F.col("identity_ok"), "null_identity")
         .when(F.col("too_long"), "too_long").when(F.col("overflow"), "overflow")
     )
@@ -142,7 +168,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
 
 def coerce_numbers(classified: DataFrame) -> DataFrame:
     """The eleven numeric fields of each object element, with ``ok`` false when a present value is bad."""
-    return classified.where("is_object").select(
+    return classified.where("is_object AND NOT unreadable").select(
         "request_id", "pos",
         *["current_price", "total_volume", "price_change_24h", "price_change_percentage_24h",
           "price_change_percentage_7d", "circulating_supply", "total_supply", "ath", "atl",
@@ -170,12 +196,10 @@ def normalize_snapshots(classified: DataFrame) -> DataFrame:
     return classified.where(keep).select("batch_id", "request_id", "pos", *NORMALIZED_FIELDS)
 
 
-def ingest_quarantine(classified: DataFrame, unreadable: DataFrame) -> DataFrame:
-    """Every rejected element with batch, request, position and reason; unreadable bodies as 'bad_body'."""
-    rejected = classified.where(F.col("reason").isNotNull()).select("batch_id", "request_id", "pos", "reason")
-    bodies = unreadable.select("batch_id", "request_id", F.lit(None).cast("int").alias("pos"),
-                               F.lit("bad_body").alias("reason"))
-    return rejected.unionByName(bodies)
+def ingest_quarantine(classified: DataFrame) -> DataFrame:
+    """Every rejected element with batch, request, position and reason; an unreadable body is one
+    'bad_body' row with NULL position."""
+    return classified.where(F.col("reason").isNotNull()).select("batch_id", "request_id", "pos", "reason")
 
 
 # --- conforming to history ---------------------------------------------------------

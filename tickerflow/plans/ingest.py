@@ -20,8 +20,10 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.classify_elements(I.page_elements(read_api_pages(spark, tables_dir)))
+def _classified(spark: SparkSession, tables_dir: str, with_unreadable: bool = False) -> DataFrame:
+    """Classified elements of the page table, each (request_id, pos) once."""
+    entries = I.page_entries(read_api_pages(spark, tables_dir), with_unreadable)
+    return I.distinct_records(I.classify_elements(entries))
 
 
 # --- raw pages ---------------------------------------------------------------------
@@ -91,15 +93,12 @@ def split_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element stamped with its batch's extraction time (one value per batch)."""
-    elements = I.page_elements(read_api_pages(spark, tables_dir))
-    return elements.select("request_id", "pos", "batch_id", batch_time("batch_id").alias("extraction_timestamp"))
+    elements = I.page_elements(read_api_pages(spark, tables_dir)).select("request_id", "pos", "batch_id")
+    return elements.dropDuplicates(["request_id", "pos"]).withColumn("extraction_timestamp", batch_time("batch_id"))
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = I.parse_bodies(I.distinct_ok_pages(read_api_pages(spark, tables_dir)))
-    unreadable = pages.where(F.col("items").isNull())
-    classified = I.classify_elements(I.page_elements(read_api_pages(spark, tables_dir)))
-    return I.ingest_quarantine(classified, unreadable)
+    return I.ingest_quarantine(_classified(spark, tables_dir, with_unreadable=True))
 
 
 def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
@@ -112,22 +111,19 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
     """
     spark = pages.sparkSession
     loaded_at = loaded_at or _now()
-    parsed = I.parse_bodies(I.distinct_ok_pages(pages)).persist()
-    elements = parsed.where(F.col("items").isNotNull()).select(
-        "batch_id", "request_id", "page", "per_page", F.posexplode("items").alias("pos", "el"))
-    classified = I.classify_elements(elements).persist()
+    entries = I.page_entries(pages, with_unreadable=True)
+    classified = I.distinct_records(I.classify_elements(entries)).persist()
     good = I.conform_to_history(classified.where(F.col("reason").isNull()))
     rows = I.assign_ids(good, loaded_at, I.listing_position())
     (merge_into_history if merge else _append)(I.as_history(rows), history_path)
-    quarantine = I.ingest_quarantine(classified, parsed.where(F.col("items").isNull()))
+    quarantine = I.ingest_quarantine(classified)
     sinks.write_partitions(quarantine.repartition("batch_id"), quarantine_path, ["batch_id"])
-    report = classified.groupBy("batch_id").agg(
+    report = classified.where(~F.col("unreadable")).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records_extracted"),
         F.count_if(F.col("is_object") & F.col("missing_key").isNull() & F.col("bad_field").isNull()
                    & F.col("identity_ok")).alias("records_transformed"),
         F.count_if(F.col("reason").isNull()).alias("records_loaded"),
     ).checkpoint()
-    parsed.unpersist()
     classified.unpersist()
     total = read_history_store(spark, history_path).count()
     return report.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
@@ -237,8 +233,10 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records_transformed"),
         F.count_if(F.col("violation").isNull() | (F.col("violation") == "bad_time")).alias("records_loaded"),
     )
-    elements = I.page_elements(read_api_pages(spark, tables_dir)).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records_extracted"))
+    elements = (
+        I.page_elements(read_api_pages(spark, tables_dir)).select("batch_id", "request_id", "pos")
+        .dropDuplicates(["request_id", "pos"]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("records_extracted"))
+    )
     base = read_history(spark, tables_dir).count()
     running = F.sum("records_loaded").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
     report = per_batch.join(elements, "batch_id", "left").select(

@@ -121,14 +121,12 @@ def stream_run_report_to(spark: SparkSession, source: str, root: str) -> None:
     stream = spark.readStream.schema(API_PAGE_SCHEMA).parquet(source)
 
     def handle(pages: DataFrame, epoch: int) -> None:
-        parsed = I.parse_bodies(I.distinct_ok_pages(pages))
-        elements = parsed.where(F.col("items").isNotNull()).select(
-            "batch_id", "request_id", "page", "per_page", F.posexplode("items").alias("pos", "el"))
-        accepted = I.classify_elements(elements).groupBy("request_id").agg(
-            F.count_if(F.col("reason").isNull()).alias("records_accepted"))
-        per_request = parsed.select("request_id", "batch_id", F.coalesce(F.size("items"), F.lit(0)).alias("records_extracted"))
-        per_request.join(accepted, "request_id", "left").fillna(0, ["records_accepted"]).write.mode(
-            "overwrite").parquet(f"{root}/requests/epoch={epoch}")
+        classified = I.distinct_records(I.classify_elements(I.page_entries(pages, with_unreadable=True)))
+        per_request = classified.groupBy("request_id", "batch_id").agg(
+            F.count_if(~F.col("unreadable")).alias("records_extracted"),
+            F.count_if(F.col("reason").isNull()).alias("records_accepted"),
+        )
+        per_request.write.mode("overwrite").parquet(f"{root}/requests/epoch={epoch}")
 
     _run(stream, f"{root}/checkpoint", handle)
 
