@@ -17,6 +17,7 @@ from tickerflow.functions import metrics as M
 from tickerflow.functions.times import extract_date
 from tickerflow.operators.staging import is_complete, stage_prices
 from tickerflow.schemas import DAILY_COLUMNS, DAILY_METRIC_COLUMNS
+from tickerflow.session import shared_root
 
 def winner_order() -> list:
     """Latest extraction time first, then the higher id."""
@@ -75,16 +76,20 @@ def day_window(day: dt.date):
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
 
 
-def latest_daily(history: DataFrame) -> DataFrame:
+def latest_daily(history: DataFrame, materialize: bool = False) -> DataFrame:
     """Daily rows of the single latest day; coins without a staged row that day are absent.
 
     The latest day is found first, then history is read only for that day, so the
-    window sees one day of data instead of the whole table.
+    window sees one day of data instead of the whole table. ``materialize`` checkpoints
+    the (one day, one row per coin) result for callers that read it several times.
     """
     day = latest_extract_date(history)
-    if day is None:
-        return last_snapshot_per_day(stage_prices(history.where(F.lit(False))))
-    return last_snapshot_per_day(stage_prices(history.where(day_window(day))))
+    rows = history.where(F.lit(False) if day is None else day_window(day))
+    daily = last_snapshot_per_day(stage_prices(rows))
+    if not materialize:
+        return daily
+    shared_root(history.sparkSession)
+    return daily.checkpoint(eager=True)
 
 
 def latest_day(daily: DataFrame) -> DataFrame:

@@ -74,9 +74,27 @@ def union_leaderboards(*boards: DataFrame) -> DataFrame:
     return out
 
 
+def _stacked_boards(daily: DataFrame, by: list[str], carry: list[str], k: int) -> DataFrame:
+    """All four boards in one pass: each row is stacked once per board and a single window
+    over ``by`` + category numbers them. The ``rank <= k`` filter lets Spark keep only k
+    rows per group on each side of the shuffle (``WindowGroupLimit``)."""
+    stacked = daily.select(
+        *by, "coin_id", *carry,
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("category"), F.col(m).cast(METRIC_TYPE).alias("metric_value"),
+                     F.lit(d).alias("descending"))
+            for c, m, d in BOARDS
+        ])).alias("b"),
+    ).select(*by, "coin_id", *carry, "b.*").where(F.col("metric_value").isNotNull())
+    key = F.when(F.col("descending"), -F.col("metric_value")).otherwise(F.col("metric_value"))
+    w = Window.partitionBy(*by, "category").orderBy(key.asc(), F.col("coin_id").asc())
+    return stacked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
 def all_boards(daily: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
-    """The four boards over the given daily rows, stacked."""
-    return union_leaderboards(*[leaderboard(daily, c, m, d, k) for c, m, d in BOARDS])
+    """The four boards over the given daily rows (one day), stacked, in one scan and one window."""
+    carry = ["symbol", "name", "current_price", "market_cap_rank"]
+    return _stacked_boards(daily, [], carry, k).select(*BOARD_COLUMNS)
 
 
 def top_performers(daily_latest: DataFrame, k: int = BOARD_SIZE, now: Column | None = None) -> DataFrame:
@@ -86,27 +104,9 @@ def top_performers(daily_latest: DataFrame, k: int = BOARD_SIZE, now: Column | N
 
 
 def boards_per_day(daily: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
-    """The four boards for every extract_date at once.
-
-    One pass: each daily row is stacked once per board, and a single window over
-    (extract_date, category) numbers them. The ``rank <= k`` filter lets Spark keep
-    only k rows per group before the shuffle.
-    """
-    stacked = daily.select(
-        "extract_date", "coin_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("category"), F.col(m).cast(METRIC_TYPE).alias("metric_value"),
-                     F.lit(d).alias("descending"))
-            for c, m, d in BOARDS
-        ])).alias("b"),
-    ).select("extract_date", "coin_id", "b.*").where(F.col("metric_value").isNotNull())
-    key = F.when(F.col("descending"), -F.col("metric_value")).otherwise(F.col("metric_value"))
-    w = Window.partitionBy("extract_date", "category").orderBy(key.asc(), F.col("coin_id").asc())
-    return (
-        stacked.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("extract_date", "category", F.col("rank").cast("int").alias("rank"), "coin_id", "metric_value")
-    )
+    """The four boards for every extract_date at once."""
+    return _stacked_boards(daily, ["extract_date"], [], k).select(
+        "extract_date", "category", "rank", "coin_id", "metric_value")
 
 
 def top_by_rank(daily_latest: DataFrame, k: int) -> DataFrame:

@@ -183,13 +183,13 @@ def display_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard payload row over the history of ``tables_dir``."""
     history = read_history(spark, tables_dir)
-    return dashboard_payload(history, D.latest_daily(history))
+    return dashboard_payload(history, D.latest_daily(history, materialize=True))
 
 
 def write_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dashboard payload as one JSON document (twice, to show it is replaced) and read it back."""
     history = read_history(spark, tables_dir)
-    payload = dashboard_payload(history, D.latest_daily(history))
+    payload = dashboard_payload(history, D.latest_daily(history, materialize=True))
     path = run_folder(spark, "dashboard") + "/payload"
     sinks.write_json_document(payload, path)
     sinks.write_json_document(payload, path)
