@@ -54,37 +54,50 @@ def _finite(x: Column) -> Column:
 def _readings(x: Column) -> Column:
     """A field's variant with its kind, text and double readings, each computed once."""
     v = x["v"]
+    k = kind(v)
     return F.struct(
-        v.alias("v"), x["whole"].alias("whole"), kind(v).alias("k"),
-        F.try_variant_get(v, "$", "double").alias("d"), F.try_variant_get(v, "$", "string").alias("s"),
+        v.alias("v"), x["whole"].alias("whole"), k.alias("k"),
+        F.when(_is_number(k), F.try_variant_get(v, "$", "double")).alias("d"),
+        F.when(k.isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "string")).alias("s"),
     )
 
 
-def _convert(r: Column) -> Column:
-    """Value (as double and as whole number), bad and overflow flags of one field's readings."""
+def _classes(r: Column) -> Column:
+    """Truthiness and the convertible readings of one field (each evaluated once)."""
     v, k, d, s = r["v"], r["k"], r["d"], r["s"]
+    number = _is_number(k)
+    text = k == "STRING"
     empty_list = k.startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
     falsy = (
-        v.isNull() | (k == "VOID") | ((k == "BOOLEAN") & (s == "false")) | (_is_number(k) & (d == 0))
-        | ((k == "STRING") & (s == "")) | empty_list | (k == "OBJECT<>")
+        v.isNull() | (k == "VOID") | ((k == "BOOLEAN") & (s == "false")) | (number & (d == 0))
+        | (text & (s == "")) | empty_list | (k == "OBJECT<>")
     )
     real = (
-        F.when(_is_number(k), d).when(k == "BOOLEAN", F.lit(1.0))
-        .when((k == "STRING") & s.rlike(NUMERIC_TEXT), _strip(s).try_cast("double"))
+        F.when(number, d).when(k == "BOOLEAN", F.lit(1.0))
+        .when(text & s.rlike(NUMERIC_TEXT), _strip(s).try_cast("double"))
     )
-    number_ok = _is_number(k) & _finite(d)
-    text_ok = (k == "STRING") & s.rlike(INTEGER_TEXT)
     whole = (
-        F.when(number_ok, F.try_variant_get(v, "$", "bigint"))
-        .when(text_ok, _strip(s).try_cast("bigint"))
+        F.when(number & _finite(d), F.try_variant_get(v, "$", "bigint"))
+        .when(text & s.rlike(INTEGER_TEXT), _strip(s).try_cast("bigint"))
         .when(k == "BOOLEAN", F.lit(1).cast("bigint"))
     )
-    convertible = F.when(r["whole"], number_ok | text_ok | (k == "BOOLEAN")).otherwise(_finite(real))
+    whole_ok = (number & _finite(d)) | (text & s.rlike(INTEGER_TEXT)) | (k == "BOOLEAN")
     return F.struct(
-        F.when(~falsy & _finite(real), real).alias("real"),
-        F.when(~falsy, whole).alias("whole"),
-        (~falsy & ~convertible).alias("bad"),
-        (~falsy & r["whole"] & convertible & whole.isNull()).alias("beyond"),
+        r["whole"].alias("is_whole"), falsy.alias("falsy"), real.alias("real"), whole.alias("whole"),
+        whole_ok.alias("whole_ok"),
+    )
+
+
+def _convert(c: Column) -> Column:
+    """Value (as double and as whole number), bad and overflow flags of one field."""
+    truthy = ~c["falsy"]
+    real_ok = _finite(c["real"])
+    convertible = F.when(c["is_whole"], c["whole_ok"]).otherwise(real_ok)
+    return F.struct(
+        F.when(truthy & real_ok, c["real"]).alias("real"),
+        F.when(truthy, c["whole"]).alias("whole"),
+        (truthy & ~convertible).alias("bad"),
+        (truthy & c["is_whole"] & convertible & c["whole"].isNull()).alias("beyond"),
     )
 
 
@@ -94,15 +107,16 @@ def coerce_fields(df: DataFrame, element: str, fields: list[tuple[str, str, str
     ``fields`` holds (output name, JSON key, integer SQL type or None for a double).
     Adds ``<name>`` (the value), ``<name>__bad`` (a present value that does not convert)
     and ``<name>__ovf`` (a whole number beyond its integer type). The conversion runs as
-    one ``transform`` over the array of fields, so its logic is generated once, not once
-    per field.
+    chained ``transform`` steps over the array of fields: its logic exists once, not once
+    per field, and each step evaluates its intermediate values once.
     """
     el = F.col(element)
     items = F.array(*[
         F.struct(field(el, key).alias("v"), F.lit(int_type is not None).alias("whole"))
         for _, key, int_type in fields
     ])
-    df = with_columns_once(df, {"_coerced": F.transform(F.transform(items, _readings), _convert)})
+    steps = F.transform(F.transform(F.transform(items, _readings), _classes), _convert)
+    df = with_columns_once(df, {"_coerced": steps})
     out = {}
     for i, (name, _, int_type) in enumerate(fields):
         c = F.col("_coerced")[i]
