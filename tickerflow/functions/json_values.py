@@ -83,8 +83,8 @@ def _classes(r: Column) -> Column:
     )
     whole_ok = (number & _finite(d)) | (text & s.rlike(INTEGER_TEXT)) | (k == "BOOLEAN")
     return F.struct(
-        r["whole"].alias("is_whole"), falsy.alias("falsy"), real.alias("real"), whole.alias("whole"),
-        whole_ok.alias("whole_ok"),
+        r["whole"].alias("is_whole"), v.isNotNull().alias("present"), falsy.alias("falsy"), real.alias("real"),
+        whole.alias("whole"), whole_ok.alias("whole_ok"),
     )
 
 
@@ -98,6 +98,7 @@ def _convert(c: Column) -> Column:
         F.when(truthy, c["whole"]).alias("whole"),
         (truthy & ~convertible).alias("bad"),
         (truthy & c["is_whole"] & convertible & c["whole"].isNull()).alias("beyond"),
+        c["present"].alias("present"),
     )
 
 
@@ -105,8 +106,9 @@ def coerce_fields(df: DataFrame, element: str, fields: list[tuple[str, str, str
     """Convert JSON fields of ``element`` by the truthiness rules, one column per field.
 
     ``fields`` holds (output name, JSON key, integer SQL type or None for a double).
-    Adds ``<name>`` (the value), ``<name>__bad`` (a present value that does not convert)
-    and ``<name>__ovf`` (a whole number beyond its integer type). The conversion runs as
+    Adds ``<name>`` (the value), ``<name>__bad`` (a present value that does not convert),
+    ``<name>__ovf`` (a whole number beyond its integer type) and ``<name>__present``
+    (the key exists, possibly with an explicit null). The conversion runs as
     chained ``transform`` steps over the array of fields: its logic exists once, not once
     per field, and each step evaluates its intermediate values once.
     """
@@ -127,6 +129,7 @@ def coerce_fields(df: DataFrame, element: str, fields: list[tuple[str, str, str
             out[name] = c["whole"].try_cast(int_type)
             out[f"{name}__ovf"] = c["beyond"] | (c["whole"].isNotNull() & c["whole"].try_cast(int_type).isNull())
         out[f"{name}__bad"] = c["bad"]
+        out[f"{name}__present"] = c["present"]
     return df.withColumns(out).drop("_coerced")
 
 

@@ -81,8 +81,8 @@ def page_entries(pages: DataFrame, with_unreadable: bool = False) -> DataFrame:
     with ``unreadable`` true and NULL ``pos`` and ``el``. Repeated landings of a page
     give repeated rows; drop them with ``distinct_records`` once the rows are compact.
     """
-    parsed = parse_bodies(ok_pages(pages))
-    keys = ["batch_id", "request_id", "page", "per_page"]
+    parsed = parse_bodies(ok_pages(pages)).withColumn("batch_ts", batch_time("batch_id"))
+    keys = ["batch_id", "request_id", "page", "per_page", "batch_ts"]
     if not with_unreadable:
         return parsed.where(F.col("items").isNotNull()).select(
             *keys, F.posexplode("items").alias("pos", "el"), F.lit(False).alias("unreadable"))
@@ -128,19 +128,21 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     is its own projection so no variant lookup is repeated.
     """
     el = F.col("el")
+    text_keys = ["id", "symbol", "name", *TIME_FIELDS]
     staged = with_columns_once(elements, {
-        "is_object": J.is_object(el),
-        **{f"_has_{k}": J.field(el, k).isNotNull() for k in REQUIRED_KEYS},
-        **{f"_{k}_v": J.field(el, k) for k in ("id", "symbol", "name")},
+        "is_object": J.is_object(el), **{f"_{k}_v": J.field(el, k) for k in text_keys},
     })
     staged = J.coerce_fields(staged, "el", NUMERIC_FIELDS)
+    present = {k: F.col(f"_{k}_v").isNotNull() for k in text_keys}
+    present.update({key: F.col(f"{name}__present") for name, key, _ in NUMERIC_FIELDS})
     staged = with_columns_once(staged, {
+        **{f"_has_{k}": present[k] for k in REQUIRED_KEYS},
         "identity_ok": J.is_text(F.col("_id_v")) & J.is_text(F.col("_symbol_v")) & J.is_text(F.col("_name_v")),
         "coin_id": J.to_text(F.col("_id_v")),
         "symbol": normalize_symbol(J.to_text(F.col("_symbol_v"))),
         "name": J.to_text(F.col("_name_v")),
-        **{t: J.to_text(J.field(el, t)) for t in TIME_FIELDS},
-        "extraction_timestamp": batch_time("batch_id"),
+        **{t: J.to_text(F.col(f"_{t}_v")) for t in TIME_FIELDS},
+        "extraction_timestamp": F.col("batch_ts") if "batch_ts" in elements.columns else batch_time("batch_id"),
     })
     missing = _first([(~F.col(f"_has_{k}"), k) for k in REQUIRED_KEYS])
     bad = _first([(F.col(f"{f}__bad"), f) for f, _, _ in NUMERIC_FIELDS])
@@ -162,8 +164,8 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         .when(F.col("bad_field").isNotNull(), "bad_number").when(~F.col("identity_ok"), "null_identity")
         .when(F.col("too_long"), "too_long").when(F.col("overflow"), "overflow")
     )
-    helpers = [c for c in staged.columns if c.startswith("_") or c.endswith("__bad") or c.endswith("__ovf")]
-    return staged.withColumn("reason", reason).drop(*helpers)
+    helpers = [c for c in staged.columns if c.startswith("_") or c.endswith(("__bad", "__ovf", "__present"))]
+    return staged.withColumn("reason", reason).drop(*helpers, "batch_ts")
 
 
 def coerce_numbers(classified: DataFrame) -> DataFrame:
