@@ -2,11 +2,13 @@
 
 import pytest
 
-from tickerflow.plans import marts, quality, reports
+from tickerflow.plans import ingest, marts, quality, reports
 from tickerflow.streaming import jobs as streams
 
 from .helpers import duck_columns, duck_rows, rows_of
 
+TABLES = ("price_history", "normalized_quotes", "api_pages")
+
 CASES = {
     "stage_prices": (marts.stage_prices, marts.STAGE_PRICES_SQL),
     "drop_incomplete": (marts.drop_incomplete, marts.DROP_INCOMPLETE_SQL),
@@ -42,17 +44,24 @@ CASES = {
     "stream_latest_quote": (streams.stream_latest_quote, streams.STREAM_LATEST_QUOTE_SQL),
     "stream_daily_snapshots": (streams.stream_daily_snapshots, marts.LAST_SNAPSHOT_PER_DAY_SQL),
     "refresh_marts": (streams.refresh_marts, marts.LAST_SNAPSHOT_PER_DAY_SQL),
+    "publish_staging_view": (marts.publish_staging_view, marts.STAGE_PRICES_SQL),
+    "strict_load_gate": (ingest.strict_load_gate, ingest.STRICT_LOAD_GATE_SQL),
+    "append_history": (ingest.append_history, ingest.APPEND_HISTORY_SQL),
+    "parse_timestamps": (ingest.parse_timestamps, ingest.PARSE_TIMESTAMPS_SQL),
+    "batch_keys": (ingest.batch_keys, ingest.BATCH_KEYS_SQL),
+    "fetch_outcomes": (ingest.fetch_outcomes, ingest.FETCH_OUTCOMES_SQL),
 }
 
 FAST = ["stage_prices", "last_snapshot_per_day", "union_leaderboards", "top_by_rank", "quality_suite",
-        "history_replay_duplicates", "order_by_tier"]
+        "history_replay_duplicates", "order_by_tier", "strict_load_gate", "parse_timestamps", "fetch_outcomes",
+        "batch_keys"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
-    assert df.columns == duck_columns(sf001, sql)
+    assert df.columns == duck_columns(sf001, sql, TABLES)
     assert rows_of(df) == duck_rows(sf001, sql)
 
 

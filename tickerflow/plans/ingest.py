@@ -265,3 +265,53 @@ def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = No
                            options={"ignoreNullFields": "false"})
 
 
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+
+
+def _iso_sql(column: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({column}, '{_ISO}', 1), '') AS TIMESTAMP)"
+
+
+_DISTINCT_NORMALIZED = "(SELECT DISTINCT ON (batch_id, pos) * FROM normalized_quotes)"
+_LOADABLE = """coin_id IS NOT NULL AND symbol IS NOT NULL AND name IS NOT NULL AND length(symbol) <= 10
+    AND length(coin_id) <= 100 AND length(name) <= 100
+    AND (current_price IS NULL OR TRY_CAST(current_price AS DECIMAL(20,8)) IS NOT NULL)
+    AND (total_volume IS NULL OR TRY_CAST(total_volume AS DECIMAL(20,2)) IS NOT NULL)
+    AND (price_change_24h IS NULL OR TRY_CAST(price_change_24h AS DECIMAL(20,8)) IS NOT NULL)
+    AND (price_change_percentage_24h IS NULL OR TRY_CAST(price_change_percentage_24h AS DECIMAL(10,4)) IS NOT NULL)
+    AND (price_change_percentage_7d IS NULL OR TRY_CAST(price_change_percentage_7d AS DECIMAL(10,4)) IS NOT NULL)
+    AND (circulating_supply IS NULL OR TRY_CAST(circulating_supply AS DECIMAL(25,2)) IS NOT NULL)
+    AND (total_supply IS NULL OR TRY_CAST(total_supply AS DECIMAL(25,2)) IS NOT NULL)
+    AND (ath IS NULL OR TRY_CAST(ath AS DECIMAL(20,8)) IS NOT NULL)
+    AND (atl IS NULL OR TRY_CAST(atl AS DECIMAL(20,8)) IS NOT NULL)"""
+_TIMES_OK = " AND ".join(
+    f"({c} IS NULL OR {_iso_sql(c)} IS NOT NULL)"
+    for c in ("ath_date", "atl_date", "last_updated", "extraction_timestamp")
+)
+
+STRICT_LOAD_GATE_SQL = f"""
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE NOT ({_LOADABLE} AND {_TIMES_OK})) AS violations,
+       CASE WHEN count(*) FILTER (WHERE NOT ({_LOADABLE} AND {_TIMES_OK})) = 0 THEN 'accept' ELSE 'fail' END AS status
+FROM {_DISTINCT_NORMALIZED} d GROUP BY batch_id"""
+APPEND_HISTORY_SQL = f"""
+SELECT batch_id, count(*) AS rows FROM {_DISTINCT_NORMALIZED} d WHERE {_LOADABLE} AND {_TIMES_OK} GROUP BY batch_id"""
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT batch_id, pos, {_iso_sql('ath_date')} AS ath_date, {_iso_sql('atl_date')} AS atl_date,
+       {_iso_sql('last_updated')} AS last_updated, {_iso_sql('extraction_timestamp')} AS extraction_timestamp
+FROM {_DISTINCT_NORMALIZED} d"""
+BATCH_KEYS_SQL = """
+SELECT request_id, TRY_STRPTIME(batch_id, '%Y%m%d_%H%M%S') AS batch_time,
+       strftime(fetched_at, '%Y%m%d_%H%M%S') AS key_of_fetch, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS iso_time
+FROM (SELECT DISTINCT ON (request_id) * FROM api_pages) p"""
+FETCH_OUTCOMES_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+  FROM api_pages)
+SELECT http_status, count(DISTINCT request_id) AS requests, count(*) AS landed,
+       count(DISTINCT request_id) FILTER (WHERE n IS NULL) AS bad_bodies,
+       count(DISTINCT request_id) FILTER (WHERE n = 0) AS empty_pages
+FROM p GROUP BY http_status"""
