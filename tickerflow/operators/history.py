@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tickerflow.functions.times import extract_date
 from tickerflow.schemas import HISTORY_COLUMNS
@@ -14,20 +14,16 @@ SNAPSHOT_COLUMNS = ["coin_id", "extraction_timestamp"] + HISTORY_COLUMNS[HISTORY
 def history_replay_duplicates(history: DataFrame) -> DataFrame:
     """Rows repeating an earlier load of the same snapshot under a new id, with the kept (smallest) id.
 
-    Both steps are aggregations with map-side partial aggregation, so a snapshot
-    repeated a huge number of times never lands whole in one task: copies of one id
-    collapse first, then the smallest id per snapshot is found. Snapshot columns
-    compare NULLs as equal.
+    Copies of one id are collapsed first by an aggregation with map-side partial
+    aggregation, so a row copied a huge number of times never lands whole in one task;
+    the window then only sees one row per (snapshot, id), i.e. one per load of that
+    snapshot. Snapshot columns compare NULLs as equal.
     """
     ids = history.select(*SNAPSHOT_COLUMNS, "id").dropDuplicates()
-    kept = ids.groupBy(*SNAPSHOT_COLUMNS).agg(F.min("id").alias("kept_id"))
-    k = kept.select(*[F.col(c).alias(f"_k_{c}") for c in SNAPSHOT_COLUMNS], "kept_id")
-    same = None
-    for c in SNAPSHOT_COLUMNS:
-        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        same = cond if same is None else same & cond
+    w = Window.partitionBy(*SNAPSHOT_COLUMNS)
     return (
-        ids.join(k, same).where(F.col("id") != F.col("kept_id"))
+        ids.withColumn("kept_id", F.min("id").over(w))
+        .where(F.col("id") != F.col("kept_id"))
         .select("id", "kept_id", "coin_id", "extraction_timestamp")
     )
 
