@@ -1,6 +1,5 @@
 """The Spark ingest against a plain-Python statement of the same rules, on the landed page tables."""
 
-import datetime as dt
 import json
 import math
 import re

@@ -27,12 +27,6 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     return F.when(wall != "", wall.try_cast("timestamp_ntz"))
 
 
-def is_bad_time(text: Column | str) -> Column:
-    """True when non-NULL time text does not parse as ISO wall-clock time."""
-    text = _col(text)
-    return text.isNotNull() & parse_iso_timestamp(text).isNull()
-
-
 def extract_date(ts: Column | str) -> Column:
     """Calendar day of a snapshot's extraction time, as written (no zone shift)."""
     return F.to_date(_col(ts))

@@ -63,11 +63,6 @@ def ok_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
 
 
-def distinct_ok_pages(pages: DataFrame) -> DataFrame:
-    """Successful page requests, each request once."""
-    return ok_pages(pages).dropDuplicates(["request_id"])
-
-
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Add ``items``: the body's elements as variants, NULL when the body is not a JSON array."""
     items = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")

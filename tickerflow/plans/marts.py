@@ -9,7 +9,6 @@ from tickerflow.functions.symbols import normalize_symbol as _upper
 from tickerflow.functions.times import extract_date as _extract_date
 from tickerflow.operators import daily as D, rankings as R, staging as S
 from tickerflow.operators import aggregates as A, quality as Q
-from tickerflow.schemas import DAILY_COLUMNS
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
 from tickerflow.sources.tables import read_history

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickerflow.functions import display as X
-from tickerflow.operators import aggregates as A, daily as D, rankings as R, staging as S
+from tickerflow.operators import aggregates as A, daily as D, rankings as R
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
 from tickerflow.sources.tables import read_history
