@@ -123,3 +123,16 @@ def test_market_page_source_with_replay_transport(spark):
         "batch_id", "20240101_100000").load()
     out = sorted((r["page"], r["body"]) for r in df.collect())
     assert out == [(1, served[1]), (2, "[]")]
+
+
+def test_pages_of_one_batch_ingested_separately_merge(spark, tmp_path):
+    page1 = pages_df(spark, [json.dumps([rec(), rec(id="beta", symbol="bet", name="Beta")])])
+    page2 = pages_df(spark, [json.dumps([rec(id="gamma", symbol="gam", name="Gamma")])]).selectExpr(
+        "request_id + 10 AS request_id", "batch_id", "fetched_at", "2 AS page", "per_page", "vs_currency",
+        "http_status", "body")
+    h, q = str(tmp_path / "h"), str(tmp_path / "q")
+    for pages in (page1, page2, page1):  # the last one replays page 1
+        ingest_pages(pages, h, q, merge=True).collect()
+    rows = read_history_store(spark, h).orderBy("id").collect()
+    assert [r["coin_id"] for r in rows] == ["alpha", "beta", "gamma"]
+    assert rows[2]["id"] - rows[0]["id"] == 50  # page 2 starts after the 50 positions of page 1

@@ -37,3 +37,41 @@ def test_inventory_reports_a_missing_layer(spark, sf0001):
     by = {r["layer"]: r for r in inv}
     assert by["staging"]["present"] and by["staging"]["row_count"] > 0
     assert by["daily"]["present"] is False and by["daily"]["row_count"] is None
+
+
+def _land_in_parts(df, folder, part):
+    """Land ``df`` as one file per value of the ``part`` expression, in that value's order."""
+    for (value,) in sorted(df.select(part.alias("p")).distinct().collect()):
+        df.where(part == value).coalesce(1).write.parquet(f"{folder}/part={value:06d}")
+
+
+def test_daily_stream_over_many_micro_batches_with_late_rows(spark, sf0001, tmp_path):
+    from tickerflow.sources.tables import read_history
+    from tickerflow.streaming.incremental import read_daily_store
+
+    history = read_history(spark, sf0001)
+    landing = str(tmp_path / "landing")
+    # One file per load day, in load order: later files carry late rows for earlier days.
+    _land_in_parts(history, landing, F.datediff(F.to_date("created_at"), F.lit("2024-01-01")))
+    daily, cp = str(tmp_path / "daily"), str(tmp_path / "cp")
+    source = f"{landing}/*/*.parquet"
+    streams.maintain_daily(spark, source, daily, cp)
+    streams.maintain_daily(spark, source, daily, cp)  # restart: nothing new, nothing doubled
+    expected = marts.last_snapshot_per_day(spark, sf0001)
+    assert rows_of(read_daily_store(spark, daily).select(*expected.columns)) == rows_of(expected)
+
+
+def test_ingest_stream_with_a_batch_split_across_micro_batches(spark, sf001, tmp_path):
+    from tickerflow.sources.history_store import read_history_store
+    from tickerflow.sources.tables import read_api_pages
+
+    pages = read_api_pages(spark, sf001)
+    landing = str(tmp_path / "pages")
+    # Consecutive requests (the pages of one batch) land in different files.
+    _land_in_parts(pages, landing, F.col("request_id") % 3)
+    root = str(tmp_path / "run")
+    streams.ingest_stream_to(spark, f"{landing}/*/*.parquet", root)
+    streams.ingest_stream_to(spark, f"{landing}/*/*.parquet", root)
+    streamed = read_history_store(spark, f"{root}/history")
+    batch = ingest.hourly_ingest(spark, sf001)
+    assert rows_of(streamed.select(*VALUE_COLUMNS, "id")) == rows_of(batch.select(*VALUE_COLUMNS, "id"))
