@@ -6,6 +6,8 @@ dropped without converting, as the history table has always stored them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 # ISO 8601 date-time with optional fraction (up to microseconds) and optional zone.
@@ -47,3 +49,13 @@ def batch_key(ts: Column | str) -> Column:
 def report_time(ts: Column | str) -> Column:
     """Format a time as ISO text with six fraction digits and no zone."""
     return F.date_format(_col(ts), REPORT_TIME_FORMAT)
+
+
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal that keeps ``value``'s wall-clock time in any session zone.
+
+    A Python datetime handed to ``lit`` is read in the Python process's zone and turned
+    back into wall-clock time in the session's zone; ISO text cast to ``timestamp_ntz``
+    involves neither.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tickerflow.functions.metrics import market_cap_category, tier_order
-from tickerflow.functions.times import extract_date
+from tickerflow.functions.times import extract_date, wall_clock_literal
 
 
 def latest_batch(history: DataFrame, key: str = "extraction_timestamp") -> DataFrame:
-    """Raw rows (repeats included) at the table's maximum ``key``.
+    """Raw rows (repeats included) at the table's maximum ``key`` (a zone-less timestamp column).
 
     The maximum comes back as a literal so the equality filter reaches the scan.
     """
     top = history.agg(F.max(key).alias("m")).first()["m"]
     if top is None:
         return history.where(F.lit(False))
-    return history.where(F.col(key) == F.lit(top).cast(history.schema[key].dataType))
+    return history.where(F.col(key) == wall_clock_literal(top))
 
 
 def _overview(rows: DataFrame, last_update) -> DataFrame:
@@ -40,7 +40,7 @@ def market_overview_hourly(history: DataFrame) -> DataFrame:
         return _overview(history.where(F.lit(False)), F.max("extraction_timestamp"))
     hour = top.replace(minute=0, second=0, microsecond=0)
     ts = F.col("extraction_timestamp")
-    rows = history.where((ts >= F.lit(hour).cast("timestamp_ntz")) & (ts <= F.lit(top).cast("timestamp_ntz")))
+    rows = history.where((ts >= wall_clock_literal(hour)) & (ts <= wall_clock_literal(top)))
     return _overview(rows, F.max("extraction_timestamp"))
 
 

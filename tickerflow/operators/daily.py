@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickerflow.functions import metrics as M
-from tickerflow.functions.times import extract_date
+from tickerflow.functions.times import extract_date, wall_clock_literal
 from tickerflow.operators.staging import is_complete, stage_prices
 from tickerflow.schemas import DAILY_COLUMNS, DAILY_METRIC_COLUMNS
 from tickerflow.session import shared_root
@@ -73,7 +73,7 @@ def day_window(day: dt.date):
     """Filter for snapshots taken on ``day``, as a range on the raw extraction time."""
     start = dt.datetime.combine(day, dt.time())
     ts = F.col("extraction_timestamp")
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (ts >= wall_clock_literal(start)) & (ts < wall_clock_literal(start + dt.timedelta(days=1)))
 
 
 def latest_daily(history: DataFrame, materialize: bool = False) -> DataFrame:

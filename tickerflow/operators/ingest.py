@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tickerflow.functions import json_values as J
 from tickerflow.functions.evaluation import with_columns_once
 from tickerflow.functions.symbols import normalize_symbol
-from tickerflow.functions.times import batch_time, parse_iso_timestamp
+from tickerflow.functions.times import batch_time, parse_iso_timestamp, wall_clock_literal
 from tickerflow.schemas import HISTORY_COLUMNS, HISTORY_NUMERIC_TYPES
 
 # Keys every listing record must carry, in the order they are checked; the 7d key is optional.
@@ -260,7 +260,7 @@ def assign_ids(df: DataFrame, loaded_at: dt.datetime, position: Column | None =
     pos = position if position is not None else F.col("pos")
     digits = F.regexp_replace("batch_id", "_", "").cast("bigint")
     return df.withColumn("id", digits * F.lit(ID_POSITIONS) + pos.cast("bigint")).withColumn(
-        "created_at", F.lit(loaded_at).cast("timestamp_ntz")
+        "created_at", wall_clock_literal(loaded_at)
     )
 
 
