@@ -6,7 +6,7 @@ from tickerflow.plans import ingest, marts, reports
 from tickerflow.schemas import HISTORY_COLUMNS
 from tickerflow.streaming import jobs as streams
 
-from .helpers import rows_of
+from .helpers import duck_rows, rows_of
 
 VALUE_COLUMNS = [c for c in HISTORY_COLUMNS if c not in ("id", "created_at")]
 
@@ -75,3 +75,18 @@ def test_ingest_stream_with_a_batch_split_across_micro_batches(spark, sf001, tmp
     streamed = read_history_store(spark, f"{root}/history")
     batch = ingest.hourly_ingest(spark, sf001)
     assert rows_of(streamed.select(*VALUE_COLUMNS, "id")) == rows_of(batch.select(*VALUE_COLUMNS, "id"))
+
+
+def test_latest_quote_with_late_rows_over_many_micro_batches(spark, sf0001, tmp_path):
+    from tickerflow.sources.tables import read_history
+
+    history = read_history(spark, sf0001)
+    landing = str(tmp_path / "landing")
+    # Newest days first: every later micro-batch brings only older (late) rows.
+    _land_in_parts(history, landing, F.datediff(F.lit("2030-01-01"), F.to_date("extraction_timestamp")))
+    quotes, cp = str(tmp_path / "quotes"), str(tmp_path / "cp")
+    for _ in range(2):
+        streams.maintain_latest_quote(spark, f"{landing}/*/*.parquet", quotes, cp)
+    got = streams.read_latest_quote(spark, quotes)
+    want = duck_rows(sf0001, streams.STREAM_LATEST_QUOTE_SQL)
+    assert rows_of(got) == want

@@ -55,13 +55,15 @@ def stream_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- latest quote per coin ---------------------------------------------------------
 
-def maintain_latest_quote(spark: SparkSession, source: str, path: str, checkpoint: str) -> None:
+def maintain_latest_quote(spark: SparkSession, source: str, path: str, checkpoint: str,
+                          files_per_batch: int = 1) -> None:
     """Keep each coin's latest staged quote in streaming state; each micro-batch writes the coins it changed.
 
     No watermark: a coin's state is kept for as long as it exists, so no late row is
     dropped, and an older late row simply does not win.
     """
-    staged = stage_prices(spark.readStream.schema(HISTORY_SCHEMA).parquet(source))
+    stream = spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    staged = stage_prices(stream)
     latest = staged.groupBy("coin_id").agg(F.max(F.struct(*LATEST_QUOTE_FIELDS)).alias("q"))
 
     def write_updates(df: DataFrame, epoch: int) -> None:
@@ -116,9 +118,9 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- run report --------------------------------------------------------------------
 
-def stream_run_report_to(spark: SparkSession, source: str, root: str) -> None:
+def stream_run_report_to(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> None:
     """Per-request counts written per micro-batch under its epoch, so a replayed epoch overwrites itself."""
-    stream = spark.readStream.schema(API_PAGE_SCHEMA).parquet(source)
+    stream = spark.readStream.schema(API_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def handle(pages: DataFrame, epoch: int) -> None:
         classified = I.distinct_records(I.classify_elements(I.page_entries(pages, with_unreadable=True)))
