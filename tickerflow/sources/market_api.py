@@ -8,10 +8,12 @@ errors; tests and replays pass a transport that serves landed pages instead.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Query of one listing page: market cap descending, no sparkline, 1h/24h/7d changes.
@@ -73,7 +75,12 @@ class MarketPagesSource(DataSource):
 
 
 def register(spark, transport: Transport | None = None) -> type[MarketPagesSource]:
-    """Register the source; a custom ``transport`` gets its own registered subclass."""
+    """Register the source; a custom ``transport`` gets its own registered subclass.
+
+    The source's code is shipped to the Python workers with the source itself, so the
+    executors need no installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     source = MarketPagesSource
     if transport is not None:
         source = type("MarketPagesSourceWithTransport", (MarketPagesSource,), {"transport": staticmethod(transport)})
