@@ -315,3 +315,18 @@ SELECT http_status, count(DISTINCT request_id) AS requests, count(*) AS landed,
        count(DISTINCT request_id) FILTER (WHERE n IS NULL) AS bad_bodies,
        count(DISTINCT request_id) FILTER (WHERE n = 0) AS empty_pages
 FROM p GROUP BY http_status"""
+RUN_REPORT_SQL = f"""
+WITH per AS (
+  SELECT batch_id, count(*) AS records_transformed, count(*) FILTER (WHERE {_LOADABLE}) AS records_loaded
+  FROM {_DISTINCT_NORMALIZED} d GROUP BY batch_id),
+ext AS (
+  SELECT batch_id, sum(n) AS records_extracted
+  FROM (SELECT DISTINCT ON (request_id) batch_id,
+               CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+        FROM api_pages WHERE http_status = 200) p
+  GROUP BY batch_id)
+SELECT per.batch_id, CAST(coalesce(ext.records_extracted, 0) AS BIGINT) AS records_extracted, records_transformed,
+       records_loaded,
+       CAST((SELECT count(*) FROM price_history)
+            + sum(records_loaded) OVER (ORDER BY per.batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_records_in_db
+FROM per LEFT JOIN ext ON per.batch_id = ext.batch_id"""
