@@ -51,11 +51,12 @@ CASES = {
     "batch_keys": (ingest.batch_keys, ingest.BATCH_KEYS_SQL),
     "fetch_outcomes": (ingest.fetch_outcomes, ingest.FETCH_OUTCOMES_SQL),
     "run_report": (ingest.run_report, ingest.RUN_REPORT_SQL),
+    "stamp_batch": (ingest.stamp_batch, ingest.STAMP_BATCH_SQL),
 }
 
 FAST = ["stage_prices", "last_snapshot_per_day", "union_leaderboards", "top_by_rank", "quality_suite",
         "history_replay_duplicates", "order_by_tier", "strict_load_gate", "parse_timestamps", "fetch_outcomes",
-        "batch_keys", "run_report"]
+        "batch_keys", "run_report", "stamp_batch"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

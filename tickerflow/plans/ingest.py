@@ -330,3 +330,11 @@ SELECT per.batch_id, CAST(coalesce(ext.records_extracted, 0) AS BIGINT) AS recor
        CAST((SELECT count(*) FROM price_history)
             + sum(records_loaded) OVER (ORDER BY per.batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_records_in_db
 FROM per LEFT JOIN ext ON per.batch_id = ext.batch_id"""
+STAMP_BATCH_SQL = """
+WITH p AS (
+  SELECT request_id, batch_id,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS n
+  FROM (SELECT DISTINCT ON (request_id) * FROM api_pages WHERE http_status = 200) d)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, batch_id,
+       TRY_STRPTIME(batch_id, '%Y%m%d_%H%M%S') AS extraction_timestamp
+FROM p, LATERAL (SELECT unnest(range(CAST(n AS BIGINT))) AS pos) e"""
