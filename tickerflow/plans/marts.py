@@ -9,6 +9,7 @@ from tickerflow.functions.symbols import normalize_symbol as _upper
 from tickerflow.functions.times import extract_date as _extract_date
 from tickerflow.operators import daily as D, rankings as R, staging as S
 from tickerflow.operators import aggregates as A, quality as Q
+from tickerflow.plans.quality import write_failure_sets
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
 from tickerflow.sources.tables import read_history
@@ -91,7 +92,9 @@ def last_snapshot_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.daily_metrics(read_history(spark, tables_dir))
+    """The daily mart, written as a table partitioned by extract_date and read back."""
+    daily = D.daily_metrics(read_history(spark, tables_dir))
+    return sinks.publish_table(daily, run_folder(spark, "daily_metrics"), DAILY_TABLE, partition_by=["extract_date"])
 
 
 def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +152,9 @@ def union_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_performers(_latest(spark, tables_dir))
+    """The leaderboard mart, replacing its table in full, read back."""
+    boards = R.top_performers(_latest(spark, tables_dir))
+    return sinks.publish_table(boards, run_folder(spark, "top_performers"), BOARDS_TABLE)
 
 
 def top_by_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -211,8 +216,7 @@ def build_marts(history: DataFrame, root: str) -> dict[str, DataFrame]:
     daily = sinks.publish_table(D.daily_metrics(history), root, DAILY_TABLE, partition_by=["extract_date"])
     boards = sinks.publish_table(R.top_performers(D.latest_day(daily)), root, BOARDS_TABLE)
     tests = Q.run_checks(history)
-    for name, rows in Q.failing_rows(history).items():
-        rows.write.mode("overwrite").parquet(f"{root}/test_failures/{name}")
+    write_failure_sets(history, f"{root}/test_failures")
     return {
         "staging": spark.table(STAGING_VIEW), "daily": daily, "boards": boards,
         "tests": tests, "summary": A.mart_summary(daily),

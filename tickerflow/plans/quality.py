@@ -10,8 +10,10 @@ from tickerflow.sources.tables import read_history
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and failure count of the seven source tests; failures warn, they do not raise."""
-    return Q.run_checks(read_history(spark, tables_dir))
+    """Status and failure count of the seven source tests; failing rows are stored, failures only warn."""
+    history = read_history(spark, tables_dir)
+    write_failure_sets(history, run_folder(spark, "test_failures"))
+    return Q.run_checks(history)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,14 +24,21 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_not_null(read_history(spark, tables_dir))
 
 
+def write_failure_sets(history: DataFrame, root: str) -> list[str]:
+    """Replace each test's stored failing rows under ``root/<test>``, empty sets included."""
+    names = []
+    for name, rows in Q.failing_rows(history).items():
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        names.append(name)
+    return names
+
+
 def store_failures(history: DataFrame, root: str) -> DataFrame:
     """Replace each test's stored failing rows (empty sets too) and count what was stored."""
     spark = history.sparkSession
     counts = []
-    for name, rows in Q.failing_rows(history).items():
-        path = f"{root}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("stored_rows"))
+    for name in write_failure_sets(history, root):
+        counts.append(spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("stored_rows"))
                       .select(F.lit(name).alias("test_name"), "stored_rows"))
     out = counts[0]
     for c in counts[1:]:

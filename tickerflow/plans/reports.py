@@ -181,9 +181,12 @@ def display_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard payload row over the history of ``tables_dir``."""
+    """The dashboard payload row, written as one JSON document (nulls kept) and read back."""
     history = read_history(spark, tables_dir)
-    return dashboard_payload(history, D.latest_daily(history, materialize=True))
+    payload = dashboard_payload(history, D.latest_daily(history, materialize=True))
+    path = run_folder(spark, "dashboard") + "/payload"
+    sinks.write_json_document(payload, path)
+    return spark.read.schema(payload.schema).json(path)
 
 
 def write_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     """Replace the table ``name`` in full: write a new version under ``root``, then switch the name to it."""
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # One writer per partition value instead of one file per task and value.
+        df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     table.createOrReplaceTempView(name)
     return table
