@@ -136,3 +136,30 @@ def test_pages_of_one_batch_ingested_separately_merge(spark, tmp_path):
     rows = read_history_store(spark, h).orderBy("id").collect()
     assert [r["coin_id"] for r in rows] == ["alpha", "beta", "gamma"]
     assert rows[2]["id"] - rows[0]["id"] == 50  # page 2 starts after the 50 positions of page 1
+
+
+def test_strict_load_refuses_whole_batches(spark, tmp_path):
+    from tickerflow.plans.ingest import BatchFailed, load_batches
+    from tickerflow.schemas import NORMALIZED_SCHEMA
+
+    def row(batch, pos, symbol="ALP", pct=1.5):
+        return (batch, pos, f"coin-{pos}", symbol, "Name", 1.0, 10, 1, 1.0, 0.1, pct, 0.2, 1.0, 2.0, 3.0,
+                "2023-01-01T00:00:00Z", 0.5, "2020-01-01T00:00:00Z", "2024-01-01T10:00:00+02:00",
+                "2024-01-01T10:00:00.000123")
+
+    rows = [row("20240101_100000", 0), row("20240101_100000", 1),
+            row("20240101_110000", 0), row("20240101_110000", 1, symbol="ELEVENCHARS"),  # made-up violation
+            row("20240101_120000", 0, pct=1000000.0)]  # beyond decimal(10,4)
+    df = spark.createDataFrame(rows, NORMALIZED_SCHEMA)
+    h, q = str(tmp_path / "h"), str(tmp_path / "q")
+    try:
+        load_batches(df, h, q, strict=True)
+        raised = False
+    except BatchFailed:
+        raised = True
+    assert raised
+    stored = read_history_store(spark, h, with_partitions=True).collect()
+    assert {r["batch_id"] for r in stored} == {"20240101_100000"} and len(stored) == 2
+    lenient = load_batches(df, str(tmp_path / "h2"), str(tmp_path / "q2")).collect()
+    assert {r["batch_id"]: r["records_loaded"] for r in lenient} == {
+        "20240101_100000": 2, "20240101_110000": 1, "20240101_120000": 0}
