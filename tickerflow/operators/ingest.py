@@ -59,8 +59,17 @@ NORMALIZED_FIELDS = [
 # (request_id, pos).
 
 def ok_pages(pages: DataFrame) -> DataFrame:
-    """Successful (HTTP 200) page requests, repeats included."""
-    return pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
+    """Successful (HTTP 200) page requests, repeats included.
+
+    Parsing is the costly step, so an input read as fewer partitions than the cluster
+    has cores (a small landing) is spread round-robin first; large inputs keep their
+    file splits and are never shuffled as raw bodies.
+    """
+    ok = pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if ok.rdd.getNumPartitions() < cores:
+        ok = ok.repartition(cores)
+    return ok
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
