@@ -60,7 +60,7 @@ FAST = ["stage_prices", "last_snapshot_per_day", "union_leaderboards", "top_by_r
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_statement(spark, sf001, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     assert df.columns == duck_columns(sf001, sql, TABLES)
@@ -69,7 +69,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", FAST)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql_other_tables(spark, data_root, scale, name):
+def test_matches_duckdb_statement_other_tables(spark, data_root, scale, name):
     job, sql = CASES[name]
     folder = f"{data_root}/{scale}"
     assert rows_of(job(spark, folder)) == duck_rows(folder, sql)

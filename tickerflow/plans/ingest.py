@@ -267,7 +267,7 @@ def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = No
 
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------
 
 _ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
 

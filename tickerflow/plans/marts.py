@@ -241,7 +241,7 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------
 # Independent statements of what the jobs above return, over views named after the
 # landed tables; the tests compare each job with its statement.
 

@@ -62,7 +62,7 @@ def dates_touched_by_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.dates_touched_by_loads(read_history(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------
 
 CHECK_UNIQUE_SQL = "SELECT id, count(*) AS n FROM price_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(

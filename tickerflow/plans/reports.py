@@ -221,7 +221,7 @@ def health_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health_report(history, built, inventory)
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------
 
 LATEST_BATCH_SQL = (
     "SELECT * FROM price_history WHERE extraction_timestamp = (SELECT max(extraction_timestamp) FROM price_history)"

@@ -181,7 +181,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------
 
 STREAM_LATEST_QUOTE_SQL = """
 WITH staged AS (
