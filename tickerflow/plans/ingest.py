@@ -39,7 +39,7 @@ def land_raw(elements: DataFrame, path: str) -> DataFrame:
 
     Returns the record count per batch as landed.
     """
-    sinks.write_partitions(elements.select("batch_id", "request_id", "pos", "payload").repartition("batch_id"),
+    sinks.write_partitions(elements.select("batch_id", "request_id", "pos", "payload"),
                            path, ["batch_id"], fmt="json", options={"ignoreNullFields": "false"})
     landed = read_landed(elements.sparkSession, path)
     return landed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
@@ -117,7 +117,7 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
     rows = I.assign_ids(good, loaded_at, I.listing_position())
     (merge_into_history if merge else _append)(I.as_history(rows), history_path)
     quarantine = I.ingest_quarantine(classified)
-    sinks.write_partitions(quarantine.repartition("batch_id"), quarantine_path, ["batch_id"])
+    sinks.write_partitions(quarantine, quarantine_path, ["batch_id"])
     report = classified.where(~F.col("unreadable")).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records_extracted"),
         F.count_if(F.col("is_object") & F.col("missing_key").isNull() & F.col("bad_field").isNull()
@@ -185,8 +185,8 @@ def load_batches(normalized: DataFrame, history_path: str, quarantine_path: str,
     good = conformed.where(F.col("violation").isNull())
     rows = I.assign_ids(good, loaded_at or _now())
     _append(I.as_history(rows), history_path)
-    sinks.write_partitions(conformed.where(F.col("violation").isNotNull()).select("batch_id", "pos", "violation")
-                           .repartition("batch_id"), quarantine_path, ["batch_id"])
+    rejected = conformed.where(F.col("violation").isNotNull()).select("batch_id", "pos", "violation")
+    sinks.write_partitions(rejected, quarantine_path, ["batch_id"])
     loaded = conformed.groupBy("batch_id").agg(F.count_if(F.col("violation").isNull()).alias("records_loaded")).checkpoint()
     conformed.unpersist()
     total = read_history_store(spark, history_path).count()
@@ -221,7 +221,7 @@ def normalized_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write transformed batches as JSON with explicit nulls, partitioned by batch, and read them back."""
     path = run_folder(spark, "normalized")
     normalized = read_normalized_quotes(spark, tables_dir)
-    normalized.repartition("batch_id").write.partitionBy("batch_id").option("ignoreNullFields", "false").json(path)
+    sinks.rebalanced(normalized, ["batch_id"]).write.partitionBy("batch_id").option("ignoreNullFields", "false").json(path)
     back = spark.read.schema(NORMALIZED_SCHEMA).option("basePath", path).json(path)
     return back.select(*NORMALIZED_SCHEMA.fieldNames())
 
@@ -261,7 +261,7 @@ def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = No
         F.struct(F.col("records_loaded").alias("records_loaded"), F.col("total_records_in_db"),
                  F.lit(stamp).alias("load_timestamp")).alias("loading"),
     )
-    sinks.write_partitions(nested.repartition("batch_id"), path, ["batch_id"], fmt="json",
+    sinks.write_partitions(nested, path, ["batch_id"], fmt="json",
                            options={"ignoreNullFields": "false"})
 
 

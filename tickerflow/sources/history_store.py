@@ -20,10 +20,10 @@ STORE_SCHEMA = T.StructType(
 def append_history(rows: DataFrame, path: str) -> None:
     """Append history rows carrying ``batch_id``; each batch's partition is replaced as a whole.
 
-    Rows are clustered by partition first, so each batch is written as one file.
+    Rows are clustered by partition (rebalanced) first, so a batch is written as few files.
     """
     out = rows.select(*HISTORY_COLUMNS, "batch_id").withColumn("extract_date", F.to_date("extraction_timestamp"))
-    write_partitions(out.repartition(*PARTITIONS), path, PARTITIONS)
+    write_partitions(out, path, PARTITIONS)
 
 
 def read_history_store(spark: SparkSession, path: str, with_partitions: bool = False) -> DataFrame:
@@ -53,4 +53,4 @@ def merge_into_history(rows: DataFrame, path: str) -> None:
         return
     stored = read_history_store(spark, path, with_partitions=True).where(F.col("batch_id").isin(batches))
     merged = new.unionByName(stored.select(*new.columns)).dropDuplicates(["id"]).checkpoint(eager=True)
-    write_partitions(merged.repartition(*PARTITIONS), path, PARTITIONS)
+    write_partitions(merged, path, PARTITIONS)

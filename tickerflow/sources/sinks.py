@@ -22,8 +22,7 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
     if partition_by:
-        # One writer per partition value instead of one file per task and value.
-        df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -31,6 +30,16 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return table
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    The rebalance hint keeps each partition value's rows together (few files per value)
+    while adaptive execution splits a value holding a large share of the rows over
+    several tasks and merges tiny ones, so a hot day or batch is not written by one task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> None:
     """Write ``df`` replacing only the partitions it holds; other partitions stay untouched.
@@ -38,7 +47,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     Used for idempotent appends: a replayed batch replaces its own partition.
     """
     writer = (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .options(**(options or {}))

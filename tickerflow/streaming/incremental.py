@@ -50,6 +50,6 @@ def merge_daily(new_history: DataFrame, path: str) -> list[dt.date]:
         merged = keep_latest(stored.unionByName(candidates)).select(*DAILY_STORE_SCHEMA.fieldNames())
         # Cut the lineage to the partitions about to be replaced before writing over them.
         merged = merged.checkpoint(eager=True)
-        write_partitions(merged.repartition("extract_date"), path, ["extract_date"])
+        write_partitions(merged, path, ["extract_date"])
     candidates.unpersist()
     return dates
