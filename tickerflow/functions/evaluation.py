@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``df.withColumns(columns)``, but each new column is computed once per row and never re-inlined."""
-    keep = [c for c in df.columns if c not in columns]
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    if not set(columns) & set(df.columns):
+        return df.select("*", F.inline(packed))
+    keep = [c for c in df.columns if c not in columns]
     return df.select(*keep, F.inline(packed))

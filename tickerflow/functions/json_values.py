@@ -119,18 +119,17 @@ def coerce_fields(df: DataFrame, element: str, fields: list[tuple[str, str, str
     ])
     steps = F.transform(F.transform(F.transform(items, _readings), _classes), _convert)
     df = with_columns_once(df, {"_coerced": steps})
-    out = {}
+    out = []
     for i, (name, _, int_type) in enumerate(fields):
-        c = F.col("_coerced")[i]
+        c = f"_coerced[{i}]"
         if int_type is None:
-            out[name] = c["real"]
-            out[f"{name}__ovf"] = F.lit(False)
+            out += [f"{c}.real AS {name}", f"false AS {name}__ovf"]
         else:
-            out[name] = c["whole"].try_cast(int_type)
-            out[f"{name}__ovf"] = c["beyond"] | (c["whole"].isNotNull() & c["whole"].try_cast(int_type).isNull())
-        out[f"{name}__bad"] = c["bad"]
-        out[f"{name}__present"] = c["present"]
-    return df.withColumns(out).drop("_coerced")
+            out += [f"try_cast({c}.whole AS {int_type}) AS {name}",
+                    f"{c}.beyond OR ({c}.whole IS NOT NULL AND try_cast({c}.whole AS {int_type}) IS NULL) AS {name}__ovf"]
+        out += [f"{c}.bad AS {name}__bad", f"{c}.present AS {name}__present"]
+    # One call for all extractions: building them as Column objects costs a round trip each.
+    return df.selectExpr("*", *out).drop("_coerced")
 
 
 def to_text(value: Column) -> Column:
