@@ -192,9 +192,9 @@ def load_batches(normalized: DataFrame, history_path: str, quarantine_path: str,
     total = read_history_store(spark, history_path).count()
     report = loaded.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
     if strict:
-        bad = [r["batch_id"] for r in report.where("records_loaded = 0").select("batch_id").limit(20).collect()]
-        if bad:
-            raise BatchFailed(f"strict load refused batches with violations, e.g. {bad}")
+        refused = report.where("records_loaded = 0").count()
+        if refused:
+            raise BatchFailed(f"strict load refused {refused} batches with violations; reasons in {quarantine_path}")
     return report
 
 
