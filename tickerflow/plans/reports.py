@@ -110,7 +110,7 @@ def table_inventory(spark: SparkSession, layers: list[tuple[str, str, str]]) ->
     return out
 
 
-def health_report(history: DataFrame, built: dict[str, DataFrame], inventory: DataFrame) -> DataFrame:
+def health_report(built: dict[str, DataFrame], inventory: DataFrame) -> DataFrame:
     """The health report as (section, ordinal, item, value) rows, sections independent of each other."""
     daily = built["daily"]
     latest = D.latest_day(daily)
@@ -217,8 +217,8 @@ def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history, built, inventory = _built_layers(spark, tables_dir)
-    return health_report(history, built, inventory)
+    _, built, inventory = _built_layers(spark, tables_dir)
+    return health_report(built, inventory)
 
 
 # --- DuckDB statements of the results ------------------------------------------------
