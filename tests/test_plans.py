@@ -33,3 +33,17 @@ def test_no_python_in_the_hot_paths(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(marts.extract_date(spark, sf001))
     assert "ReadSchema: struct<id:bigint,extraction_timestamp:timestamp_ntz>" in plan
+
+
+def test_latest_day_prunes_stored_day_partitions(spark, sf0001, tmp_path):
+    from tickerflow.sources.history_store import read_history_store
+    from tickerflow.plans.ingest import load_batches
+    from tickerflow.sources.tables import read_normalized_quotes
+
+    load_batches(read_normalized_quotes(spark, sf0001), str(tmp_path / "h"), str(tmp_path / "q")).collect()
+    stored = read_history_store(spark, str(tmp_path / "h"), with_partitions=True)
+    latest = D.latest_daily(stored)
+    plan = plan_of(latest)
+    assert "PartitionFilters: [isnotnull(extract_date" in plan and "= " in plan.split("PartitionFilters:")[1][:200]
+    flat = D.latest_daily(stored.drop("extract_date", "batch_id"))
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, flat.collect()))

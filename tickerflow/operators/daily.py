@@ -69,11 +69,16 @@ def latest_extract_date(history: DataFrame) -> dt.date | None:
     return None if row is None or row["m"] is None else row["m"].date()
 
 
-def day_window(day: dt.date):
-    """Filter for snapshots taken on ``day``, as a range on the raw extraction time."""
+def day_window(day: dt.date, partitioned: bool = False):
+    """Filter for snapshots taken on ``day``, as a range on the raw extraction time.
+
+    With ``partitioned`` (history stored by extract_date) the same day also selects the
+    partition, so only that day's files are opened.
+    """
     start = dt.datetime.combine(day, dt.time())
     ts = F.col("extraction_timestamp")
-    return (ts >= wall_clock_literal(start)) & (ts < wall_clock_literal(start + dt.timedelta(days=1)))
+    cond = (ts >= wall_clock_literal(start)) & (ts < wall_clock_literal(start + dt.timedelta(days=1)))
+    return cond & (F.col("extract_date") == F.lit(day)) if partitioned else cond
 
 
 def latest_daily(history: DataFrame, materialize: bool = False) -> DataFrame:
@@ -84,7 +89,10 @@ def latest_daily(history: DataFrame, materialize: bool = False) -> DataFrame:
     the (one day, one row per coin) result for callers that read it several times.
     """
     day = latest_extract_date(history)
-    rows = history.where(F.lit(False) if day is None else day_window(day))
+    partitioned = "extract_date" in history.columns
+    rows = history.where(F.lit(False) if day is None else day_window(day, partitioned))
+    if partitioned:
+        rows = rows.drop("extract_date")
     daily = last_snapshot_per_day(stage_prices(rows))
     if not materialize:
         return daily
