@@ -119,10 +119,6 @@ def raw_elements(pages: DataFrame) -> DataFrame:
 
 # --- records -----------------------------------------------------------------------
 
-def _first(cases: list[tuple[Column, str]]) -> Column:
-    return F.coalesce(*[F.when(cond, F.lit(label)) for cond, label in cases])
-
-
 def classify_elements(elements: DataFrame) -> DataFrame:
     """Coerce every element to the normalized record and say why it cannot load, if it cannot.
 
@@ -137,10 +133,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         "is_object": J.is_object(el), **{f"_{k}_v": J.field(el, k) for k in text_keys},
     })
     staged = J.coerce_fields(staged, "el", NUMERIC_FIELDS)
-    present = {k: F.col(f"_{k}_v").isNotNull() for k in text_keys}
-    present.update({key: F.col(f"{name}__present") for name, key, _ in NUMERIC_FIELDS})
     staged = with_columns_once(staged, {
-        **{f"_has_{k}": present[k] for k in REQUIRED_KEYS},
         "identity_ok": J.is_text(F.col("_id_v")) & J.is_text(F.col("_symbol_v")) & J.is_text(F.col("_name_v")),
         "coin_id": J.to_text(F.col("_id_v")),
         "symbol": normalize_symbol(J.to_text(F.col("_symbol_v"))),
@@ -148,28 +141,27 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         **{t: J.to_text(F.col(f"_{t}_v")) for t in TIME_FIELDS},
         "extraction_timestamp": F.col("batch_ts") if "batch_ts" in elements.columns else batch_time("batch_id"),
     })
-    missing = _first([(~F.col(f"_has_{k}"), k) for k in REQUIRED_KEYS])
-    bad = _first([(F.col(f"{f}__bad"), f) for f, _, _ in NUMERIC_FIELDS])
-    overflow = F.lit(False)
-    for f, _, _ in NUMERIC_FIELDS:
-        overflow = overflow | F.col(f"{f}__ovf")
-    for f, t in HISTORY_NUMERIC_TYPES.items():
-        overflow = overflow | (F.col(f).isNotNull() & F.col(f).try_cast(t).isNull())
-    too_long = (
-        (F.length("symbol") > MAX_SYMBOL) | (F.length("coin_id") > MAX_TEXT) | (F.length("name") > MAX_TEXT)
+    # The verdict columns are plain boolean and text logic over the columns above, written
+    # as SQL text: one call instead of hundreds of Column round trips to build them.
+    present = {k: f"_{k}_v IS NOT NULL" for k in text_keys}
+    present.update({key: f"{name}__present" for name, key, _ in NUMERIC_FIELDS})
+    missing = "coalesce(" + ", ".join(f"CASE WHEN NOT ({present[k]}) THEN '{k}' END" for k in REQUIRED_KEYS) + ")"
+    bad = "coalesce(" + ", ".join(f"CASE WHEN {f}__bad THEN '{f}' END" for f, _, _ in NUMERIC_FIELDS) + ")"
+    overflow = " OR ".join(
+        [f"{f}__ovf" for f, _, _ in NUMERIC_FIELDS]
+        + [f"({f} IS NOT NULL AND try_cast({f} AS {t.simpleString()}) IS NULL)" for f, t in HISTORY_NUMERIC_TYPES.items()]
     )
-    staged = with_columns_once(staged, {
-        "missing_key": missing, "bad_field": bad, "too_long": too_long, "overflow": overflow,
-    })
-    unreadable = F.col("unreadable") if "unreadable" in staged.columns else F.lit(False)
+    too_long = f"length(symbol) > {MAX_SYMBOL} OR length(coin_id) > {MAX_TEXT} OR length(name) > {MAX_TEXT}"
+    staged = staged.selectExpr(
+        "*", f"{missing} AS missing_key", f"{bad} AS bad_field", f"{too_long} AS too_long", f"{overflow} AS overflow")
+    unreadable = "unreadable" if "unreadable" in staged.columns else "false"
     reason = (
-        F.when(unreadable, "bad_body")
-        .when(~F.col("is_object"), "not_object").when(F.col("missing_key").isNotNull(), "missing_key")
-        .when(F.col("bad_field").isNotNull(), "bad_number").when(~F.col("identity_ok"), "null_identity")
-        .when(F.col("too_long"), "too_long").when(F.col("overflow"), "overflow")
+        f"CASE WHEN {unreadable} THEN 'bad_body' WHEN NOT is_object THEN 'not_object' "
+        "WHEN missing_key IS NOT NULL THEN 'missing_key' WHEN bad_field IS NOT NULL THEN 'bad_number' "
+        "WHEN NOT identity_ok THEN 'null_identity' WHEN too_long THEN 'too_long' WHEN overflow THEN 'overflow' END"
     )
     helpers = [c for c in staged.columns if c.startswith("_") or c.endswith(("__bad", "__ovf", "__present"))]
-    return staged.withColumn("reason", reason).drop(*helpers, "batch_ts")
+    return staged.selectExpr("*", f"{reason} AS reason").drop(*helpers, "batch_ts")
 
 
 def coerce_numbers(classified: DataFrame) -> DataFrame:
