@@ -163,3 +163,9 @@ def test_strict_load_refuses_whole_batches(spark, tmp_path):
     lenient = load_batches(df, str(tmp_path / "h2"), str(tmp_path / "q2")).collect()
     assert {r["batch_id"]: r["records_loaded"] for r in lenient} == {
         "20240101_100000": 2, "20240101_110000": 1, "20240101_120000": 0}
+
+
+def test_over_long_identity_text(spark):
+    assert classify_one(spark, rec(name="N" * 101))["reason"] == "too_long"
+    assert classify_one(spark, rec(id="c" * 101))["reason"] == "too_long"
+    assert classify_one(spark, rec(name="N" * 100))["reason"] is None
