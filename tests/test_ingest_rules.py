@@ -169,3 +169,29 @@ def test_over_long_identity_text(spark):
     assert classify_one(spark, rec(name="N" * 101))["reason"] == "too_long"
     assert classify_one(spark, rec(id="c" * 101))["reason"] == "too_long"
     assert classify_one(spark, rec(name="N" * 100))["reason"] is None
+
+
+def test_conform_history_first_violation(spark):
+    from tickerflow.schemas import NORMALIZED_SCHEMA
+
+    def row(pos, **over):
+        base = dict(batch_id="20240101_100000", pos=pos, coin_id="c", symbol="ALP", name="Name", current_price=1.0,
+                    market_cap=10, market_cap_rank=1, total_volume=1.0, price_change_24h=0.1,
+                    price_change_percentage_24h=1.5, price_change_percentage_7d=0.2, circulating_supply=1.0,
+                    total_supply=2.0, ath=3.0, ath_date="2023-01-01T00:00:00Z", atl=0.5,
+                    atl_date="2020-01-01T00:00:00Z", last_updated="2024-01-01T10:00:00+02:00",
+                    extraction_timestamp="2024-01-01T10:00:00.000123")
+        base.update(over)
+        return tuple(base[c] for c in NORMALIZED_SCHEMA.fieldNames())
+
+    # Made-up rows, one per rule, some breaking two rules to check which one is reported.
+    rows = [row(0), row(1, coin_id=None, symbol=None), row(2, symbol=None, name=None), row(3, name=None),
+            row(4, coin_id="c" * 101, symbol="S" * 11), row(5, symbol="S" * 11), row(6, name="N" * 101),
+            row(7, price_change_percentage_24h=1000000.0, last_updated="yesterday"), row(8, last_updated="yesterday"),
+            row(9, current_price=4e-9)]
+    out = {r["pos"]: r for r in I.conform_history(spark.createDataFrame(rows, NORMALIZED_SCHEMA)).collect()}
+    assert [out[i]["violation"] for i in range(10)] == [
+        None, "null_coin_id", "null_symbol", "null_name", "long_coin_id", "long_symbol", "long_name", "overflow",
+        "bad_time", None]
+    assert out[9]["current_price"] == 0 and out[0]["last_updated"] == dt.datetime(2024, 1, 1, 10, 0)
+    assert out[0]["extraction_timestamp"] == dt.datetime(2024, 1, 1, 10, 0, 0, 123)
