@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.llm.fingerprints import fingerprint_edits
+from tickerflow.llm.language_id import identify_languages, train_language_model
 from tickerflow.llm.mixing import mix_sources
+from tickerflow.llm.pieces import encode_pieces
 from tickerflow.llm.quality_rules import apply_quality_rules
 from tickerflow.llm.token_files import read_token_files, write_token_files
+from tickerflow.llm.wrapper_induction import extract_main_text
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +40,27 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of each document."""
     mixed = mix_sources(_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all texts into pieces of a public vocabulary and check that decoding restores them."""
+    return encode_pieces(_table(spark, tables_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a fifth of the documents is never learned from."""
+    docs = _table(spark, tables_dir, "documents")
+    model_file = _tokenizer_file("piece_bpe_32k.model")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_language_model(docs.where(~held_out), model_file)
+    return identify_languages(docs, model, model_file).withColumn("held_out", held_out)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint all texts and half-replaced copies, to see how well likeness follows an edit."""
+    return fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of all pages, by what the pages of each host have in common."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))

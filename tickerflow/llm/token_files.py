@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.elias_fano import EliasFano, encode
 from tickerflow.llm.shared_files import map_file, write_file
-from tickerflow.llm.texts import SpanHashes, as_bytes, stored
+from tickerflow.llm.texts import as_bytes, stored
+from tickerflow.llm.word_cache import CachedEncoder, in_slices
 from tickerflow.session import run_folder
 
 SHARD_ROWS = 10_000
-_KNOWN_LIMIT = 1_500_000
 
 # Classes of ASCII bytes for cutting: 0 white space, 1 letter, 2 other, 3 apostrophe or not ASCII.
 _KIND = np.full(256, 3, np.uint8)
@@ -33,99 +34,43 @@ _KIND[[*range(65, 91), *range(97, 123)]] = 1
 _KIND[ord("'")] = 3
 
 
-class WordEncoder:
+class WordEncoder(CachedEncoder):
     """Encodes texts with a tokenizer that never joins across white space or from letters to signs.
 
-    Texts are cut there and every distinct piece is encoded once; the ids of a text are those
-    of its pieces. Pieces are told apart by 64-bit hashes, ASCII capitals in front of ASCII
-    bytes being lowered first, as the tokenizer itself does. Strings of special tokens in a
-    text are ordinary text.
+    Texts are cut there and every distinct word is encoded once. ASCII capitals in front of
+    ASCII bytes are lowered first, as the tokenizer itself does. Strings of special tokens in
+    a text are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [e.ids for e in found]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-        all_hashes = np.concatenate((self.hashes, hashes))
-        order = np.argsort(all_hashes, kind="stable")
-        all_lengths = np.concatenate((np.diff(self.starts), lengths))
-        begins = np.concatenate((self.starts[:-1], len(self.ids) + np.cumsum(lengths) - lengths))
-        self.hashes, self.ids = all_hashes[order], gather(np.concatenate((self.ids, flat)), begins[order], all_lengths[order])
-        self.starts = np.concatenate(([0], np.cumsum(all_lengths[order])))
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and how many each text has."""
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         data = as_bytes(b" ".join([*texts, b""]))
-        ends_of_text = np.cumsum([len(t) + 1 for t in texts])
+        capital = (data >= ord("A")) & (data <= ord("Z"))
+        capital[:-1] &= data[1:] < 128
+        data = data + capital * np.uint8(32)
         kind = _KIND[data]
-        letter = (data >= 65) & (data <= 90)
-        letter[:-1] &= data[1:] < 128
-        data = data + letter * np.uint8(32)
-        edge = np.flatnonzero((kind[1:] != kind[:-1]) & ((kind[1:] == 0) | (kind[:-1] == 0) | ((kind[1:] | kind[:-1]) == 3)
-                              & (kind[1:] != 3) & (kind[:-1] != 3))) + 1
-        starts = np.concatenate(([0], edge))
-        ends = np.append(edge, len(data))
-        word = kind[starts] != 0
-        starts, ends = starts[word], ends[word]
-        hashes = SpanHashes(data).of(starts, ends)
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
-        new = np.flatnonzero(self.hashes[at] != distinct) if len(self.hashes) else np.arange(len(distinct))
-        if len(new):
-            if len(self.hashes) + len(new) > _KNOWN_LIMIT:
-                self._forget()
-                new = np.arange(len(distinct))
-            whole = data.tobytes()
-            self._learn(distinct[new], [whole[starts[i]:ends[i]].decode() for i in first[new]])
-            at = np.searchsorted(self.hashes, distinct)
-        at = at[inverse]
-        lengths = self.starts[at + 1] - self.starts[at]
-        upto = np.concatenate(([0], np.cumsum(lengths)))
-        per_text = np.diff(upto[np.searchsorted(starts, np.concatenate(([0], ends_of_text)))])
-        return gather(self.ids, self.starts[at], lengths), per_text
-
-
-def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The spans of ``values`` that begin at ``starts``, end to end."""
-    upto = np.cumsum(lengths)
-    total = int(upto[-1]) if len(upto) else 0
-    return values[np.arange(total) + np.repeat(starts - upto + lengths, lengths)]
-
-
-_encoders: dict[str, WordEncoder] = {}
+        one, two = kind[:-1], kind[1:]
+        apart = (one != two) & ((one == 0) | (two == 0) | ((one != 3) & (two != 3)))
+        starts = np.concatenate(([0], np.flatnonzero(apart) + 1))
+        ends = np.append(starts[1:], len(data))
+        words = kind[starts] != 0
+        return data, starts[words], ends[words], np.cumsum([len(t) + 1 for t in texts])
 
 
+@cache
 def encoder(path: str) -> WordEncoder:
     """This process's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
-def in_slices(texts: list[bytes], most: int = 1 << 21) -> Iterator[list[bytes]]:
-    """Runs of texts of about ``most`` bytes; a longer text stands alone."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > begin and size + len(text) > most:
-            yield texts[begin:i]
-            begin, size = i, 0
-        size += len(text)
-    if begin < len(texts):
-        yield texts[begin:]
+    return WordEncoder(path)
 
 
 def write_token_files(
