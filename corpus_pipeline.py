@@ -2,11 +2,71 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from tickerflow.llm.mixing import mix_sources
+from tickerflow.llm.ngram_join import near_duplicates
+from tickerflow.llm.pieces import encode_pieces
+from tickerflow.llm.repeated_passages import remove_repeats
 from tickerflow.llm.texts import stored
 
-STAGES: list = []
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+MIN_LANGUAGE_SCORE = 0.5
+
+
+def _model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts whose language cannot be told; ``lang`` becomes the language found."""
+    model = train_language_model(docs, _model_file())
+    found = identify_languages(docs, model, _model_file(), carry=("text", "source", "n_chars"))
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return known.withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near copies."""
+    groups = near_duplicates(docs)
+    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("first")).distinct()
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return kept.withColumn("key", F.xxhash64("text")).dropDuplicates(["doc_id", "key"]).select(*COLUMNS)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove passages that stand in the corpus more than once."""
+    cut = (remove_repeats(docs).where("n_removed > 0").select("text_key", "kept").distinct())
+    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    text = F.coalesce("kept", "text")
+    return (keyed.join(cut, "text_key", "left").withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that every source gets its share of words."""
+    mix = (mix_sources(docs).where("passes > 0")
+           .select(F.col("doc_id").alias("mixed"), "text_hash", "passes").dropDuplicates(["mixed", "text_hash"]))
+    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("mixed")) & (F.xxhash64("text") == F.col("text_hash")))
+    return taken.withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*COLUMNS)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Piece ids of every text of the mix."""
+    return encode_pieces(docs, _model_file())
+
+
+STAGES = [
+    ("language identification", keep_known_languages),
+    ("n-gram Jaccard join", keep_one_of_each_group),
+    ("suffix-array dedup", cut_repeated_passages),
+    ("mixing sources to target weights", mix_to_weights),
+    ("SentencePiece encoding", encode_texts),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -140,16 +140,19 @@ def word_scores(model: PieceProbabilities, model_file: str) -> WordScores:
 
 
 def identify_languages(
-    docs: DataFrame, model: PieceProbabilities, model_file: str, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, model: PieceProbabilities, model_file: str, id_column: str = "doc_id", text_column: str = "text",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The most probable language of every text.
 
-    Returns one row per input row: ``id_column``, ``lang_pred`` and ``score``, that
+    Returns one row per input row: ``id_column``, ``carry``, ``lang_pred`` and ``score``, that
     language's share of the probability per word over all languages. Null texts and texts
     without a letter, and all texts if no language was learned, are ``und`` with score 0.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
+    carried = [f"c{i}" for i in range(len(carry))]
+    source = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"),
+                         *[F.col(c).alias(name) for c, name in zip(carry, carried)])
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema[1:])
     held = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -166,11 +169,12 @@ def identify_languages(
                 totals = np.diff(upto[place], axis=0)
                 best, score = judge(totals, np.diff(place))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(done, len(texts)), pa.array(names[best], pa.string()), pa.array(score)],
-                    ["id", "lang_pred", "score"])
+                    [*(batch.column(c).slice(done, len(texts)) for c in ("id", *carried)), pa.array(names[best], pa.string()), pa.array(score)],
+                    ["id", *carried, "lang_pred", "score"])
                 done += len(texts)
 
-    return source.mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column)
+    return source.mapInArrow(run, f"{kept}, lang_pred string, score double").withColumnsRenamed(
+        {"id": id_column} | dict(zip(carried, carry)))
 
 
 def judge(totals: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tickerflow.llm.fingerprints import fingerprint_edits
 from tickerflow.llm.language_id import identify_languages, train_language_model
 from tickerflow.llm.mixing import mix_sources
+from tickerflow.llm.ngram_join import near_duplicates
 from tickerflow.llm.pieces import encode_pieces
 from tickerflow.llm.quality_rules import apply_quality_rules
+from tickerflow.llm.repeated_passages import remove_repeats
 from tickerflow.llm.token_files import read_token_files, write_token_files
 from tickerflow.llm.wrapper_induction import extract_main_text
 
@@ -64,3 +66,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all pages, by what the pages of each host have in common."""
     return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of word triples are equal to nine tenths."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that stand elsewhere too."""
+    return remove_repeats(_table(spark, tables_dir, "documents")).drop("text_key", "kept")
