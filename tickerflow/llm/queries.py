@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.fingerprints import fingerprint_edits
 from tickerflow.llm.language_id import identify_languages, train_language_model
+from tickerflow.llm.language_model import score_texts, train_model
 from tickerflow.llm.mixing import mix_sources
 from tickerflow.llm.ngram_join import near_duplicates
 from tickerflow.llm.pieces import encode_pieces
@@ -76,3 +77,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that stand elsewhere too."""
     return remove_repeats(_table(spark, tables_dir, "documents")).drop("text_key", "kept")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all texts with a model of nine tenths of them, to compare texts it has and has not seen."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    return score_texts(docs, train_model(docs.where(~held_out))).withColumn("held_out", held_out)
