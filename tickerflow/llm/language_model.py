@@ -145,7 +145,7 @@ def open_model(folder: str, bits: int, shards: tuple[int, ...]) -> Model:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in in_slices([t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()], 1 << 23):
+        for texts in in_slices([t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()]):
             tokens, _ = tokens_of(texts)
             for level, keys in enumerate((tokens, pairs_of(tokens))):
                 keys, counts = np.unique(keys, return_counts=True)
