@@ -45,9 +45,9 @@ def chosen_positions(hashes: SpanHashes, n: int) -> np.ndarray:
     return np.unique(smallest & _U(0xFFFFFFFF)).astype(np.int64)
 
 
-def _clipped(hashes: SpanHashes, begin: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+def _clipped(hashes: SpanHashes, begin: np.ndarray, end: np.ndarray, first: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
     """Hashes of spans cut off at the ends of the text; how much is cut is part of the hash."""
-    low, high = np.maximum(begin, 0), np.minimum(end, n)
+    low, high = np.maximum(begin, first), np.minimum(end, last)
     cut = ((low - begin) * 4096 + (end - high)).astype(np.uint64)
     return scrambled(hashes.of(low, high) + cut * _U(0x9E3779B97F4A7C15))
 
@@ -58,26 +58,49 @@ def position_rows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = SpanHashes(data)
     at = chosen_positions(hashes, len(data))
     shared = hashes.of(at, at + LENGTH - SPREAD + 1) if len(at) else np.zeros(0, np.uint64)
-    return at, shared, _clipped(hashes, at - SPREAD + 1, at + LENGTH, len(data))
-
-
-def block_rows(around: bytes, at: int) -> list[tuple[int, int, int]]:
-    """For blocks of strings that begin up to ``SPREAD`` before ``at``: number, shared and covered hash."""
-    hashes, n = SpanHashes(as_bytes(around)), len(around)
-    first = np.arange(0, SPREAD, BLOCK)  # distance of the block's last string from ``at``
-    latest, earliest = at - first, at - first - BLOCK + 1
-    real = (latest >= 0) & (earliest + LENGTH <= n)
-    first, latest, earliest = first[real], latest[real], earliest[real]
-    shared = scrambled(hashes.of(latest, earliest + LENGTH) + first.astype(np.uint64))
-    covered = _clipped(hashes, earliest, latest + LENGTH, n)
-    return list(zip((first // BLOCK).tolist(), shared.view(np.int64).tolist(), covered.view(np.int64).tolist()))
+    return at, shared, _clipped(hashes, at - SPREAD + 1, at + LENGTH, 0, len(data))
+
+
+class Surroundings:
+    """What stands around many chosen positions, end to end, and where each position is in it."""
+
+    def __init__(self, parts: list[bytes], at: np.ndarray) -> None:
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.high = np.cumsum(lengths)[:, None]
+        self.low = self.high - lengths[:, None]
+        self.at = self.low + at[:, None]
+        self.hashes = SpanHashes(as_bytes(b"".join(parts)))
+
+    def blocks(self) -> tuple[np.ndarray, ...]:
+        """Owner, number, shared and covered hash of the blocks of strings before each position."""
+        numbers = np.arange(SPREAD // BLOCK)
+        latest = self.at - numbers * BLOCK
+        earliest = latest - BLOCK + 1
+        owner, number = np.nonzero((latest >= self.low) & (earliest + LENGTH <= self.high))
+        latest, earliest, low, high = latest[owner, number], earliest[owner, number], self.low[owner, 0], self.high[owner, 0]
+        shared = scrambled(self.hashes.of(latest, earliest + LENGTH) + number.astype(np.uint64))
+        return owner, number, shared, _clipped(self.hashes, earliest, latest + LENGTH, low, high)
+
+    def strings(self, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Owner, start within its part and hash of every string of one block before each position."""
+        starts = self.at - blocks[:, None] * BLOCK - np.arange(BLOCK)
+        owner, which = np.nonzero((starts >= self.low) & (starts + LENGTH <= self.high))
+        starts = starts[owner, which]
+        return owner, starts - self.low[owner, 0], self.hashes.of(starts, starts + LENGTH)
+
+
+def _expanded(near: DataFrame, make: Callable[[Surroundings, pa.RecordBatch], list[np.ndarray]], schema: str) -> DataFrame:
+    """Columns of whole numbers that ``make`` gives for the positions of ``near``."""
+    names = [part.split()[0] for part in schema.split(", ")]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                at = some.column("at").to_numpy() - some.column("low").to_numpy()
+                columns = make(Surroundings(some.column("around").to_pylist(), at), some)
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
-def string_rows(around: bytes, at: int, block: int) -> list[tuple[int, int]]:
-    """Start and hash of every string of one block."""
-    starts = at - block * BLOCK - np.arange(BLOCK)
-    starts = starts[(starts >= 0) & (starts + LENGTH <= len(around))]
-    return list(zip(starts.tolist(), SpanHashes(as_bytes(around)).of(starts, starts + LENGTH).view(np.int64).tolist()))
+    return near.mapInArrow(run, schema)
 
 
 def _rows(df: DataFrame, make: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
@@ -143,16 +166,23 @@ def repeated_spans(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     places = apart.groupBy("doc").agg(F.collect_list("at").alias("places"))
     near = stored(_rows(bodies.join(places, "doc"), around, "doc long, at long, low long, around binary"), "near-positions")
-    blocks = _rows(near, lambda r: ((r["doc"], r["at"], *b) for b in block_rows(r["around"], r["at"] - r["low"])),
-                   "doc long, at long, block long, shared long, covered long")
+
+    def number_blocks(around: Surroundings, rows: pa.RecordBatch) -> list[np.ndarray]:
+        owner, number, shared, covered = around.blocks()
+        return [rows.column("doc").to_numpy()[owner], rows.column("at").to_numpy()[owner], number, shared, covered]
+
+    def number_strings(around: Surroundings, rows: pa.RecordBatch) -> list[np.ndarray]:
+        owner, start, hashes = around.strings(rows.column("block").to_numpy())
+        return [rows.column("doc").to_numpy()[owner], rows.column("low").to_numpy()[owner] + start, hashes]
+
+    blocks = _expanded(near, number_blocks, "doc long, at long, block long, shared long, covered long")
     same, apart = _ranked(blocks, "ranked-blocks")
     # A block's strings begin up to BLOCK - 1 places before its latest one.
     latest = F.col("at") - F.col("block") * BLOCK
     by_block = same.select("doc", (latest - BLOCK + 1).alias("begin"), (latest + LENGTH).alias("end"))
 
-    strings = stored(_rows(near.join(apart, ["doc", "at"]),
-                           lambda r: ((r["doc"], r["low"] + s, h) for s, h in string_rows(r["around"], r["at"] - r["low"], r["block"])),
-                           "doc long, begin long, string long").distinct(), "single-strings")
+    strings = stored(_expanded(near.join(apart, ["doc", "at"]), number_strings, "doc long, begin long, string long").distinct(),
+                     "single-strings")
     twice = strings.groupBy("string").count().where("count > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("doc", "begin", (F.col("begin") + LENGTH).alias("end"))
     return whole.union(by_block).union(single), bodies

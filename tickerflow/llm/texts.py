@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerflow.session import run_folder
 
@@ -109,3 +110,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def beside(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``keys`` for a join with long texts: sent to all tasks if there are at most ``most`` rows, else shuffled."""
+    return F.broadcast(keys) if keys.count() <= most else keys
