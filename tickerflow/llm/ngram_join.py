@@ -4,8 +4,8 @@ Two sets with a Jaccard similarity of at least t must share one of their first
 ``n - ceil(t n) + 1`` shingles in any common order. The order puts shingles that stand in
 many documents last. Documents with equal sets are one node; nodes with equal prefixes and
 sizes are one group, whose prefix is spread only once. Candidate pairs pass a filter on
-sizes and on 512-bit parity sketches, which never overstate how many shingles differ, and
-are then checked on the texts.
+sizes, on 512-bit parity sketches and on counts by hash range, which never overstate how many
+shingles differ, and are then checked on the texts.
 
 Only components are asked for, so a large group of near copies needs no pair for each two
 of them: first every group is held against one partner per prefix shingle; after that only
@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import connected_components
-from tickerflow.llm.texts import as_bytes, lower_ascii, map_rows, scrambled, stored, windows, word_hashes
+from tickerflow.llm.texts import as_bytes, beside, lower_ascii, map_rows, scrambled, stored, windows, word_hashes
 
 SKETCH_LONGS = 8
+SPREAD_COUNTS = 512
 FREQUENT_SHARE = 2e-6  # of all shingles; at most half a million can be so frequent
 _SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
@@ -65,18 +66,19 @@ def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
 
 
 def sketch_row(text: bytes, frequent: np.ndarray, percent: int) -> tuple:
-    """Size, identity, prefix and parity sketch of a text's shingle set."""
+    """Size, identity, prefix, counts by hash and parity sketch of a text's shingle set."""
     shingles = shingle_set(text)
     n = len(shingles)
     if not n:
-        return (0, None, [], *[0] * SKETCH_LONGS)
+        return (0, None, [], b"", *[0] * SKETCH_LONGS)
     identity = int(scrambled(shingles + np.uint64(n)).sum(dtype=np.uint64).view(np.int64))
     common = np.zeros(n, bool)
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     prefix = np.concatenate((shingles[~common], shingles[common]))[:n + 1 - -(-n * percent // 100)]
     odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (64 * SKETCH_LONGS - 1), minlength=64 * SKETCH_LONGS) & 1
-    return (n, identity, prefix.view(np.int64).tolist(), *np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist())
+    spread = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (SPREAD_COUNTS - 1), minlength=SPREAD_COUNTS)
+    return (n, identity, prefix.view(np.int64).tolist(), spread.astype(np.uint32 if n > 65535 else np.uint16).tobytes(), *np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist())
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -90,8 +92,30 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * apart <= (100 - percent) * (x + y))
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar enough."""
+def _near_counts(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose shingles, counted by ranges of their hashes, differ no more than is allowed.
+
+    This bound is sharp for long texts too, whose parity sketches look all alike.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for one, two in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                one, two = (np.frombuffer(v, np.uint16 if len(v) == 2 * SPREAD_COUNTS else np.uint32).astype(np.int64) for v in (one, two))
+                keep.append((100 + percent) * int(np.abs(one - two).sum()) <= (100 - percent) * int(one.sum() + two.sum()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (pairs.join(nodes.select(F.col("node").alias("a"), F.col("spread").alias("x")), "a")
+            .join(nodes.select(F.col("node").alias("b"), F.col("spread").alias("y")), "b").mapInArrow(run, "a long, b long"))
+
+
+def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``nodes`` whose texts in ``source`` are similar enough."""
+    pairs = stored(_near_counts(pairs, nodes, percent), "near-pairs")
+    needed = nodes.select("node", "key").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    bodies = stored(source.select("key", "text").join(beside(needed), "key").select("node", F.col("text").alias("body"))
+                    .dropDuplicates(["node"]), "near-texts")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("x", "y"))
@@ -115,14 +139,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows that share an id are documents of their own.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(source, "text"))
-    schema = "n long, node long, prefix array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
-    rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent), schema, "id"), "shingle-sketches")
+    schema = "n long, node long, prefix array<long>, spread binary, " + ", ".join(f"{s} long" for s in _SKETCH)
+    rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent), schema, "id", "key"), "shingle-sketches")
 
     # Equal sets are one node; nodes with equal sizes and prefixes are one group.
     nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "prefix", *_SKETCH)])
+             .agg(F.min("id").alias("id"), F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "prefix", "spread", *_SKETCH)])
              .withColumn("group", F.xxhash64("prefix", "n")))
     nodes = stored(nodes, "shingle-nodes")
     groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
@@ -138,10 +162,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = (first.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
              .where(may_link("x", "y", percent)).select("a", "b"))
 
-    touched = nodes.join(shared.select("group").union(inside.select("group")).distinct(), "group", "left_semi").select("node", F.col("id").alias("named"))
-    bodies = source.join(touched, source.id == touched.named).select("node", F.col("text").alias("body"))
-    bodies = stored(_own_texts(bodies), "shared-texts")
-    links = stored(_verified(first, bodies, percent), "near-links")
+    links = stored(_verified(first, source, nodes, percent), "near-links")
     labels = connected_components(links)
 
     # What still lies apart: every pair with a common prefix shingle and different labels.
@@ -154,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     second = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node"))
                      & (F.col("x.label") != F.col("y.label")) & may_link("x", "y", percent))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = stored(_verified(second, bodies, percent), "near-links")
+    more = stored(_verified(second, source, nodes, percent), "near-links")
     if more.limit(1).count():
         labels = connected_components(links.union(more))
 
@@ -163,14 +184,3 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component = named.join(smallest, "label").select("node", "component")
     return (rows.select("id", "n", "node").join(component, "node", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
-
-
-def _own_texts(bodies: DataFrame) -> DataFrame:
-    """One text per node; a row whose id is shared by other texts is kept only where it fits its node."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros(0, np.uint64)
-        for batch in batches:
-            texts = batch.column("body").cast(pa.binary()).to_pylist()
-            yield batch.filter(pa.array([sketch_row(t or b"", none, 100)[1] == n for t, n in zip(texts, batch.column("node").to_pylist())], pa.bool_()))
-
-    return bodies.mapInArrow(run, "node long, body string").dropDuplicates(["node"])
