@@ -70,3 +70,10 @@ def test_means(spark, sf001):
         FROM price_history WHERE extraction_timestamp = (SELECT max(extraction_timestamp) FROM price_history)""")
     assert overview["total_coins"] == rows and close(overview["avg_price"], mean)
     assert overview["total_market_cap"] == total and overview["last_update"] == last
+
+
+def test_a_market_cap_beyond_decimals_does_not_fail(spark):
+    from tickerflow.functions.metrics import calculated_market_cap
+
+    row = spark.sql("select cast(999999999999 as decimal(20,8)) p, cast('9e22' as decimal(25,2)) s")
+    assert row.select(calculated_market_cap("p", "s")).first()[0] == 999999999999.0 * 9e22

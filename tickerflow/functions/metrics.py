@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 def calculated_market_cap(price: Column | str, supply: Column | str) -> Column:
     """Market cap implied by price times circulating supply, when that supply is positive."""
     price, supply = _col(price), _col(supply)
-    return F.when((supply > 0) & price.isNotNull(), price * supply).cast("double")
+    return F.when((supply > 0) & price.isNotNull(), price.cast("double") * supply.cast("double"))
 
 
 def volume_to_mcap_ratio(volume: Column | str, market_cap: Column | str) -> Column:

@@ -154,7 +154,7 @@ def union_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard mart, replacing its table in full, read back."""
     boards = R.top_performers(_latest(spark, tables_dir))
-    return sinks.publish_table(boards, run_folder(spark, "top_performers"), BOARDS_TABLE)
+    return sinks.publish_table(boards, run_folder(spark, "top_performers"), BOARDS_TABLE).orderBy("category", "rank")
 
 
 def top_by_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
