@@ -92,6 +92,16 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * apart <= (100 - percent) * (x + y))
 
 
+def may_begin(a: str, b: str, percent: int) -> Column:
+    """Whether the shingle at ``place`` of both rows can be the first that two similar sets share.
+
+    Nothing before the first common shingle is shared, so at most the shorter rest is. Similar
+    sets pass at their first common shingle; other pairs seldom pass anywhere.
+    """
+    rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    return (100 + percent) * rest >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _near_counts(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose shingles, counted by ranges of their hashes, differ no more than is allowed.
 
@@ -150,11 +160,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .withColumn("group", F.xxhash64("prefix", "n")))
     nodes = stored(nodes, "shingle-nodes")
     groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-    spread = groups.select("group", "leader", F.explode("prefix").alias("token"))
+    spread = groups.select("group", "leader", "members", F.posexplode("prefix").alias("place", "token"))
     # One partner per shingle, another for each, so that a large group is held against many.
-    partners = (spread.groupBy("token").agg(F.count("*").alias("groups"), F.min_by("leader", F.xxhash64("token", "leader")).alias("partner"))
-                .where("groups > 1"))
-    shared = stored(spread.join(partners, "token").select("token", "group", "leader", "partner"), "shared-shingles")
+    partners = (spread.groupBy("token").agg(F.sum("members").alias("holders"), F.min_by("leader", F.xxhash64("token", "leader")).alias("partner"))
+                .where("holders > 1"))
+    shared = stored(spread.join(partners, "token").select("token", "place", "group", "leader", "partner"), "shared-shingles")
     inside = nodes.join(groups.where("members > 1").select("group", "leader"), "group")
     first = (shared.where("leader <> partner").select(F.col("leader").alias("a"), F.col("partner").alias("b"))
              .union(inside.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))).distinct())
@@ -168,12 +178,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # What still lies apart: every pair with a common prefix shingle and different labels.
     placed = (nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
               .select("group", "node", "label", "n", *_SKETCH))
-    members = shared.select("token", "group").join(placed, "group")
+    members = shared.select("token", "place", "group").join(placed, "group")
     apart = members.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     members = stored(members.join(apart, "token", "left_semi"), "apart-shingles")
     x, y = members.alias("x"), members.alias("y")
     second = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node"))
-                     & (F.col("x.label") != F.col("y.label")) & may_link("x", "y", percent))
+                     & (F.col("x.label") != F.col("y.label")) & may_begin("x", "y", percent) & may_link("x", "y", percent))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = stored(_verified(second, source, nodes, percent), "near-links")
     if more.limit(1).count():
