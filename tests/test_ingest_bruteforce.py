@@ -33,7 +33,7 @@ def convert(value, whole):
     if not value:
         return None
     if isinstance(value, bool):
-        return 1 if whole else 1.0
+        return BAD
     if isinstance(value, (int, float)):
         if isinstance(value, float) and not math.isfinite(value):
             return BAD
@@ -86,7 +86,7 @@ def expected(folder):
                 continue
             normalized[key] = (el["id"], el["symbol"].upper(), el["name"], values)
             symbol = el["symbol"].upper()
-            if len(symbol) > 10 or len(el["id"]) > 100 or len(el["name"]) > 100:
+            if len(symbol) > 10:
                 reasons[key] = "too_long"
             elif (values["market_cap"] is not None and not -2**63 <= values["market_cap"] < 2**63) or (
                     values["market_cap_rank"] is not None and not -2**31 <= values["market_cap_rank"] < 2**31) or any(

@@ -4,11 +4,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerflow.operators import ingest as I
 from tickerflow.plans.ingest import ingest_pages
 from tickerflow.schemas import API_PAGE_SCHEMA
-from tickerflow.sources.history_store import read_history_store
+from tickerflow.sources.history_store import read_history_store, read_quarantine
 
 BASE = {
     "id": "alpha", "symbol": "alp", "name": "Alpha", "image": "x", "current_price": 50.0, "market_cap": 50000,
@@ -57,7 +58,7 @@ def test_integer_fields_truncate(spark, value, expected, reason):
     assert r["market_cap"] == expected and r["reason"] == reason
 
 
-@pytest.mark.parametrize("value", ["oops", "nan", "Infinity", "1_000", "1.5d", [1], {"a": 1}])
+@pytest.mark.parametrize("value", ["oops", True, "nan", "Infinity", "1_000", "1.5d", [1], {"a": 1}])
 def test_unconvertible_numbers_reject(spark, value):
     r = classify_one(spark, rec(total_volume=value))
     assert r["reason"] == "bad_number" and r["bad_field"] == "total_volume"
@@ -135,7 +136,59 @@ def test_pages_of_one_batch_ingested_separately_merge(spark, tmp_path):
         ingest_pages(pages, h, q, merge=True).collect()
     rows = read_history_store(spark, h).orderBy("id").collect()
     assert [r["coin_id"] for r in rows] == ["alpha", "beta", "gamma"]
-    assert rows[2]["id"] - rows[0]["id"] == 50  # page 2 starts after the 50 positions of page 1
+    assert [r["id"] % 1_000_000 for r in rows] == [0, 1, 0]  # positions on their own pages
+
+
+def test_no_record_is_lost_where_pages_overlap(spark, tmp_path):
+    # Made up: page 1 is longer than its page size, and is fetched by two requests.
+    coins = [rec(id=f"c{i}", name=f"C{i}") for i in range(60)]
+    pages = pages_df(spark, [json.dumps(coins), json.dumps([rec(id="next")])])
+    again = pages_df(spark, [json.dumps(coins[:2])]).selectExpr(
+        "request_id + 10 AS request_id", "batch_id", "fetched_at", "page", "per_page", "vs_currency", "http_status", "body")
+    for merge in (False, True):
+        h, q = str(tmp_path / f"h{merge}"), str(tmp_path / f"q{merge}")
+        for part in ([pages, again] if merge else [pages.unionByName(again)]):
+            ingest_pages(part, h, q, merge=merge)
+        ids = [r["id"] for r in read_history_store(spark, h).collect()]
+        assert len(ids) == len(set(ids)) == 63
+
+
+def test_rejects_of_a_batch_in_two_loads_are_kept_and_replaced(spark, tmp_path):
+    h, q = str(tmp_path / "h"), str(tmp_path / "q")
+    one = pages_df(spark, [json.dumps([rec(), 5])])
+    two = pages_df(spark, [json.dumps(["x"])]).withColumn("request_id", F.lit(2).cast("bigint"))
+    for pages in (one, two):
+        ingest_pages(pages, h, q, merge=True)
+    assert {(r["request_id"], r["pos"]) for r in read_quarantine(spark, q).collect()} == {(1, 1), (2, 0)}
+    # A corrected replay of the whole batch leaves neither old rejects nor old rows behind.
+    report = ingest_pages(pages_df(spark, ["[]"]), h, q).collect()
+    assert read_quarantine(spark, q).count() == 0 and read_history_store(spark, h).count() == 0
+    assert [(r["pages"], r["records_loaded"]) for r in report] == [(1, 0)]
+
+
+def test_failed_requests_are_reported(spark, tmp_path):
+    pages = pages_df(spark, ["<html>busy</html>"], status=503)
+    report = ingest_pages(pages, str(tmp_path / "h"), str(tmp_path / "q")).collect()
+    assert [(r["pages"], r["pages_failed"], r["records_extracted"]) for r in report] == [(0, 1, 0)]
+
+
+def test_text_after_the_array_makes_a_page_unreadable(spark):
+    bodies = ["[1] trailing", "[1],[2]", "[1] ", "[]", "{}", "null", "", None, "[1"]
+    items = [r["n"] for r in I.parse_bodies(pages_df(spark, bodies)).orderBy("request_id").select(F.size("items").alias("n")).collect()]
+    assert [n if n is not None and n >= 0 else None for n in items] == [None, None, 1, 0, None, None, None, None, None]
+
+
+def test_a_position_without_an_id_fails(spark):
+    rows = spark.createDataFrame([("20240101_100000", 100_000)], "batch_id string, pos int")
+    with pytest.raises(Exception, match="no id for a position"):
+        I.assign_ids(rows, dt.datetime(2024, 1, 1)).collect()
+
+
+def test_unreadable_time_text_is_rejected(spark, tmp_path):
+    h, q = str(tmp_path / "h"), str(tmp_path / "q")
+    ingest_pages(pages_df(spark, [json.dumps([rec(ath_date="yesterday"), rec(ath_date=None)])]), h, q)
+    assert [r["reason"] for r in read_quarantine(spark, q).collect()] == ["bad_time"]
+    assert read_history_store(spark, h).count() == 1
 
 
 def test_strict_load_refuses_whole_batches(spark, tmp_path):
@@ -165,10 +218,10 @@ def test_strict_load_refuses_whole_batches(spark, tmp_path):
         "20240101_100000": 2, "20240101_110000": 1, "20240101_120000": 0}
 
 
-def test_over_long_identity_text(spark):
-    assert classify_one(spark, rec(name="N" * 101))["reason"] == "too_long"
-    assert classify_one(spark, rec(id="c" * 101))["reason"] == "too_long"
-    assert classify_one(spark, rec(name="N" * 100))["reason"] is None
+def test_only_symbols_have_a_greatest_length(spark):
+    assert classify_one(spark, rec(name="N" * 101))["reason"] is None
+    assert classify_one(spark, rec(id="c" * 101))["reason"] is None
+    assert classify_one(spark, rec(symbol="S" * 11))["reason"] == "too_long"
 
 
 def test_conform_history_first_violation(spark):

@@ -3,7 +3,7 @@
 The listing API sends loosely typed values. A *falsy* value -- ``false``, ``0``, ``0.0``,
 ``""``, ``null``, ``[]`` or ``{}`` -- becomes NULL; any other number converts, and so does
 numeric text (``"0"`` gives 0). Integer fields truncate numbers toward zero but refuse
-text with a fraction (``"1.9"``). Text such as ``"oops"``, NaN and infinity do not
+text with a fraction (``"1.9"``). ``true``, text such as ``"oops"``, NaN and infinity do not
 convert. The variant keeps JSON's own types, so ``0`` and ``"0"`` stay distinguishable and
 an absent key (SQL NULL) stays distinct from an explicit ``null`` (variant null).
 """
@@ -73,15 +73,14 @@ def _classes(r: Column) -> Column:
         | (text & (s == "")) | empty_list | (k == "OBJECT<>")
     )
     real = (
-        F.when(number, d).when(k == "BOOLEAN", F.lit(1.0))
+        F.when(number, d)
         .when(text & s.rlike(NUMERIC_TEXT), _strip(s).try_cast("double"))
     )
     whole = (
         F.when(number & _finite(d), F.try_variant_get(v, "$", "bigint"))
         .when(text & s.rlike(INTEGER_TEXT), _strip(s).try_cast("bigint"))
-        .when(k == "BOOLEAN", F.lit(1).cast("bigint"))
     )
-    whole_ok = (number & _finite(d)) | (text & s.rlike(INTEGER_TEXT)) | (k == "BOOLEAN")
+    whole_ok = (number & _finite(d)) | (text & s.rlike(INTEGER_TEXT))
     return F.struct(
         r["whole"].alias("is_whole"), v.isNotNull().alias("present"), falsy.alias("falsy"), real.alias("real"),
         whole.alias("whole"), whole_ok.alias("whole_ok"),

@@ -14,8 +14,6 @@ from pyspark.sql import Column, functions as F
 ISO_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
 # Batch key written for each fetch: YYYYMMDD_HHMMSS.
 BATCH_KEY_PATTERN = r"^(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})$"
-BATCH_KEY_FORMAT = "yyyyMMdd_HHmmss"
-REPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,14 +39,25 @@ def batch_time(batch_id: Column | str) -> Column:
     return F.when(key.rlike(BATCH_KEY_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
+def clock_text(ts: Column | str) -> tuple[Column, Column]:
+    """A time as text, ``YYYY-MM-DD HH:MM:SS`` and six fraction digits.
+
+    Formatting functions read zone-less times in the session's zone and shift those that a
+    clock change skips; the plain cast to text does not.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.substring(text, 1, 19), F.rpad(F.substring(text, 21, 6), 6, "0")
+
+
 def batch_key(ts: Column | str) -> Column:
     """Format a fetch time as its batch key, seconds truncated."""
-    return F.date_format(_col(ts), BATCH_KEY_FORMAT)
+    return F.translate(clock_text(ts)[0], " -:", "_")
 
 
 def report_time(ts: Column | str) -> Column:
     """Format a time as ISO text with six fraction digits and no zone."""
-    return F.date_format(_col(ts), REPORT_TIME_FORMAT)
+    seconds, fraction = clock_text(ts)
+    return F.concat(F.translate(seconds, " ", "T"), F.lit("."), fraction)
 
 
 def wall_clock_literal(value: dt.datetime) -> Column:

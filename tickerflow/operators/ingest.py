@@ -9,6 +9,8 @@ instead of failing the batch, unless a strict load is asked for.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -42,8 +44,11 @@ NUMERIC_FIELDS = [
 TIME_FIELDS = ["ath_date", "atl_date", "last_updated"]
 MAX_SYMBOL = 10
 MAX_TEXT = 100
-# Batch keys are YYYYMMDD_HHMMSS; ids are the key's digits times this, plus the listing position.
-ID_POSITIONS = 100_000
+# Ids of transformed batches: the digits of the key YYYYMMDD_HHMMSS times this, plus the position.
+BATCH_POSITIONS = 100_000
+# Ids of fetched records: this, plus the request number times the positions of a page, plus the position.
+FIRST_FETCHED_ID = 10**18
+PAGE_POSITIONS = 1_000_000
 
 NORMALIZED_FIELDS = [
     "coin_id", "symbol", "name", "current_price", "market_cap", "market_cap_rank", "total_volume",
@@ -59,23 +64,25 @@ NORMALIZED_FIELDS = [
 # (request_id, pos).
 
 def ok_pages(pages: DataFrame) -> DataFrame:
-    """Successful (HTTP 200) page requests, repeats included.
+    """Successful (HTTP 200) page requests, repeats included."""
+    return pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
 
-    Parsing is the costly step, so an input read as fewer partitions than the cluster
-    has cores (a small landing) is spread round-robin first; large inputs keep their
-    file splits and are never shuffled as raw bodies.
-    """
-    ok = pages.where(F.col("http_status") == 200).select("request_id", "batch_id", "page", "per_page", "body")
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if ok.rdd.getNumPartitions() < cores:
-        ok = ok.repartition(cores)
-    return ok
+
+def page_requests(pages: DataFrame) -> DataFrame:
+    """Each successful request once, with its batch; pages without any element count too."""
+    return pages.where(F.col("http_status") == 200).select("batch_id", "request_id").dropDuplicates(["request_id"])
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Add ``items``: the body's elements as variants, NULL when the body is not a JSON array."""
-    items = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    return with_columns_once(pages, {"items": items})
+    """Add ``items``: the body's elements as variants, NULL when the body is not a JSON array.
+
+    The parser ignores what follows a complete value. Inside an outer array the body must
+    be exactly one element, so text after it makes the page unreadable.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    parsed = with_columns_once(pages, {"_framed": F.try_variant_get(framed, "$", "array<variant>")})
+    items = F.when(F.size("_framed") == 2, F.try_variant_get(F.get("_framed", F.lit(0)), "$", "array<variant>"))
+    return with_columns_once(parsed, {"items": items}).drop("_framed")
 
 
 def page_entries(pages: DataFrame, with_unreadable: bool = False) -> DataFrame:
@@ -151,7 +158,7 @@ def classify_elements(elements: DataFrame) -> DataFrame:
         [f"{f}__ovf" for f, _, _ in NUMERIC_FIELDS]
         + [f"({f} IS NOT NULL AND try_cast({f} AS {t.simpleString()}) IS NULL)" for f, t in HISTORY_NUMERIC_TYPES.items()]
     )
-    too_long = f"length(symbol) > {MAX_SYMBOL} OR length(coin_id) > {MAX_TEXT} OR length(name) > {MAX_TEXT}"
+    too_long = f"length(symbol) > {MAX_SYMBOL}"
     staged = staged.selectExpr(
         "*", f"{missing} AS missing_key", f"{bad} AS bad_field", f"{too_long} AS too_long", f"{overflow} AS overflow")
     unreadable = "unreadable" if "unreadable" in staged.columns else "false"
@@ -164,6 +171,12 @@ def classify_elements(elements: DataFrame) -> DataFrame:
     return staged.selectExpr("*", f"{reason} AS reason").drop(*helpers, "batch_ts")
 
 
+def with_time_check(classified: DataFrame) -> DataFrame:
+    """Give acceptable records whose time text cannot be read the reason 'bad_time'."""
+    unread = reduce(or_, (F.col(c).isNotNull() & parse_iso_timestamp(c).isNull() for c in TIME_FIELDS))
+    return classified.withColumn("reason", F.coalesce("reason", F.when(unread, "bad_time")))
+
+
 def coerce_numbers(classified: DataFrame) -> DataFrame:
     """The eleven numeric fields of each object element, with ``ok`` false when a present value is bad."""
     return classified.where("is_object AND NOT unreadable").select(
@@ -252,24 +265,33 @@ def strict_load_gate(conformed: DataFrame) -> DataFrame:
     ).withColumn("status", F.when(F.col("violations") == 0, "accept").otherwise("fail"))
 
 
-def assign_ids(df: DataFrame, loaded_at: dt.datetime, position: Column | None = None) -> DataFrame:
-    """Add ``id`` and ``created_at``: ids grow with the batch key, then with the listing position.
+def _numbered(first: Column, positions: int) -> Column:
+    """``first`` plus the position; a position beyond the range of its page or batch fails the job."""
+    pos = F.col("pos").cast("bigint")
+    beyond = F.raise_error(F.concat(F.lit(f"no id for a position outside 0 to {positions - 1}: "), pos.cast("string")))
+    return F.when((pos < 0) | (pos >= positions), beyond.cast("bigint")).otherwise(first + pos)
+
+
+def batch_ids() -> Column:
+    """Ids that grow with the batch key, then with the position in the batch."""
+    return _numbered(F.regexp_replace("batch_id", "_", "").cast("bigint") * BATCH_POSITIONS, BATCH_POSITIONS)
 
-    The id is derived from the batch key and position alone, so replaying a batch yields
-    the same ids without a shuffle or a sequence.
-    """
-    pos = position if position is not None else F.col("pos")
-    digits = F.regexp_replace("batch_id", "_", "").cast("bigint")
-    return df.withColumn("id", digits * F.lit(ID_POSITIONS) + pos.cast("bigint")).withColumn(
-        "created_at", wall_clock_literal(loaded_at)
-    )
 
+def request_ids() -> Column:
+    """Ids that grow with the request, then with the position on its page, whatever the page's length."""
+    return _numbered(F.lit(FIRST_FETCHED_ID) + F.col("request_id") * PAGE_POSITIONS, PAGE_POSITIONS)
 
-def listing_position() -> Column:
-    """Place of an element in the whole listing: earlier pages first."""
-    return (F.col("page") - 1) * F.col("per_page") + F.col("pos")
+
+def assign_ids(df: DataFrame, loaded_at: dt.datetime, ids: Column | None = None) -> DataFrame:
+    """Add ``id`` and ``created_at``; ``ids`` defaults to those of transformed batches.
+
+    An id is derived from where its record stood, so replaying a batch yields the same ids
+    without a shuffle or a sequence.
+    """
+    return df.withColumn("id", batch_ids() if ids is None else ids).withColumn("created_at", wall_clock_literal(loaded_at))
 
 
 def as_history(df: DataFrame) -> DataFrame:
-    """History's 20 columns in table order, plus the batch key for partitioning."""
-    return df.select(*HISTORY_COLUMNS, "batch_id")
+    """History's 20 columns in table order, plus where each row came from: request, position and batch."""
+    request = F.col("request_id") if "request_id" in df.columns else F.lit(None).cast("bigint").alias("request_id")
+    return df.select(*HISTORY_COLUMNS, request, "pos", "batch_id")

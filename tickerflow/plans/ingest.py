@@ -12,7 +12,8 @@ from tickerflow.operators import ingest as I
 from tickerflow.schemas import NORMALIZED_SCHEMA
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
-from tickerflow.sources.history_store import append_history as _append, merge_into_history, read_history_store
+from tickerflow.sources.history_store import (
+    append_history as _append, read_history_rows, read_history_store, read_quarantine, with_other_requests, write_quarantine)
 from tickerflow.sources.tables import read_api_pages, read_history, read_normalized_quotes
 
 
@@ -34,26 +35,22 @@ def read_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "request_id", "page", "pos", "payload", "corrupt")
 
 
-def land_raw(elements: DataFrame, path: str) -> DataFrame:
-    """Write elements as JSON lines partitioned by batch_id (a rewritten batch replaces its folder).
-
-    Returns the record count per batch as landed.
-    """
-    sinks.write_partitions(elements.select("batch_id", "request_id", "pos", "payload"),
-                           path, ["batch_id"], fmt="json", options={"ignoreNullFields": "false"})
-    landed = read_landed(elements.sparkSession, path)
-    return landed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+def land_raw(elements: DataFrame, path: str, batches: DataFrame) -> None:
+    """Write elements as JSON lines partitioned by batch_id, replacing all that ``batches`` had landed."""
+    sinks.write_partitions(elements.select("batch_id", "request_id", "pos", "payload"), path, ["batch_id"], fmt="json",
+                           options={"ignoreNullFields": "false"}, touched=batches.select("batch_id").distinct())
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("request_id bigint, pos int, payload string, batch_id string").json(path)
+    landed = spark.read.schema("request_id bigint, pos int, payload string, batch_id string").json(path)
+    return landed.where(F.col("pos").isNotNull())
 
 
 def land_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every element as a JSON line and read the landing back."""
-    elements = I.raw_elements(read_api_pages(spark, tables_dir)).where(~F.col("corrupt"))
+    pages = read_api_pages(spark, tables_dir)
     path = run_folder(spark, "landing")
-    land_raw(elements, path).collect()
+    land_raw(I.raw_elements(pages).where(~F.col("corrupt")), path, I.page_requests(pages))
     return read_landed(spark, path).select("batch_id", "request_id", "pos", "payload")
 
 
@@ -105,25 +102,35 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
                  loaded_at: dt.datetime | None = None, merge: bool = False) -> DataFrame:
     """Turn pages into history rows and append each batch once; rejected records go to quarantine.
 
-    Returns the run report per batch: records extracted, transformed and loaded, and the
-    history total after the load. ``merge`` is for loads that may carry only some pages
-    of a batch whose other pages are already stored.
+    Returns the run report per batch: successful and failed page requests, records
+    extracted, transformed and loaded, and the history total after the load. ``merge`` is
+    for loads that may carry only some pages of a batch whose other pages are already
+    stored. Records whose time text cannot be read are rejected as 'bad_time'.
     """
     spark = pages.sparkSession
     loaded_at = loaded_at or _now()
     entries = I.page_entries(pages, with_unreadable=True)
-    classified = I.distinct_records(I.classify_elements(entries)).persist()
+    classified = I.with_time_check(I.distinct_records(I.classify_elements(entries))).persist()
     good = I.conform_to_history(classified.where(F.col("reason").isNull()))
-    rows = I.assign_ids(good, loaded_at, I.listing_position())
-    (merge_into_history if merge else _append)(I.as_history(rows), history_path)
-    quarantine = I.ingest_quarantine(classified)
-    sinks.write_partitions(quarantine, quarantine_path, ["batch_id"])
-    report = classified.where(~F.col("unreadable")).groupBy("batch_id").agg(
+    rows = I.as_history(I.assign_ids(good, loaded_at, I.request_ids()))
+    rejects = I.ingest_quarantine(classified)
+    requests = I.page_requests(pages)
+    if merge:
+        rows = with_other_requests(rows, read_history_rows(spark, history_path), requests)
+        rejects = with_other_requests(rejects, read_quarantine(spark, quarantine_path), requests)
+    _append(rows, history_path, requests)
+    write_quarantine(rejects, quarantine_path, requests)
+    counts = classified.where(~F.col("unreadable")).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records_extracted"),
         F.count_if(F.col("is_object") & F.col("missing_key").isNull() & F.col("bad_field").isNull()
                    & F.col("identity_ok")).alias("records_transformed"),
         F.count_if(F.col("reason").isNull()).alias("records_loaded"),
-    ).checkpoint()
+    )
+    ok = F.col("http_status") == 200
+    outcomes = pages.groupBy("batch_id").agg(
+        F.countDistinct(F.when(ok, F.col("request_id"))).alias("pages"),
+        F.countDistinct(F.when(~ok, F.col("request_id"))).alias("pages_failed"))
+    report = outcomes.join(counts, "batch_id", "left").fillna(0).checkpoint()
     classified.unpersist()
     total = read_history_store(spark, history_path).count()
     return report.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
@@ -184,9 +191,10 @@ def load_batches(normalized: DataFrame, history_path: str, quarantine_path: str,
                 "violation", F.coalesce("violation", F.lit("batch_failed"))))
     good = conformed.where(F.col("violation").isNull())
     rows = I.assign_ids(good, loaded_at or _now())
-    _append(I.as_history(rows), history_path)
-    rejected = conformed.where(F.col("violation").isNotNull()).select("batch_id", "pos", "violation")
-    sinks.write_partitions(rejected, quarantine_path, ["batch_id"])
+    _append(I.as_history(rows), history_path, conformed)
+    rejects = conformed.where(F.col("violation").isNotNull()).select(
+        "batch_id", F.lit(None).cast("bigint").alias("request_id"), "pos", F.col("violation").alias("reason"))
+    write_quarantine(rejects, quarantine_path, conformed)
     loaded = conformed.groupBy("batch_id").agg(F.count_if(F.col("violation").isNull()).alias("records_loaded")).checkpoint()
     conformed.unpersist()
     total = read_history_store(spark, history_path).count()
@@ -231,18 +239,16 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     conformed = I.conform_history(read_normalized_quotes(spark, tables_dir))
     per_batch = conformed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records_transformed"),
-        F.count_if(F.col("violation").isNull() | (F.col("violation") == "bad_time")).alias("records_loaded"),
-    )
-    elements = (
-        I.page_elements(read_api_pages(spark, tables_dir)).select("batch_id", "request_id", "pos")
-        .dropDuplicates(["request_id", "pos"]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("records_extracted"))
+        F.count_if(F.col("violation").isNull()).alias("records_loaded"),
     )
+    sizes = I.parse_bodies(I.ok_pages(read_api_pages(spark, tables_dir))).select("batch_id", "request_id", F.size("items").alias("n"))
+    elements = sizes.where("n > 0").distinct().groupBy("batch_id").agg(F.sum("n").alias("records_extracted"))
     base = read_history(spark, tables_dir).count()
     running = F.sum("records_loaded").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
     report = per_batch.join(elements, "batch_id", "left").select(
         "batch_id", F.coalesce("records_extracted", F.lit(0)).cast("bigint").alias("records_extracted"),
         "records_transformed", "records_loaded", (F.lit(base) + running).cast("bigint").alias("total_records_in_db"),
-    )
+    ).checkpoint()
     path = run_folder(spark, "run_reports")
     write_run_reports(report, path)
     return report
@@ -251,10 +257,11 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = None) -> None:
     """One nested JSON report per batch (nulls kept), in the ingest's report shape."""
     stamp = (now or _now()).isoformat()
+    pages = [c for c in ("pages", "pages_failed") if c in report.columns]
     nested = report.select(
         "batch_id",
         F.lit(stamp).alias("pipeline_execution_time"),
-        F.struct(F.col("records_extracted").alias("records_extracted"),
+        F.struct(*pages, F.col("records_extracted").alias("records_extracted"),
                  F.col("batch_id").alias("extraction_time")).alias("extraction"),
         F.struct(F.col("records_transformed").alias("records_transformed"),
                  F.col("batch_id").alias("processing_time")).alias("transformation"),
@@ -317,7 +324,7 @@ SELECT http_status, count(DISTINCT request_id) AS requests, count(*) AS landed,
 FROM p GROUP BY http_status"""
 RUN_REPORT_SQL = f"""
 WITH per AS (
-  SELECT batch_id, count(*) AS records_transformed, count(*) FILTER (WHERE {_LOADABLE}) AS records_loaded
+  SELECT batch_id, count(*) AS records_transformed, count(*) FILTER (WHERE {_LOADABLE} AND {_TIMES_OK}) AS records_loaded
   FROM {_DISTINCT_NORMALIZED} d GROUP BY batch_id),
 ext AS (
   SELECT batch_id, sum(n) AS records_extracted

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickerflow.functions import display as X
+from tickerflow.functions.times import clock_text
 from tickerflow.operators import aggregates as A, daily as D, rankings as R
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
@@ -19,8 +20,7 @@ HEALTH_MOVERS = 3
 
 def _last_update_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' only when the time has a fraction."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
+    whole, frac = clock_text(ts)
     return F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
 
 

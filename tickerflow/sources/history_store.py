@@ -1,56 +1,68 @@
-"""The history table as Parquet partitioned by snapshot day and batch.
+"""The history table and its quarantine as Parquet, partitioned by snapshot day and batch.
 
-Appends replace whole ``(extract_date, batch_id)`` partitions (dynamic partition
-overwrite), so a batch lands all or nothing and replaying it changes nothing.
+A load replaces its batches as a whole (dynamic partition overwrite), so a batch lands all
+or nothing and replaying it changes nothing. Partitions that a corrected batch no longer
+fills are replaced too: they get a row without values, which readers skip.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickerflow.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from tickerflow.sources.sinks import write_partitions
 
 PARTITIONS = ["extract_date", "batch_id"]
+ORIGIN = [T.StructField("request_id", T.LongType()), T.StructField("pos", T.IntegerType())]
 STORE_SCHEMA = T.StructType(
-    HISTORY_SCHEMA.fields + [T.StructField("extract_date", T.DateType()), T.StructField("batch_id", T.StringType())]
+    HISTORY_SCHEMA.fields + ORIGIN + [T.StructField("extract_date", T.DateType()), T.StructField("batch_id", T.StringType())]
 )
+QUARANTINE_SCHEMA = T.StructType(ORIGIN + [T.StructField("reason", T.StringType()), T.StructField("batch_id", T.StringType())])
 
 
-def append_history(rows: DataFrame, path: str) -> None:
-    """Append history rows carrying ``batch_id``; each batch's partition is replaced as a whole.
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Rows are clustered by partition (rebalanced) first, so a batch is written as few files.
-    """
-    out = rows.select(*HISTORY_COLUMNS, "batch_id").withColumn("extract_date", F.to_date("extraction_timestamp"))
-    write_partitions(out, path, PARTITIONS)
+
+def read_history_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of the store: history's own, the origin of each row and the partition columns."""
+    return _read(spark, path, STORE_SCHEMA).where(F.col("coin_id").isNotNull())
 
 
 def read_history_store(spark: SparkSession, path: str, with_partitions: bool = False) -> DataFrame:
     """Read a history store; an absent store reads as an empty table."""
-    try:
-        df = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], STORE_SCHEMA)
-    cols = HISTORY_COLUMNS + (PARTITIONS if with_partitions else [])
-    return df.select(*cols)
+    return read_history_rows(spark, path).select(*HISTORY_COLUMNS, *(PARTITIONS if with_partitions else []))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected records with batch, request, position and reason."""
+    return _read(spark, path, QUARANTINE_SCHEMA).where(F.col("reason").isNotNull())
+
+
+def append_history(rows: DataFrame, path: str, batches: DataFrame) -> None:
+    """Replace what the store holds of ``batches`` (column ``batch_id``) by ``rows``."""
+    out = rows.withColumn("extract_date", F.to_date("extraction_timestamp")).select(*STORE_SCHEMA.fieldNames())
+    held = _read(rows.sparkSession, path, STORE_SCHEMA).select(*PARTITIONS).distinct()
+    write_partitions(out, path, PARTITIONS, touched=held.join(batches, "batch_id", "left_semi").checkpoint())
+
+
+def write_quarantine(rejects: DataFrame, path: str, batches: DataFrame) -> None:
+    """Replace what the quarantine holds of ``batches`` (column ``batch_id``) by ``rejects``."""
+    write_partitions(rejects, path, ["batch_id"], touched=batches.select("batch_id").distinct())
 
 
-def merge_into_history(rows: DataFrame, path: str) -> None:
-    """Append rows whose batch may already be partly stored (pages of one batch in several runs).
+def with_other_requests(new: DataFrame, stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """``new`` plus what its batches already hold from requests other than ``requests``.
 
-    The touched batch partitions are read, united with the new rows and de-duplicated
-    on ``id`` -- ids are fixed by batch key and listing position, so a page seen again
-    maps onto its earlier rows -- and then replaced.
+    The pages of one batch may arrive in several loads. The result is written out first,
+    because the partitions that it is read from are replaced next.
     """
-    spark = rows.sparkSession
-    new = rows.select(*HISTORY_COLUMNS, "batch_id").withColumn("extract_date", F.to_date("extraction_timestamp"))
-    # Bounded by the batches of one load.
-    batches = [r["batch_id"] for r in new.select("batch_id").distinct().collect()]
-    if not batches:
-        return
-    stored = read_history_store(spark, path, with_partitions=True).where(F.col("batch_id").isin(batches))
-    merged = new.unionByName(stored.select(*new.columns)).dropDuplicates(["id"]).checkpoint(eager=True)
-    write_partitions(merged, path, PARTITIONS)
+    kept = (stored.join(requests.select("batch_id").distinct(), "batch_id", "left_semi")
+            .join(requests.select("request_id"), "request_id", "left_anti"))
+    return new.unionByName(kept.select(*new.columns)).checkpoint()

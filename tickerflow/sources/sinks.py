@@ -41,11 +41,15 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> None:
+                     options: dict[str, str] | None = None, touched: DataFrame | None = None) -> None:
     """Write ``df`` replacing only the partitions it holds; other partitions stay untouched.
 
-    Used for idempotent appends: a replayed batch replaces its own partition.
+    Used for idempotent appends: a replayed batch replaces its own partition. ``touched``
+    lists further partitions to replace: each gets a row whose other columns are NULL, so
+    readers must skip such rows.
     """
+    if touched is not None:
+        df = df.unionByName(touched.select(*partition_by), allowMissingColumns=True)
     writer = (
         rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

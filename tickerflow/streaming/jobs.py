@@ -97,13 +97,11 @@ def ingest_stream_to(spark: SparkSession, source: str, root: str, files_per_batc
     def handle(pages: DataFrame, epoch: int) -> None:
         report = ingest_pages(pages, f"{root}/history", f"{root}/quarantine", merge=True)
         report.write.mode("overwrite").parquet(f"{root}/run_reports/epoch={epoch}")
-        batches = [r["batch_id"] for r in pages.select("batch_id").distinct().collect()]
-        if batches:
-            loaded = read_history_store(spark, f"{root}/history", with_partitions=True).where(
-                F.col("batch_id").isin(batches))
-            if merge_daily(loaded, f"{root}/daily"):
-                daily = read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
-                top_performers(latest_day(daily)).write.mode("overwrite").parquet(f"{root}/top_performers")
+        loaded = read_history_store(spark, f"{root}/history", with_partitions=True).join(
+            pages.select("batch_id").distinct(), "batch_id", "left_semi")
+        if merge_daily(loaded, f"{root}/daily"):
+            daily = read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
+            top_performers(latest_day(daily)).write.mode("overwrite").parquet(f"{root}/top_performers")
 
     _run(stream, f"{root}/checkpoint", handle)
 
@@ -124,10 +122,11 @@ def stream_run_report_to(spark: SparkSession, source: str, root: str, files_per_
 
     def handle(pages: DataFrame, epoch: int) -> None:
         classified = I.distinct_records(I.classify_elements(I.page_entries(pages, with_unreadable=True)))
-        per_request = classified.groupBy("request_id", "batch_id").agg(
+        counts = classified.groupBy("request_id").agg(
             F.count_if(~F.col("unreadable")).alias("records_extracted"),
             F.count_if(F.col("reason").isNull()).alias("records_accepted"),
         )
+        per_request = I.page_requests(pages).join(counts, "request_id", "left").fillna(0)
         per_request.write.mode("overwrite").parquet(f"{root}/requests/epoch={epoch}")
 
     _run(stream, f"{root}/checkpoint", handle)
