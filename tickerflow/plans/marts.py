@@ -12,11 +12,20 @@ from tickerflow.operators import aggregates as A, quality as Q
 from tickerflow.plans.quality import write_failure_sets
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
-from tickerflow.sources.tables import read_history
+from tickerflow.sources.tables import read_history, table_path
 
 STAGING_VIEW = "stg_crypto_prices"
 DAILY_TABLE = "crypto_daily_metrics"
 BOARDS_TABLE = "crypto_top_performers"
+# What the staging view selects; equal to the staging operator's result.
+STAGING_QUERY = """
+SELECT id, coin_id, upper(symbol) AS symbol, name, if(current_price > 0, current_price, NULL) AS current_price,
+       if(market_cap > 0, market_cap, NULL) AS market_cap, market_cap_rank,
+       if(total_volume >= 0, total_volume, NULL) AS total_volume, price_change_24h, price_change_percentage_24h,
+       price_change_percentage_7d, if(circulating_supply > 0, circulating_supply, NULL) AS circulating_supply,
+       if(total_supply > 0, total_supply, NULL) AS total_supply, ath, ath_date, atl, atl_date, last_updated,
+       extraction_timestamp, created_at"""
+COMPLETE = "current_price IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL"
 
 
 def _per_id(history: DataFrame, **derived) -> DataFrame:
@@ -80,8 +89,13 @@ def stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the staging view over history and read it back through its name."""
-    sinks.publish_view(S.stage_prices(read_history(spark, tables_dir)), STAGING_VIEW)
+    """Register the staging view over history and read it back through its name.
+
+    The view is stored as SQL text, so each read lists the history files anew and sees
+    rows added after publishing.
+    """
+    path = table_path(tables_dir, "price_history")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS {STAGING_QUERY} FROM parquet.`{path}` WHERE {COMPLETE}")
     return spark.table(STAGING_VIEW)
 
 
