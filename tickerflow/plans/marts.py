@@ -117,7 +117,8 @@ def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = D.last_snapshot_per_day(S.stage_prices(read_history(spark, tables_dir)))
-    return R.ordered_by_rank(daily).select("ordinal", "coin_id", "extract_date", "market_cap_rank")
+    ranked = R.ordered_by_rank(daily.select("coin_id", "extract_date", "market_cap_rank"))
+    return ranked.select("ordinal", "coin_id", "extract_date", "market_cap_rank")
 
 
 def daily_tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +210,9 @@ def mart_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.mart_coverage(D.last_snapshot_per_day(S.stage_prices(read_history(spark, tables_dir))))
+    """Coins and days of the daily mart; staged rows have the same ones, so no day's winner is picked."""
+    staged = S.stage_prices(read_history(spark, tables_dir))
+    return A.mart_coverage(staged.select("coin_id", _extract_date("extraction_timestamp").alias("extract_date")))
 
 
 def approx_mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
