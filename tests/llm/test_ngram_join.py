@@ -40,3 +40,9 @@ def test_components_equal_all_pairs(spark):
     expected = smallest_linked(texts)
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(expected))
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(shingles(t)) for i, t in enumerate(texts)}
+
+
+def test_documents_without_words_stay_alone(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n ")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert found == {1: (0, 1), 2: (0, 2), 3: (0, 3)}

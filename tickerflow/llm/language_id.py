@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.pieces import shared_prefix, vocabulary
-from tickerflow.llm.texts import WORD_PATTERN, as_bytes, lower_ascii, word_bounds
-from tickerflow.llm.word_cache import WordCache, in_slices
+from tickerflow.llm.texts import WORD_PATTERN, as_bytes, in_slices, lower_ascii, word_bounds
+from tickerflow.llm.word_cache import WordCache
 
 UNDETERMINED = "und"
 _UNKNOWN = 1e-9  # of a character that no piece covers, alike in all languages
@@ -149,10 +149,11 @@ def identify_languages(
     language's share of the probability per word over all languages. Null texts and texts
     without a letter, and all texts if no language was learned, are ``und`` with score 0.
     """
-    carried = [f"c{i}" for i in range(len(carry))]
+    # A carried text goes to the tasks once.
+    carried = ["text" if c == text_column else f"c{i}" for i, c in enumerate(carry)]
     source = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"),
-                         *[F.col(c).alias(name) for c, name in zip(carry, carried)])
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema[1:])
+                         *[F.col(c).alias(name) for c, name in zip(carry, carried) if name != "text"])
+    kept = ", ".join(f"{name} {source.schema[name].dataType.simpleString()}" for name in ("id", *carried))
     held = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -160,7 +161,7 @@ def identify_languages(
         known = word_scores(held.value, model_file)
         for batch in batches:
             done = 0
-            for texts in in_slices([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]):
+            for texts in in_slices(batch.column("text")):
                 data = lower_ascii(as_bytes(b" ".join([*texts, b""])))
                 starts, ends = word_bounds(data)
                 rows = known.rows(data, starts, ends)
@@ -173,8 +174,8 @@ def identify_languages(
                     ["id", *carried, "lang_pred", "score"])
                 done += len(texts)
 
-    return source.mapInArrow(run, f"{kept}, lang_pred string, score double").withColumnsRenamed(
-        {"id": id_column} | dict(zip(carried, carry)))
+    return source.mapInArrow(run, f"{kept}, lang_pred string, score double").select(
+        F.col("id").alias(id_column), *[F.col(name).alias(c) for c, name in zip(carry, carried)], "lang_pred", "score")
 
 
 def judge(totals: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.elias_fano import EliasFano, encode
 from tickerflow.llm.shared_files import map_file, write_file
-from tickerflow.llm.texts import SpanHashes, as_bytes, lower_ascii, scrambled, stored, word_bounds
-from tickerflow.llm.word_cache import in_slices
+from tickerflow.llm.texts import SpanHashes, as_bytes, in_slices, lower_ascii, scrambled, stored, word_bounds
 from tickerflow.session import run_folder
 
 END = scrambled(np.array([1], np.uint64))[0]  # stands for the end of a text
@@ -145,7 +144,7 @@ def open_model(folder: str, bits: int, shards: tuple[int, ...]) -> Model:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in in_slices([t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()]):
+        for texts in in_slices(batch.column(0), 1 << 21):
             tokens, _ = tokens_of(texts)
             for level, keys in enumerate((tokens, pairs_of(tokens))):
                 keys, counts = np.unique(keys, return_counts=True)
@@ -198,7 +197,7 @@ def score_texts(
         known = open_model(folder, bits, shards)
         for batch in batches:
             done = 0
-            for texts in in_slices([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]):
+            for texts in in_slices(batch.column("text")):
                 tokens, begins = tokens_of(texts)
                 counts = known.counts(tokens)
                 alone = (counts + 0.1) / (total + 0.1 * (distinct + 1))

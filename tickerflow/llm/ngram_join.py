@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import connected_components
-from tickerflow.llm.texts import as_bytes, beside, lower_ascii, map_rows, scrambled, stored, windows, word_hashes
+from tickerflow.llm.texts import as_bytes, beside, in_slices, lower_ascii, map_rows, scrambled, stored, windows, word_hashes
 
 SKETCH_LONGS = 8
 SPREAD_COUNTS = 512
 FREQUENT_SHARE = 2e-6  # of all shingles; at most half a million can be so frequent
+PART_SHINGLES = 2_000_000  # counted at a time in a task
 _SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
 
@@ -45,6 +47,7 @@ def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        size = 0
 
         def report() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -52,11 +55,13 @@ def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                held.append(shingle_set(text or b""))
-                if len(held) % 1000 == 0 and sum(map(len, held)) > 4_000_000:
+            for text in chain.from_iterable(in_slices(batch.column(0))):
+                held.append(shingle_set(text))
+                size += len(held[-1])
+                if size > PART_SHINGLES:
                     yield report()
                     held.clear()
+                    size = 0
         if held:
             yield report()
 
@@ -110,8 +115,9 @@ def _near_counts(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, two in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                one, two = (np.frombuffer(v, np.uint16 if len(v) == 2 * SPREAD_COUNTS else np.uint32).astype(np.int64) for v in (one, two))
+            for one, two in zip(batch.column("x"), batch.column("y")):
+                one, two = (np.frombuffer(v, np.uint16 if len(v) == 2 * SPREAD_COUNTS else np.uint32).astype(np.int64)
+                            for v in (one.as_py(), two.as_py()))
                 keep.append((100 + percent) * int(np.abs(one - two).sum()) <= (100 - percent) * int(one.sum() + two.sum()))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -128,10 +134,10 @@ def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("x", "y"))
+            x, y = (batch.column(c).cast(pa.binary()) for c in ("x", "y"))
             keep = []
             for one, two in zip(x, y):
-                one, two = shingle_set(one), shingle_set(two)
+                one, two = shingle_set(one.as_py()), shingle_set(two.as_py())
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.texts import as_bytes
-from tickerflow.llm.word_cache import CachedEncoder, gather, in_slices
+from tickerflow.llm.texts import as_bytes, in_slices
+from tickerflow.llm.word_cache import CachedEncoder, gather
 
 MARK = "▁"  # stands for a space in piece names
 _CONTROL_SPACE = np.zeros(256, bool)
@@ -152,7 +152,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
         known = piece_encoder(model)
         for batch in batches:
             done = 0
-            for texts in in_slices([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]):
+            for texts in in_slices(batch.column("text")):
                 ids, counts = known.encode(texts)
                 same = [a == b for a, b in zip(texts, known.decode(ids, counts))]
                 ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.texts import SpanHashes, as_bytes, scrambled, stored
+from tickerflow.llm.texts import ARROW_TYPES, SpanHashes, as_bytes, in_slices, scrambled, stored
 
 LENGTH = 400  # bytes that make a repeat
 SPREAD = 256  # places a string may begin before its chosen position
@@ -106,8 +106,7 @@ def _expanded(near: DataFrame, make: Callable[[Surroundings, pa.RecordBatch], li
 def _rows(df: DataFrame, make: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
     """Rows that ``make`` yields for each row of ``df`` (strings as bytes)."""
     names = [part.split()[0] for part in schema.split(", ")]
-    types = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
-    kinds = [types[part.split()[1]] for part in schema.split(", ")]
+    kinds = [ARROW_TYPES[part.split()[1]] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,12 +140,12 @@ def repeated_spans(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans (``doc``, ``begin``, ``end``) of repeated strings in ``texts`` (doc, text), and the texts concerned."""
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch.column("doc").to_numpy()
-            bodies = batch.column("text").cast(pa.binary()).to_pylist()
-            for i in range(0, len(bodies), 1000):
-                found = [position_rows(t or b"") for t in bodies[i:i + 1000]]
+            docs, done = batch.column("doc").to_numpy(), 0
+            for bodies in in_slices(batch.column("text")):
+                found = [position_rows(t) for t in bodies]
                 at, shared, covered = (np.concatenate(x) for x in zip(*found))
-                owner = np.repeat(docs[i:i + 1000], [len(x[0]) for x in found])
+                owner = np.repeat(docs[done:done + len(bodies)], [len(x[0]) for x in found])
+                done += len(bodies)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(owner), pa.array(at), pa.array(shared.view(np.int64)), pa.array(covered.view(np.int64))],
                     ["doc", "at", "shared", "covered"])

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 64, 256, np.uint64)
+ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "array<long>": pa.list_(pa.int64())}
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _BASE_INVERSE)}
 
 
@@ -87,6 +89,17 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return SpanHashes(hashes).of(starts, starts + size)
 
 
+def in_slices(column: pa.Array, most: int = 1 << 19) -> Iterator[list[bytes]]:
+    """The texts of a column as bytes (null: empty), in runs of at most ``most`` bytes; a longer text stands alone."""
+    column = column.cast(pa.binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
+    begin, done = 0, 0
+    while begin < len(column):
+        end = max(begin + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield [text or b"" for text in column.slice(begin, end - begin).to_pylist()]
+        begin, done = end, int(ends[end - 1])
+
+
 def map_rows(docs: DataFrame, text_column: str, row: Callable[[bytes], tuple], schema: str, *keep: str) -> DataFrame:
     """Apply ``row`` to the UTF-8 bytes of each text (null: empty); returns ``keep`` and the values of ``schema``."""
     source = docs.select(*keep, docs[text_column].alias("__text"))
@@ -94,14 +107,16 @@ def map_rows(docs: DataFrame, text_column: str, row: Callable[[bytes], tuple], s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("__text").cast(pa.binary()).to_pylist()
-            found = [row(t or b"") for t in texts]
-            columns = [batch.column(c) for c in keep] + [pa.array(v) for v in zip(*found)]
-            if found:
+            done = 0
+            for texts in in_slices(batch.column("__text")):
+                found = [row(t) for t in texts]
+                columns = [batch.column(c).slice(done, len(texts)) for c in keep] + [pa.array(v, k) for v, k in zip(zip(*found), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+                done += len(texts)
 
     out_schema = f"{kept}, {schema}"
     names = [*keep, *(part.split()[0] for part in schema.split(", "))]
+    kinds = [ARROW_TYPES[part.split()[1]] for part in schema.split(", ")]
     return source.mapInArrow(run, out_schema)
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.elias_fano import EliasFano, encode
 from tickerflow.llm.shared_files import map_file, write_file
-from tickerflow.llm.texts import as_bytes, stored
-from tickerflow.llm.word_cache import CachedEncoder, in_slices
+from tickerflow.llm.texts import as_bytes, in_slices, stored
+from tickerflow.llm.word_cache import CachedEncoder
 from tickerflow.session import run_folder
 
 SHARD_ROWS = 10_000
@@ -94,8 +94,7 @@ def write_token_files(
         shard, known, parts, lengths, keys = TaskContext.get().partitionId(), encoder(tokenizer), [], [], []
         for batch in batches:
             keys.append(batch.column("id"))
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for some in in_slices(texts):
+            for some in in_slices(batch.column("text")):
                 ids, counts = known.encode(some)
                 parts.append(np.insert(ids, np.cumsum(counts), end_id).astype(np.uint16 if width == 2 else np.uint32))
                 lengths.append(counts + 1)

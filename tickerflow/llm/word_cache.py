@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from tickerflow.llm.texts import SpanHashes
@@ -96,15 +94,3 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     upto = np.cumsum(lengths)
     total = int(upto[-1]) if len(upto) else 0
     return values[np.arange(total) + np.repeat(starts - upto + lengths, lengths)]
-
-
-def in_slices(texts: list[bytes], most: int = 1 << 21) -> Iterator[list[bytes]]:
-    """Runs of texts of about ``most`` bytes; a longer text stands alone."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > begin and size + len(text) > most:
-            yield texts[begin:i]
-            begin, size = i, 0
-        size += len(text)
-    if begin < len(texts):
-        yield texts[begin:]
