@@ -32,27 +32,16 @@ def check_not_null(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS,
     )
 
 
-def run_checks(df: DataFrame, not_null: list[str] = NOT_NULL_COLUMNS, unique: str = UNIQUE_COLUMN) -> DataFrame:
-    """Status and failure count per test: unique counts repeated values, not-null counts rows."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-    nulls = counts.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(f"not_null_{c}").alias("test_name"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("bigint").alias("failures"))
-            for c in not_null
-        ])).alias("t")
-    ).select("t.*")
-    uniq = check_unique(df, unique).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(f"unique_{unique}").alias("test_name"), F.lit(unique).alias("column_name"), "failures"
-    )
-    return uniq.unionByName(nulls).withColumn(
-        "status", F.when(F.col("failures") == 0, "pass").otherwise("warn")
-    )
-
-
-def failing_rows(df: DataFrame, not_null: list[str] = NOT_NULL_COLUMNS, unique: str = UNIQUE_COLUMN) -> dict[str, DataFrame]:
-    """Each test's failing rows, keyed by test name."""
-    out = {f"unique_{unique}": check_unique(df, unique)}
-    for c in not_null:
-        out[f"not_null_{c}"] = df.where(F.col(c).isNull())
-    return out
+def null_failures(df: DataFrame, not_null: list[str] = NOT_NULL_COLUMNS) -> DataFrame:
+    """The failing rows of all not-null tests in one scan, each with its ``test_name``."""
+    failing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in not_null]))
+    return df.where(F.size(failing) > 0).select("*", F.explode(failing).alias("test_name"))
+
+
+def summarise_failures(failures: DataFrame, not_null: list[str] = NOT_NULL_COLUMNS, unique: str = UNIQUE_COLUMN) -> DataFrame:
+    """Status and failure count of every test from the ``test_name`` of each failure, tests without one included."""
+    tests = [(f"unique_{unique}", unique), *[(f"not_null_{c}", c) for c in not_null]]
+    counts = failures.agg(*[F.count_if(F.col("test_name") == name).alias(name) for name, _ in tests])
+    rows = F.array(*[F.struct(F.lit(name).alias("test_name"), F.lit(column).alias("column_name"),
+                              F.col(name).alias("failures")) for name, column in tests])
+    return counts.select(F.inline(rows)).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerflow.functions import metrics as M
 from tickerflow.functions.symbols import normalize_symbol as _upper
 from tickerflow.functions.times import extract_date as _extract_date
 from tickerflow.operators import daily as D, rankings as R, staging as S
-from tickerflow.operators import aggregates as A, quality as Q
-from tickerflow.plans.quality import write_failure_sets
+from tickerflow.operators import aggregates as A
+from tickerflow.plans.quality import run_tests
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
 from tickerflow.sources.tables import read_history, table_path
 
+LOG = logging.getLogger(__name__)
+
 STAGING_VIEW = "stg_crypto_prices"
 DAILY_TABLE = "crypto_daily_metrics"
 BOARDS_TABLE = "crypto_top_performers"
@@ -222,28 +226,38 @@ def approx_mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- builds ------------------------------------------------------------------------
 
 def build_marts(history: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Publish the staging view, replace the daily and leaderboard tables, run and store the tests.
+    """Publish the staging view and replace the daily and leaderboard tables.
 
     The daily table is written once, partitioned by extract_date; the boards then read
-    only its latest partition. Test failures are stored and reported, never raised.
+    only its latest partition.
     """
     spark = history.sparkSession
     staged = S.stage_prices(history)
     sinks.publish_view(staged, STAGING_VIEW)
     daily = sinks.publish_table(D.daily_metrics(history), root, DAILY_TABLE, partition_by=["extract_date"])
     boards = sinks.publish_table(R.top_performers(D.latest_day(daily)), root, BOARDS_TABLE)
-    tests = Q.run_checks(history)
-    write_failure_sets(history, f"{root}/test_failures")
-    return {
-        "staging": spark.table(STAGING_VIEW), "daily": daily, "boards": boards,
-        "tests": tests, "summary": A.mart_summary(daily),
-    }
+    return {"staging": spark.table(STAGING_VIEW), "daily": daily, "boards": boards}
+
+
+def build_and_test(history: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Build the marts, store their summary and the tests' failing rows, and warn of each failed test.
+
+    A failed test never fails the build. Adds the stored ``summary`` and ``tests`` to what
+    ``build_marts`` returns.
+    """
+    spark = history.sparkSession
+    built = build_marts(history, root)
+    for name, rows in (("tests", run_tests(history, f"{root}/test_failures")), ("summary", A.mart_summary(built["daily"]))):
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        built[name] = spark.read.parquet(f"{root}/{name}")
+    for test in built["tests"].where("status = 'warn'").collect():
+        LOG.warning("Data test %s found %d failures", test.test_name, test.failures)
+    return built
 
 
 def mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full rebuild of the marts from history; returns the leaderboard table."""
-    built = build_marts(read_history(spark, tables_dir), run_folder(spark, "marts"))
-    return built["boards"]
+    """Full rebuild of the marts from history, with tests and summary; returns the leaderboard table."""
+    return build_and_test(read_history(spark, tables_dir), run_folder(spark, "marts"))["boards"]
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,8 +270,6 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_n.unionByName(boards_n)
 
 
-
-
 # --- DuckDB statements of the results ------------------------------------------------
 # Independent statements of what the jobs above return, over views named after the
 # landed tables; the tests compare each job with its statement.

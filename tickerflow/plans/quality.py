@@ -8,12 +8,12 @@ from tickerflow.operators import history as H, quality as Q
 from tickerflow.session import run_folder
 from tickerflow.sources.tables import read_history
 
+UNIQUE_TEST = f"unique_{Q.UNIQUE_COLUMN}"
+
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and failure count of the seven source tests; failing rows are stored, failures only warn."""
-    history = read_history(spark, tables_dir)
-    write_failure_sets(history, run_folder(spark, "test_failures"))
-    return Q.run_checks(history)
+    return run_tests(read_history(spark, tables_dir), run_folder(spark, "test_failures"))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,34 +24,30 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_not_null(read_history(spark, tables_dir))
 
 
-def write_failure_sets(history: DataFrame, root: str) -> list[str]:
-    """Replace each test's stored failing rows under ``root/<test>``, empty sets included."""
-    names = []
-    for name, rows in Q.failing_rows(history).items():
-        rows.write.mode("overwrite").parquet(f"{root}/{name}")
-        names.append(name)
-    return names
-
+def run_tests(history: DataFrame, root: str) -> DataFrame:
+    """Replace every test's stored failing rows under ``root`` and report what was stored.
 
-def store_failures(history: DataFrame, root: str) -> DataFrame:
-    """Replace each test's stored failing rows (empty sets too) and count what was stored."""
+    History is read twice: once for repeated ids, once for all missing values together.
+    Tests without failures get an empty set.
+    """
     spark = history.sparkSession
-    counts = []
-    for name in write_failure_sets(history, root):
-        counts.append(spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("stored_rows"))
-                      .select(F.lit(name).alias("test_name"), "stored_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    repeated, missing = f"{root}/{UNIQUE_TEST}", f"{root}/not_null"
+    Q.check_unique(history).write.mode("overwrite").parquet(repeated)
+    Q.null_failures(history).write.mode("overwrite").partitionBy("test_name").parquet(missing)
+    for column in Q.NOT_NULL_COLUMNS:
+        # Appending no rows leaves a set as it is, and makes one where there is none.
+        history.where(F.lit(False)).write.mode("append").parquet(f"{missing}/test_name=not_null_{column}")
+    failures = (spark.read.parquet(repeated).select(F.lit(UNIQUE_TEST).alias("test_name"))
+                .unionByName(spark.read.parquet(missing).select("test_name")))
+    return Q.summarise_failures(failures)
 
 
 def store_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the failure sets twice into one folder, showing that a run replaces the previous set."""
     history = read_history(spark, tables_dir)
     root = run_folder(spark, "test_failures")
-    store_failures(history, root).collect()
-    return store_failures(history, root)
+    run_tests(history, root)
+    return run_tests(history, root).select("test_name", F.col("failures").alias("stored_rows"))
 
 
 def history_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
