@@ -16,6 +16,7 @@ from tickerflow.llm.texts import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
+NEAR_COPY = {"words": 5, "percent": 80}  # shared runs of five words that make two texts near copies
 
 
 def _model_file() -> str:
@@ -32,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, **NEAR_COPY)
     first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("first")).distinct()
     kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
     return kept.withColumn("key", F.xxhash64("text")).dropDuplicates(["doc_id", "key"]).select(*COLUMNS)

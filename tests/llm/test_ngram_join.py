@@ -2,30 +2,33 @@
 
 import random
 
+import pytest
+
 from tickerflow.llm.ngram_join import near_duplicates
 
 
-def shingles(text):
+def shingles(text, size):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def smallest_linked(texts):
-    """For each text the smallest index that links of 90 % similarity lead to."""
-    sets = [shingles(t) for t in texts]
+def smallest_linked(texts, percent, size):
+    """For each text the smallest index that links of ``percent`` similarity lead to."""
+    sets = [shingles(t, size) for t in texts]
     label = list(range(len(texts)))
     changed = True
     while changed:
         changed = False
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if label[i] != label[j] and a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if label[i] != label[j] and a and b and 100 * len(a & b) >= percent * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
                     changed = True
     return label
 
 
-def test_components_equal_all_pairs(spark):
+@pytest.mark.parametrize(("percent", "size"), [(90, 3), (80, 5)])
+def test_components_equal_all_pairs(spark, percent, size):
     pick = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "One", "one", "one two", "one  TWO"]
@@ -36,10 +39,11 @@ def test_components_equal_all_pairs(spark):
             for _ in range(pick.randint(0, 2)):
                 base[pick.randrange(len(base))] = pick.choice(words)
     pick.shuffle(texts)
-    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    expected = smallest_linked(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates(docs, percent=percent, words=size).collect()
+    expected = smallest_linked(texts, percent, size)
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(expected))
-    assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(shingles(t)) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(shingles(t, size)) for i, t in enumerate(texts)}
 
 
 def test_documents_without_words_stay_alone(spark):

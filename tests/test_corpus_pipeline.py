@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on texts made up here."""
+
+import corpus_pipeline
+
+
+def documents(spark, texts):
+    rows = [(i, t, "en", "made up", len(t)) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def numbered(word, n):
+    return " ".join(f"{word}{i}" for i in range(n))
+
+
+def test_a_copy_with_some_new_text_is_removed(spark):
+    text = numbered("w", 200)
+    docs = documents(spark, [text, f"{text} {numbered('new', 30)}", f"{text} {numbered('more', 80)}"])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]

@@ -33,13 +33,13 @@ PART_SHINGLES = 2_000_000  # counted at a time in a task
 _SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
 
-def shingle_set(text: bytes, size: int = 3) -> np.ndarray:
+def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Sorted hashes of a text's distinct runs of ``size`` lower-cased words; a shorter text is one run."""
     words = word_hashes(lower_ascii(as_bytes(text)))
     return np.unique(windows(words, min(size, max(1, len(words)))))
 
 
-def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, text_column: str, words: int) -> np.ndarray:
     """Sorted hashes of the shingles that stand in most documents, for the common order only.
 
     A shingle frequent overall is frequent in at least one part of the data. So each task
@@ -56,7 +56,7 @@ def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
 
         for batch in batches:
             for text in chain.from_iterable(in_slices(batch.column(0))):
-                held.append(shingle_set(text))
+                held.append(shingle_set(text, words))
                 size += len(held[-1])
                 if size > PART_SHINGLES:
                     yield report()
@@ -70,9 +70,9 @@ def frequent_shingles(docs: DataFrame, text_column: str) -> np.ndarray:
     return np.sort(most.column(0).to_numpy().view(np.uint64))
 
 
-def sketch_row(text: bytes, frequent: np.ndarray, percent: int) -> tuple:
+def sketch_row(text: bytes, frequent: np.ndarray, percent: int, words: int) -> tuple:
     """Size, identity, prefix, counts by hash and parity sketch of a text's shingle set."""
-    shingles = shingle_set(text)
+    shingles = shingle_set(text, words)
     n = len(shingles)
     if not n:
         return (0, None, [], b"", *[0] * SKETCH_LONGS)
@@ -125,7 +125,7 @@ def _near_counts(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .join(nodes.select(F.col("node").alias("b"), F.col("spread").alias("y")), "b").mapInArrow(run, "a long, b long"))
 
 
-def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (``a``, ``b``) of ``nodes`` whose texts in ``source`` are similar enough."""
     pairs = stored(_near_counts(pairs, nodes, percent), "near-pairs")
     needed = nodes.select("node", "key").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
@@ -137,7 +137,7 @@ def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: in
             x, y = (batch.column(c).cast(pa.binary()) for c in ("x", "y"))
             keep = []
             for one, two in zip(x, y):
-                one, two = shingle_set(one.as_py()), shingle_set(two.as_py())
+                one, two = shingle_set(one.as_py(), words), shingle_set(two.as_py(), words)
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -147,8 +147,10 @@ def _verified(pairs: DataFrame, source: DataFrame, nodes: DataFrame, percent: in
     return texts.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 90) -> DataFrame:
-    """Link documents whose 3-word shingle sets have a Jaccard similarity of ``percent`` / 100.
+def near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 90, words: int = 3
+) -> DataFrame:
+    """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: ``id_column``, ``n_shingles`` and ``component_id``, the
     smallest id that links lead to. A document without words, null texts included, is alone.
@@ -156,9 +158,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
-    frequent = spark.sparkContext.broadcast(frequent_shingles(source, "text"))
+    frequent = spark.sparkContext.broadcast(frequent_shingles(source, "text", words))
     schema = "n long, node long, prefix array<long>, spread binary, " + ", ".join(f"{s} long" for s in _SKETCH)
-    rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent), schema, "id", "key"), "shingle-sketches")
+    rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent, words), schema, "id", "key"), "shingle-sketches")
 
     # Equal sets are one node; nodes with equal sizes and prefixes are one group.
     nodes = (rows.where("node is not null").groupBy("node")
@@ -178,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = (first.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
              .where(may_link("x", "y", percent)).select("a", "b"))
 
-    links = stored(_verified(first, source, nodes, percent), "near-links")
+    links = stored(_verified(first, source, nodes, percent, words), "near-links")
     labels = connected_components(links)
 
     # What still lies apart: every pair with a common prefix shingle and different labels.
@@ -191,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     second = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node"))
                      & (F.col("x.label") != F.col("y.label")) & may_begin("x", "y", percent) & may_link("x", "y", percent))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = stored(_verified(second, source, nodes, percent), "near-links")
+    more = stored(_verified(second, source, nodes, percent, words), "near-links")
     if more.limit(1).count():
         labels = connected_components(links.union(more))
 
