@@ -17,6 +17,7 @@ from tickerflow.llm.texts import stored
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_COPY = {"words": 5, "percent": 80}  # shared runs of five words that make two texts near copies
+PASSAGE_WORDS = 51  # passages of over 50 words must not repeat
 
 
 def _model_file() -> str:
@@ -41,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that stand in the corpus more than once."""
-    cut = (remove_repeats(docs).where("n_removed > 0").select("text_key", "kept").distinct())
+    cut = (remove_repeats(docs, words=PASSAGE_WORDS).where("n_removed > 0").select("text_key", "kept").distinct())
     keyed = docs.withColumn("text_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     text = F.coalesce("kept", "text")
     return (keyed.join(cut, "text_key", "left").withColumn("text", text)

@@ -17,3 +17,11 @@ def test_a_copy_with_some_new_text_is_removed(spark):
     docs = documents(spark, [text, f"{text} {numbered('new', 30)}", f"{text} {numbered('more', 80)}"])
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    short, fifty = " ".join("abcdefghijklmnopq"[i * i % 17] for i in range(51)), numbered("fifty", 50)
+    texts = [f"{numbered(f'{k}x', 70)} {short} {numbered(f'{k}y', 40)} {fifty} {numbered(f'{k}z', 9)}" for k in "rst"]
+    texts += [short, f"{short} end"]
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert {i: t.split() for i, t in found.items()} == {i: t.replace(short, "").split() for i, t in enumerate(texts)}
