@@ -144,6 +144,16 @@ def test_main_text_of_pages(spark):
     assert rows[2] == "Title 2\nFirst & bold 2\nSecond 2" and rows[6] == ""
 
 
+def test_copies_of_an_article_are_not_template(spark):
+    page = ('<html><body><nav><a>Menu {0}</a></nav><article><h1>Title {1}</h1><p>Words of {1}</p><p>Sign up here</p></article></body></html>')
+    articles = [0] * 9 + [1, 2, 3, 4, 5]
+    pages = [(i, f"http://h.example/{i}", page.format(i, a)) for i, a in enumerate(articles)]
+    pages += [(i, f"http://small.example/{i}", page.format(i, 7)) for i in range(20, 26)]
+    rows = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [rows[i] for i in range(14)] == [f"Title {a}\nWords of {a}" for a in articles]
+    assert {rows[i] for i in range(20, 26)} == {"Title 7\nWords of 7\nSign up here"}
+
+
 @pytest.mark.parametrize("job", [fingerprint_edits, apply_quality_rules, remove_repeats, near_duplicates])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,7 +2,8 @@
 
 Every page is reduced to its layout: the tree of its block elements, repeated siblings
 merged. The most common layout of a host is its reference, and all others are aligned to it
-by simple tree matching. What the host's pages say in the same words is template. Among the
+by simple tree matching. What the host's pages say in the same words is template; copies of
+one page count once, or an article found at many addresses would be template. Among the
 slots that vary, the part of the tree that holds most of the text is the content; it is read
 from every page through the same alignment.
 """
@@ -191,7 +192,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per ``host`` of ``pages`` (host, html): reference layout, content node, template texts."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, layouts, sizes, keys = batch.column("host"), [], [], []
+            hosts, layouts, sizes, keys, bodies = batch.column("host"), [], [], [], []
             for page in batch.column("html").to_pylist():
                 root, blocks = read_page(page)
                 chars = [0] * len(nodes(root))
@@ -200,17 +201,20 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 layouts.append(layout_text(root))
                 sizes.append(chars)
                 keys.append(sorted({text_key(t) for _, t in blocks}))
+                bodies.append(text_key(" ".join(map(str, sorted({text_key(t) for node, t in blocks if not node.aside})))))
             yield pa.RecordBatch.from_arrays([hosts, pa.array(layouts, pa.string()), pa.array(sizes, pa.list_(pa.int64())),
-                                              pa.array(keys, pa.list_(pa.int64()))], ["host", "layout", "sizes", "keys"])
+                                              pa.array(keys, pa.list_(pa.int64())), pa.array(bodies, pa.int64())],
+                                             ["host", "layout", "sizes", "keys", "body"])
 
     parsed = stored(pages.where("html is not null").mapInArrow(
-        parse, "host string, layout string, sizes array<long>, keys array<long>"), "page-layouts")
+        parse, "host string, layout string, sizes array<long>, keys array<long>, body long"), "page-layouts")
     layouts = parsed.groupBy("host", "layout").count()
-    references = layouts.groupBy("host").agg(
-        F.max_by("layout", F.struct("count", "layout")).alias("reference"), F.sum("count").alias("pages"))
-    texts = (parsed.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("seen"))
-             .where(F.col("seen") >= TEMPLATE_PAGES))
-    template = (texts.join(references.select("host", "pages"), "host").where(F.col("seen") >= TEMPLATE_SHARE * F.col("pages"))
+    references = layouts.groupBy("host").agg(F.max_by("layout", F.struct("count", "layout")).alias("reference"))
+    # Pages with the same texts outside of asides are copies.
+    pages_of_host = parsed.groupBy("host").agg(F.count_distinct("body").alias("pages"))
+    texts = (parsed.select("host", "body", F.explode("keys").alias("key")).groupBy("host", "key")
+             .agg(F.count_distinct("body").alias("seen")).where(F.col("seen") >= TEMPLATE_PAGES))
+    template = (texts.join(pages_of_host, "host").where(F.col("seen") >= TEMPLATE_SHARE * F.col("pages"))
                 .groupBy("host").agg(F.collect_set("key").alias("template")))
     slots = (parsed.select("host", "layout", F.posexplode("sizes").alias("place", "chars"))
              .groupBy("host", "layout", "place").agg(F.sum("chars").alias("chars")).join(references, "host"))
