@@ -79,7 +79,10 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, model_dir):
 
     path = os.path.join(model_dir, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts with the strings of special tokens, whole, in capitals and in part.
+    special = ["one <|endoftext|> two", "<|endoftext|>", "É<|startoftext|>'s<|endoftext|><|endoftext|>!A", "<|ENDOFTEXT|> <|endoftext| >",
+               "é!<|endoftext|>\u0338 x<|startoftext|>Y "]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(list(enumerate(special, 100)), "doc_id long, text string"), True)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     rows = sorted(read_token_files(spark, write_token_files(docs, path)).collect(), key=lambda r: r.start)
     start = 0

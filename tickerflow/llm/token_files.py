@@ -8,6 +8,7 @@ table of offsets is kept.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -38,8 +39,8 @@ class WordEncoder(CachedEncoder):
     """Encodes texts with a tokenizer that never joins across white space or from letters to signs.
 
     Texts are cut there and every distinct word is encoded once. ASCII capitals in front of
-    ASCII bytes are lowered first, as the tokenizer itself does. Strings of special tokens in
-    a text are ordinary text.
+    ASCII bytes are lowered first, as the tokenizer itself does. The strings of its special
+    tokens are words of their own, as they stand in the text.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,19 +49,27 @@ class WordEncoder(CachedEncoder):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        data = as_bytes(b" ".join([*texts, b""]))
+        joined = b" ".join([*texts, b""])
+        special = [m.span() for m in self.special.finditer(joined)]
+        data = as_bytes(joined)
         capital = (data >= ord("A")) & (data <= ord("Z"))
         capital[:-1] &= data[1:] < 128
+        for a, b in special:
+            capital[a:b] = False
         data = data + capital * np.uint8(32)
         kind = _KIND[data]
         one, two = kind[:-1], kind[1:]
         apart = (one != two) & ((one == 0) | (two == 0) | ((one != 3) & (two != 3)))
+        for a, b in special:
+            apart[max(0, a - 1):b] = False
+            apart[[b - 1, *([a - 1] if a else [])]] = True
         starts = np.concatenate(([0], np.flatnonzero(apart) + 1))
         ends = np.append(starts[1:], len(data))
         words = kind[starts] != 0
