@@ -132,6 +132,27 @@ def test_model_prefers_texts_it_has_seen(docs):
     assert rows[0].score > rows[0].base_score
 
 
+def test_model_scores_what_it_saw_once_after_one_and_two_words(spark):
+    trained = ["a b c", "x b d", "a e"]
+    # Counted by hand: N tokens with ends, each share less the discount, the rest to shorter contexts.
+    runs = [["", "", *t.split(), ""] for t in trained]
+
+    def chance(context, word):
+        if context is None:
+            return (sum(r[2:].count(word) for r in runs) + 0.1) / (11 + 0.1 * 8)
+        after = [r[i] for r in runs for i in range(2, len(r)) if tuple(r[i - len(context):i]) == context]
+        shorter = chance(context[1:] or None, word)
+        return max(0, after.count(word) - 0.75) / len(after) + 0.75 * len(set(after)) / len(after) * shorter if after else shorter
+
+    asked = ["a b c", "x b c", "a d", "b", ""]
+    rows = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"),
+                       train_model(spark.createDataFrame([(t,) for t in trained], "text string"))).collect()
+    for r in rows:
+        run = ["", "", *asked[r.doc_id].split(), ""]
+        expected = sum(np.log10(chance((run[i - 2], run[i - 1]), run[i])) for i in range(2, len(run)))
+        assert r.score == pytest.approx(expected, abs=0.002)
+
+
 def test_mix_meets_targets(docs):
     assert source_targets({"a": 10, "b": 100, None: 100}, lambda i: (5, 2, 1)[i], 210, 2) == {"a": 20.0, "b": 380 / 3, None: 190 / 3}
     rows = mix_sources(docs).collect()

@@ -1,13 +1,14 @@
-"""A word bigram model in compact files that scoring tasks map into memory.
+"""A word trigram model in compact files that scoring tasks map into memory.
 
-The model is a trie of two levels, cut into shards by word hash. The first level holds all
-words of the training texts with their counts, the second the successors of each word that
-were seen at least twice. Both levels, and the pointers from one to the other, are monotone
-sequences in Elias-Fano code; smoothed probabilities are 16-bit logarithms. A successor is
-searched for in the run of its context only.
+The model is a trie of three levels, cut into shards by hash. The first level holds all words
+of the training texts with their counts, the second all successors of each word, the third
+all successors of each pair of words. The levels, and the pointers from contexts to their
+successors, are monotone sequences in Elias-Fano code; smoothed probabilities are 16-bit
+logarithms. A successor is searched for in the run of its context only.
 
 Probabilities are interpolated: a successor's discounted share of its context's count, plus
-what the context has left times the word's own smoothed share of all tokens.
+what the context has left times the probability after the shorter context. Without context
+it is the word's own smoothed share of all tokens.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from tickerflow.session import run_folder
 END = scrambled(np.array([1], np.uint64))[0]  # stands for the end of a text
 DISCOUNT = 0.75
 STEPS = 4096  # of the stored logarithms to a power of ten
-DOCS_PER_SHARD = 16_000
+DOCS_PER_SHARD = 4_000
+TAILS = (32, 24)  # bits of a successor's hash beside the hash of one word, of two words
 _U = np.uint64
-_HALF = _U(32)
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +43,16 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.concatenate(([0], after[:-1] + np.arange(1, len(texts))))
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it, 32 bits of either; an end stands before the first."""
+def runs_of(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """Each token with the one before it, then with the two before it: the context's hash above the token's.
+
+    Before a text stand ends only.
+    """
     before = np.concatenate(([END], tokens[:-1]))
-    return (before >> _HALF << _HALF) | (tokens >> _HALF)
+    earlier = np.concatenate(([END], before[:-1]))
+    earlier[before == END] = END
+    for context, tail in zip((before, scrambled(scrambled(earlier) + before)), map(_U, TAILS)):
+        yield (context >> tail << tail) | (tokens >> (_U(64) - tail))
 
 
 def _logs(shares: np.ndarray) -> bytes:
@@ -53,45 +60,43 @@ def _logs(shares: np.ndarray) -> bytes:
     return codes.astype(np.uint16).tobytes()
 
 
-def shard_parts(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray) -> list[bytes]:
-    """The sections of a shard file from sorted words and pairs with their counts."""
-    contexts, first, seen = np.unique(pairs >> _HALF, return_index=True, return_counts=True)
-    upto = np.concatenate(([0], np.cumsum(counts)))
-    low = np.searchsorted(words, contexts << _HALF)
-    high = np.searchsorted(words, (contexts << _HALF) | _U(0xFFFFFFFF), side="right")
-    totals = np.maximum(upto[high] - upto[low], 1)
-    shares = (pair_counts - DISCOUNT) / np.repeat(totals, seen)
-    left = 1 - (np.add.reduceat(shares, first) if len(first) else np.zeros(0))
-    successors = (np.repeat(np.arange(len(contexts), dtype=np.uint64), seen) << _HALF) | (pairs & _U(0xFFFFFFFF))
-    parts = [encode(words), counts.astype(np.int64).tobytes(), encode(contexts), encode(np.append(first, len(pairs))),
-             encode(successors), _logs(shares), _logs(left)]
+def successor_parts(runs: np.ndarray, counts: np.ndarray, tail: int) -> list[bytes]:
+    """The sections of one level of successors from sorted runs with their counts."""
+    contexts, first, seen = np.unique(runs >> _U(tail), return_index=True, return_counts=True)
+    totals = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
+    successors = (np.repeat(np.arange(len(contexts), dtype=np.uint64), seen) << _U(tail)) | (runs & _U((1 << tail) - 1))
+    return [encode(contexts), encode(np.append(first, len(runs))), encode(successors),
+            _logs((counts - DISCOUNT) / np.repeat(totals, seen)), _logs(DISCOUNT * seen / totals)]
+
+
+def shard_parts(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
+    """The sections of a shard file from sorted words, pairs and triples with their counts."""
+    (words, counts), *runs = levels
+    parts = [encode(words), counts.astype(np.int64).tobytes()]
+    for (keys, n), tail in zip(runs, TAILS):
+        parts += successor_parts(keys, n, tail)
     return [np.array([len(p) for p in parts], np.uint64).tobytes(), *(p + bytes(-len(p) % 8) for p in parts)]
 
 
-class Shard:
-    def __init__(self, uri: str) -> None:
-        data = map_file(uri)
-        sections, at = [], 56
-        for size in data[:56].view(np.uint64).tolist():
-            sections.append(data[at:at + size])
-            at += size + -size % 8
-        self.words, self.contexts, self.pointers, self.successors = (EliasFano(sections[i]) for i in (0, 2, 3, 4))
-        self.counts, self.shares, self.left = sections[1].view(np.int64), sections[5].view(np.uint16), sections[6].view(np.uint16)
+class Successors:
+    """One level of successors in a shard."""
 
-    def count(self, words: np.ndarray) -> np.ndarray:
-        return _found(self.words, words, self.counts, 0)
+    def __init__(self, sections: list[np.ndarray], tail: int) -> None:
+        self.contexts, self.pointers, self.successors = map(EliasFano, sections[:3])
+        self.shares, self.left = (section.view(np.uint16) for section in sections[3:])
+        self.tail = _U(tail)
 
-    def pair(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each pair's word after its context, and what the context leaves to all words."""
-        share, left = np.zeros(len(pairs)), np.ones(len(pairs))
-        context = pairs >> _HALF
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each run's last word after its context, and what the context leaves to shorter ones."""
+        share, left = np.zeros(len(runs)), np.ones(len(runs))
+        context = runs >> self.tail
         place = self.contexts.successor(context)
         known = np.flatnonzero(place < self.contexts.count)
         known = known[self.contexts.get(place[known]) == context[known]]
         place = place[known]
         left[known] = 10.0 ** (self.left[place] / -STEPS)
         run_end = self.pointers.get(place + 1).astype(np.int64)
-        wanted = (place.astype(np.uint64) << _HALF) | (pairs[known] & _U(0xFFFFFFFF))
+        wanted = (place.astype(np.uint64) << self.tail) | (runs[known] & ((_U(1) << self.tail) - _U(1)))
         at = self.successors.successor(wanted)
         inside = np.flatnonzero(at < run_end)
         inside = inside[self.successors.get(at[inside]) == wanted[inside]]
@@ -99,6 +104,20 @@ class Shard:
         return share, left
 
 
+class Shard:
+    def __init__(self, uri: str) -> None:
+        data = map_file(uri)
+        sections, at = [], 8 * (2 + 5 * len(TAILS))
+        for size in data[:at].view(np.uint64).tolist():
+            sections.append(data[at:at + size])
+            at += size + -size % 8
+        self.words, self.counts = EliasFano(sections[0]), sections[1].view(np.int64)
+        self.levels = [Successors(sections[2 + 5 * i:7 + 5 * i], tail) for i, tail in enumerate(TAILS)]
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        return _found(self.words, words, self.counts, 0)
+
+
 def _found(keys: EliasFano, wanted: np.ndarray, values: np.ndarray, other: int) -> np.ndarray:
     result = np.full(len(wanted), other, values.dtype)
     at = keys.successor(wanted)
@@ -108,6 +127,10 @@ def _found(keys: EliasFano, wanted: np.ndarray, values: np.ndarray, other: int)
     return result
 
 
+def shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> _U(63 - bits) >> _U(1)).astype(np.int64)
+
+
 class Model:
     """All shards of a model, mapped into memory."""
 
@@ -115,7 +138,7 @@ class Model:
         self.bits, self.shards = bits, {s: Shard(f"{folder}/{s:06d}.lm") for s in shards}
 
     def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[Shard, slice]]:
-        owner = (keys >> _U(63 - self.bits) >> _U(1)).astype(np.int64)
+        owner = shard_of(keys, self.bits)
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(owner)) + 1, [len(keys)]))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             if b > a and int(owner[a]) in self.shards:
@@ -128,12 +151,15 @@ class Model:
             found[part] = shard.count(words[part])
         return found[inverse]
 
-    def successors(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs, inverse = np.unique(pairs_of(tokens), return_inverse=True)
-        share, left = np.zeros(len(pairs)), np.ones(len(pairs))
-        for shard, part in self._by_shard(pairs):
-            share[part], left[part] = shard.pair(pairs[part])
-        return share[inverse], left[inverse]
+    def probabilities(self, tokens: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Probability of each token after those before it, given its probability without them."""
+        for level, keys in enumerate(runs_of(tokens)):
+            runs, inverse = np.unique(keys, return_inverse=True)
+            share, left = np.zeros(len(runs)), np.ones(len(runs))
+            for shard, part in self._by_shard(runs):
+                share[part], left[part] = shard.levels[level].find(runs[part])
+            alone = share[inverse] + left[inverse] * alone
+        return alone
 
 
 @lru_cache(maxsize=1)
@@ -142,18 +168,16 @@ def open_model(folder: str, bits: int, shards: tuple[int, ...]) -> Model:
     return Model(folder, bits, shards)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in in_slices(batch.column(0), 1 << 21):
-            tokens, _ = tokens_of(texts)
-            for level, keys in enumerate((tokens, pairs_of(tokens))):
-                keys, counts = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), level, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts)], ["level", "key", "n"])
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
 def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int, tuple[int, ...], int, int]:
-    """Count all words and pairs of words and write the model's shards.
+    """Count all words, pairs and triples of words and write the model's shards.
 
     Returns the folder, the number of bits that choose a shard, the shards written, the
     number of tokens and of distinct tokens. Null texts are empty: they have an end only.
@@ -161,22 +185,40 @@ def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int,
     spark = texts.sparkSession
     folder = run_folder(spark, "language-model")
     bits = (texts.count() // DOCS_PER_SHARD).bit_length()
-    counts = (texts.select(text_column).mapInArrow(_count_tokens, "level tinyint, key long, n long")
-              .groupBy("level", "key").agg(F.sum("n").alias("n")).where("level = 0 or n > 1")
-              .withColumn("shard", F.shiftrightunsigned(F.shiftrightunsigned("key", 63 - bits), 1)))
-
-    def write(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        level, keys, n = (table.column(c).to_numpy() for c in ("level", "key", "n"))
-        keys, sections = keys.view(np.uint64), []
-        for i in (0, 1):
-            own = np.flatnonzero(level == i)
-            own = own[np.argsort(keys[own])]
-            sections += [keys[own], n[own]]
-        write_file(f"{folder}/{shard:06d}.lm", shard_parts(*sections))
-        return pa.table({"shard": [shard], "tokens": [int(sections[1].sum())], "words": [len(sections[0])]})
-
-    written = stored(counts.groupBy("shard").applyInArrow(write, "shard long, tokens long, words long"), "model-shards").collect()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in in_slices(batch.column(0), 1 << 21):
+                tokens, _ = tokens_of(some)
+                for level, keys in enumerate((tokens, *runs_of(tokens))):
+                    keys, n = np.unique(keys, return_counts=True)
+                    shards, first = np.unique(shard_of(keys, bits), return_index=True)
+                    cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shards, pa.int32()), pa.array(np.full(len(shards), level, np.int8)),
+                         pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+                         pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in cuts], pa.binary())], ["shard", "level", "keys", "n"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[list, list]] = [([], []) for _ in range(1 + len(TAILS))]
+        for batch in batches:
+            shard = batch.column("shard")[0].as_py()
+            for level, keys, n in zip(*(batch.column(c).to_pylist() for c in ("level", "keys", "n"))):
+                held[level][0].append(keys)
+                held[level][1].append(n)
+        if not any(keys for keys, _ in held):
+            return
+        levels = []
+        while held:
+            keys, n = held.pop(0)
+            levels.append(summed(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(n), np.uint32)))
+        write_file(f"{folder}/{shard:06d}.lm", shard_parts(levels))
+        words, counts = levels[0]
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [int(counts.sum())], "words": [len(words)]})
+
+    counts = texts.select(text_column).mapInArrow(count, "shard int, level tinyint, keys binary, n binary")
+    written = stored(counts.repartitionById(1 << bits, F.col("shard")).mapInArrow(write, "shard long, tokens long, words long"),
+                     "model-shards").collect()
     return folder, bits, tuple(sorted(r["shard"] for r in written)), sum(r["tokens"] for r in written), sum(r["words"] for r in written)
 
 
@@ -201,9 +243,8 @@ def score_texts(
                 tokens, begins = tokens_of(texts)
                 counts = known.counts(tokens)
                 alone = (counts + 0.1) / (total + 0.1 * (distinct + 1))
-                share, left = known.successors(tokens)
                 sums = [np.add.reduceat(v, begins) for v in
-                        (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64), np.log10(alone), np.log10(share + left * alone))]
+                        (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64), np.log10(alone), np.log10(known.probabilities(tokens, alone)))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(done, len(texts)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
                 done += len(texts)
