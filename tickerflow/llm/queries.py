@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.fingerprints import fingerprint_edits
@@ -15,6 +15,7 @@ from tickerflow.llm.ngram_join import near_duplicates
 from tickerflow.llm.pieces import encode_pieces
 from tickerflow.llm.quality_rules import apply_quality_rules
 from tickerflow.llm.repeated_passages import remove_repeats
+from tickerflow.llm.secrets import KNOWN_FORMS, secret_spans
 from tickerflow.llm.token_files import read_token_files, write_token_files
 from tickerflow.llm.wrapper_induction import extract_main_text
 
@@ -84,3 +85,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     return score_texts(docs, train_model(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
+def secrets_in_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the documents hold credentials: counts for each known form, and all places as text."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    known = [kind for kind, *_ in KNOWN_FORMS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, known),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(known))), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
