@@ -47,7 +47,8 @@ MAX_TEXT = 100
 # Ids of transformed batches: the digits of the key YYYYMMDD_HHMMSS times this, plus the position.
 BATCH_POSITIONS = 100_000
 # Ids of fetched records: this, plus the request number times the positions of a page, plus the position.
-FIRST_FETCHED_ID = 10**18
+# Ids of transformed batches stay below it until the year 5000, so of two loads of a snapshot the fetched one has the higher id.
+FIRST_FETCHED_ID = 5 * 10**18
 PAGE_POSITIONS = 1_000_000
 
 NORMALIZED_FIELDS = [

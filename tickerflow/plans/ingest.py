@@ -5,15 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerflow.functions.times import batch_key, batch_time, parse_iso_timestamp, report_time
 from tickerflow.operators import ingest as I
+from tickerflow.operators.ordering import with_running_total
 from tickerflow.schemas import NORMALIZED_SCHEMA
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
 from tickerflow.sources.history_store import (
-    append_history as _append, read_history_rows, read_history_store, read_quarantine, with_other_requests, write_quarantine)
+    append_history as _append, of_batches, read_history_rows, read_history_store, read_quarantine, record_loads, with_other_requests,
+    write_quarantine)
 from tickerflow.sources.tables import read_api_pages, read_history, read_normalized_quotes
 
 
@@ -35,23 +38,40 @@ def read_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "request_id", "page", "pos", "payload", "corrupt")
 
 
-def land_raw(elements: DataFrame, path: str, batches: DataFrame) -> None:
-    """Write elements as JSON lines partitioned by batch_id, replacing all that ``batches`` had landed."""
+LANDED_SCHEMA = "request_id bigint, pos int, payload string, batch_id string"
+
+
+def land_raw(elements: DataFrame, path: str, batches: DataFrame) -> DataFrame:
+    """Write elements as JSON lines partitioned by batch_id, replacing all that ``batches`` had landed.
+
+    Returns the number of landed records for each batch, 0 for those that have none.
+    """
+    spark = elements.sparkSession
+    batches = batches.select("batch_id").distinct()
+    held = of_batches(read_landed(spark, path), batches).select("batch_id").distinct().checkpoint()
     sinks.write_partitions(elements.select("batch_id", "request_id", "pos", "payload"), path, ["batch_id"], fmt="json",
-                           options={"ignoreNullFields": "false"}, touched=batches.select("batch_id").distinct())
+                           options={"ignoreNullFields": "false"}, held=held)
+    landed = of_batches(read_landed(spark, path), batches).groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    return batches.join(landed, "batch_id", "left").fillna(0)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    landed = spark.read.schema("request_id bigint, pos int, payload string, batch_id string").json(path)
-    return landed.where(F.col("pos").isNotNull())
+    """Landed elements; an absent landing reads as an empty table."""
+    try:
+        return spark.read.schema(LANDED_SCHEMA).json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_SCHEMA)
 
 
 def land_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every element as a JSON line and read the landing back."""
+    """Land every element as a JSON line, store the record count of each batch, and read the landing back."""
     pages = read_api_pages(spark, tables_dir)
     path = run_folder(spark, "landing")
-    land_raw(I.raw_elements(pages).where(~F.col("corrupt")), path, I.page_requests(pages))
-    return read_landed(spark, path).select("batch_id", "request_id", "pos", "payload")
+    counts = land_raw(I.raw_elements(pages).where(~F.col("corrupt")), f"{path}/lines", I.page_requests(pages))
+    counts.write.parquet(f"{path}/record_counts")
+    return read_landed(spark, f"{path}/lines").select("batch_id", "request_id", "pos", "payload")
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +151,10 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
         F.countDistinct(F.when(ok, F.col("request_id"))).alias("pages"),
         F.countDistinct(F.when(~ok, F.col("request_id"))).alias("pages_failed"))
     report = outcomes.join(counts, "batch_id", "left").fillna(0).checkpoint()
+    loads = requests.groupBy("batch_id").agg(F.collect_list("request_id").alias("requests")).join(
+        rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), "batch_id", "left").fillna(0, ["rows"])
+    total = record_loads(loads, history_path, loaded_at)
     classified.unpersist()
-    total = read_history_store(spark, history_path).count()
     return report.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
 
 
@@ -190,14 +212,16 @@ def load_batches(normalized: DataFrame, history_path: str, quarantine_path: str,
             conformed.join(failed, "batch_id", "left_semi").withColumn(
                 "violation", F.coalesce("violation", F.lit("batch_failed"))))
     good = conformed.where(F.col("violation").isNull())
-    rows = I.assign_ids(good, loaded_at or _now())
+    loaded_at = loaded_at or _now()
+    rows = I.assign_ids(good, loaded_at)
     _append(I.as_history(rows), history_path, conformed)
     rejects = conformed.where(F.col("violation").isNotNull()).select(
         "batch_id", F.lit(None).cast("bigint").alias("request_id"), "pos", F.col("violation").alias("reason"))
     write_quarantine(rejects, quarantine_path, conformed)
     loaded = conformed.groupBy("batch_id").agg(F.count_if(F.col("violation").isNull()).alias("records_loaded")).checkpoint()
     conformed.unpersist()
-    total = read_history_store(spark, history_path).count()
+    total = record_loads(loaded.select("batch_id", F.lit(None).cast("array<bigint>").alias("requests"),
+                                       F.col("records_loaded").alias("rows")), history_path, loaded_at)
     report = loaded.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
     if strict:
         refused = report.where("records_loaded = 0").count()
@@ -244,11 +268,11 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = I.parse_bodies(I.ok_pages(read_api_pages(spark, tables_dir))).select("batch_id", "request_id", F.size("items").alias("n"))
     elements = sizes.where("n > 0").distinct().groupBy("batch_id").agg(F.sum("n").alias("records_extracted"))
     base = read_history(spark, tables_dir).count()
-    running = F.sum("records_loaded").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    report = per_batch.join(elements, "batch_id", "left").select(
+    counts = per_batch.join(elements, "batch_id", "left").select(
         "batch_id", F.coalesce("records_extracted", F.lit(0)).cast("bigint").alias("records_extracted"),
-        "records_transformed", "records_loaded", (F.lit(base) + running).cast("bigint").alias("total_records_in_db"),
-    ).checkpoint()
+        "records_transformed", "records_loaded")
+    running = with_running_total(counts, [F.col("batch_id")], "records_loaded", "loaded_so_far")
+    report = running.select(*counts.columns, (F.lit(base) + F.col("loaded_so_far")).alias("total_records_in_db")).checkpoint()
     path = run_folder(spark, "run_reports")
     write_run_reports(report, path)
     return report
@@ -272,8 +296,6 @@ def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = No
                            options={"ignoreNullFields": "false"})
 
 
-
-
 # --- DuckDB statements of the results ------------------------------------------------
 
 _ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"

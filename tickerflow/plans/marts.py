@@ -12,8 +12,9 @@ from tickerflow.functions.times import extract_date as _extract_date
 from tickerflow.operators import daily as D, rankings as R, staging as S
 from tickerflow.operators import aggregates as A
 from tickerflow.plans.quality import run_tests
-from tickerflow.session import run_folder
+from tickerflow.session import run_folder, shared_root
 from tickerflow.sources import sinks
+from tickerflow.sources.published import publish_table
 from tickerflow.sources.tables import read_history, table_path
 
 LOG = logging.getLogger(__name__)
@@ -21,15 +22,11 @@ LOG = logging.getLogger(__name__)
 STAGING_VIEW = "stg_crypto_prices"
 DAILY_TABLE = "crypto_daily_metrics"
 BOARDS_TABLE = "crypto_top_performers"
-# What the staging view selects; equal to the staging operator's result.
-STAGING_QUERY = """
-SELECT id, coin_id, upper(symbol) AS symbol, name, if(current_price > 0, current_price, NULL) AS current_price,
-       if(market_cap > 0, market_cap, NULL) AS market_cap, market_cap_rank,
-       if(total_volume >= 0, total_volume, NULL) AS total_volume, price_change_24h, price_change_percentage_24h,
-       price_change_percentage_7d, if(circulating_supply > 0, circulating_supply, NULL) AS circulating_supply,
-       if(total_supply > 0, total_supply, NULL) AS total_supply, ath, ath_date, atl, atl_date, last_updated,
-       extraction_timestamp, created_at"""
-COMPLETE = "current_price IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL"
+
+
+def marts_root(spark: SparkSession) -> str:
+    """The folder of the published marts, the same for every run and session that shares ``spark.checkpoint.dir``."""
+    return f"{shared_root(spark)}/tickerflow/marts"
 
 
 def _per_id(history: DataFrame, **derived) -> DataFrame:
@@ -98,9 +95,7 @@ def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     The view is stored as SQL text, so each read lists the history files anew and sees
     rows added after publishing.
     """
-    path = table_path(tables_dir, "price_history")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS {STAGING_QUERY} FROM parquet.`{path}` WHERE {COMPLETE}")
-    return spark.table(STAGING_VIEW)
+    return sinks.publish_view(spark, STAGING_VIEW, S.staging_query([table_path(tables_dir, "price_history")]))
 
 
 # --- daily mart --------------------------------------------------------------------
@@ -112,7 +107,7 @@ def last_snapshot_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily mart, written as a table partitioned by extract_date and read back."""
     daily = D.daily_metrics(read_history(spark, tables_dir))
-    return sinks.publish_table(daily, run_folder(spark, "daily_metrics"), DAILY_TABLE, partition_by=["extract_date"])
+    return publish_table(daily, marts_root(spark), DAILY_TABLE, partition_by=["extract_date"])
 
 
 def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +168,7 @@ def union_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard mart, replacing its table in full, read back."""
     boards = R.top_performers(_latest(spark, tables_dir))
-    return sinks.publish_table(boards, run_folder(spark, "top_performers"), BOARDS_TABLE).orderBy("category", "rank")
+    return publish_table(boards, marts_root(spark), BOARDS_TABLE).orderBy("category", "rank")
 
 
 def top_by_rank(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -226,28 +221,27 @@ def approx_mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- builds ------------------------------------------------------------------------
 
 def build_marts(history: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Publish the staging view and replace the daily and leaderboard tables.
+    """Replace the daily and leaderboard tables.
 
     The daily table is written once, partitioned by extract_date; the boards then read
     only its latest partition.
     """
-    spark = history.sparkSession
-    staged = S.stage_prices(history)
-    sinks.publish_view(staged, STAGING_VIEW)
-    daily = sinks.publish_table(D.daily_metrics(history), root, DAILY_TABLE, partition_by=["extract_date"])
-    boards = sinks.publish_table(R.top_performers(D.latest_day(daily)), root, BOARDS_TABLE)
-    return {"staging": spark.table(STAGING_VIEW), "daily": daily, "boards": boards}
+    daily = publish_table(D.daily_metrics(history), root, DAILY_TABLE, partition_by=["extract_date"])
+    boards = publish_table(R.top_performers(D.latest_day(daily)), root, BOARDS_TABLE)
+    return {"daily": daily, "boards": boards}
 
 
 def build_and_test(history: DataFrame, root: str) -> dict[str, DataFrame]:
     """Build the marts, store their summary and the tests' failing rows, and warn of each failed test.
 
     A failed test never fails the build. Adds the stored ``summary`` and ``tests`` to what
-    ``build_marts`` returns.
+    ``build_marts`` returns; the summary has the number of rows of each board in ``board_rows``.
     """
     spark = history.sparkSession
     built = build_marts(history, root)
-    for name, rows in (("tests", run_tests(history, f"{root}/test_failures")), ("summary", A.mart_summary(built["daily"]))):
+    boards = F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("board_rows")
+    summary = A.mart_summary(built["daily"]).crossJoin(A.leaderboard_counts(built["boards"]).agg(boards))
+    for name, rows in (("tests", run_tests(history, f"{root}/test_failures")), ("summary", summary)):
         rows.write.mode("overwrite").parquet(f"{root}/{name}")
         built[name] = spark.read.parquet(f"{root}/{name}")
     for test in built["tests"].where("status = 'warn'").collect():
@@ -257,12 +251,13 @@ def build_and_test(history: DataFrame, root: str) -> dict[str, DataFrame]:
 
 def mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full rebuild of the marts from history, with tests and summary; returns the leaderboard table."""
-    return build_and_test(read_history(spark, tables_dir), run_folder(spark, "marts"))["boards"]
+    publish_staging_view(spark, tables_dir)
+    return build_and_test(read_history(spark, tables_dir), marts_root(spark))["boards"]
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the daily metrics and leaderboard tables and report their row counts."""
-    built = build_marts(read_history(spark, tables_dir), run_folder(spark, "marts"))
+    built = build_marts(read_history(spark, tables_dir), marts_root(spark))
     daily_n = built["daily"].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("daily_metrics").alias("table_name"), "row_count")
     boards_n = built["boards"].agg(F.count(F.lit(1)).alias("row_count")).select(

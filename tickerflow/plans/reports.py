@@ -10,7 +10,7 @@ from tickerflow.functions.times import clock_text
 from tickerflow.operators import aggregates as A, daily as D, rankings as R
 from tickerflow.session import run_folder
 from tickerflow.sources import sinks
-from tickerflow.sources.tables import read_history
+from tickerflow.sources.tables import read_history, table_path
 
 DASHBOARD_TOP_COINS = 10
 DASHBOARD_MOVERS = 5
@@ -200,11 +200,12 @@ def write_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
-    from tickerflow.plans.marts import BOARDS_TABLE, DAILY_TABLE, STAGING_VIEW, build_marts
+    from tickerflow.plans.marts import BOARDS_TABLE, DAILY_TABLE, STAGING_VIEW, build_marts, marts_root, publish_staging_view
 
     history = read_history(spark, tables_dir)
-    sinks.publish_view(history, "crypto_prices")
-    built = build_marts(history, run_folder(spark, "marts"))
+    sinks.publish_view(spark, "crypto_prices", f"SELECT * FROM parquet.`{table_path(tables_dir, 'price_history')}`")
+    publish_staging_view(spark, tables_dir)
+    built = build_marts(history, marts_root(spark))
     inventory = table_inventory(spark, [
         ("history", "table", "crypto_prices"), ("staging", "view", STAGING_VIEW),
         ("daily", "table", DAILY_TABLE), ("leaderboards", "table", BOARDS_TABLE),

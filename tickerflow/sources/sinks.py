@@ -1,33 +1,16 @@
-"""Writers: published views, fully replaced marts, partition-replacing appends, JSON reports.
-
-A replaced mart is written to a new version folder and only then made visible under
-its name, so readers see either the old or the new table, never a half-written one.
-"""
+"""Writers: published views, partition-replacing appends, JSON reports."""
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish_view(df: DataFrame, name: str) -> str:
-    """Expose ``df`` as a named view; it is recomputed from its inputs on every read."""
-    df.createOrReplaceTempView(name)
-    return name
-
-
-def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table ``name`` in full: write a new version under ``root``, then switch the name to it."""
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
-    if partition_by:
-        rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("errorifexists").parquet(path)
-    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    table.createOrReplaceTempView(name)
-    return table
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Give ``query`` a name in the catalog, for all sessions that share it; each read runs the query anew."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -41,15 +24,12 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                     options: dict[str, str] | None = None, touched: DataFrame | None = None) -> None:
+                     options: dict[str, str] | None = None, held: DataFrame | None = None) -> None:
     """Write ``df`` replacing only the partitions it holds; other partitions stay untouched.
 
-    Used for idempotent appends: a replayed batch replaces its own partition. ``touched``
-    lists further partitions to replace: each gets a row whose other columns are NULL, so
-    readers must skip such rows.
+    Used for idempotent appends: a replayed batch replaces its own partition. ``held`` lists
+    partitions that ``df`` stands for; those that it no longer fills are left empty.
     """
-    if touched is not None:
-        df = df.unionByName(touched.select(*partition_by), allowMissingColumns=True)
     writer = (
         rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -57,6 +37,22 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
         .options(**(options or {}))
     )
     writer.format(fmt).save(path)
+    if held is not None:
+        filled = df.select(*[df[c].alias(f"{c}_") for c in partition_by]).distinct()
+        same = [held[c].eqNullSafe(filled[f"{c}_"]) for c in partition_by]
+        # Only what a corrected batch has lost altogether, so hardly ever a row.
+        for lost in held.join(filled, same, "left_anti").collect():
+            df.drop(*partition_by).limit(0).write.mode("overwrite").format(fmt).save(f"{path}/{partition_folder(lost.asDict())}")
+
+
+def partition_folder(values: dict[str, object]) -> str:
+    """The folder of a partition below its table, named as Spark names it."""
+    def text(value: object) -> str:
+        if value is None or value == "":
+            return "__HIVE_DEFAULT_PARTITION__"
+        return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", str(value))
+
+    return "/".join(f"{name}={text(value)}" for name, value in values.items())
 
 
 def write_json_document(df: DataFrame, path: str) -> None:

@@ -17,7 +17,7 @@ from tickerflow.operators.staging import stage_prices
 from tickerflow.plans.ingest import ingest_pages
 from tickerflow.schemas import API_PAGE_SCHEMA, DAILY_COLUMNS, HISTORY_SCHEMA
 from tickerflow.session import run_folder
-from tickerflow.sources.history_store import read_history_store
+from tickerflow.sources.history_store import of_batches, read_history_store
 from tickerflow.streaming.incremental import merge_daily, read_daily_store
 
 LATEST_QUOTE_FIELDS = ["extraction_timestamp", "id", "symbol", "name", "current_price", "market_cap_rank"]
@@ -97,8 +97,7 @@ def ingest_stream_to(spark: SparkSession, source: str, root: str, files_per_batc
     def handle(pages: DataFrame, epoch: int) -> None:
         report = ingest_pages(pages, f"{root}/history", f"{root}/quarantine", merge=True)
         report.write.mode("overwrite").parquet(f"{root}/run_reports/epoch={epoch}")
-        loaded = read_history_store(spark, f"{root}/history", with_partitions=True).join(
-            pages.select("batch_id").distinct(), "batch_id", "left_semi")
+        loaded = of_batches(read_history_store(spark, f"{root}/history", with_partitions=True), pages)
         if merge_daily(loaded, f"{root}/daily"):
             daily = read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
             top_performers(latest_day(daily)).write.mode("overwrite").parquet(f"{root}/top_performers")
