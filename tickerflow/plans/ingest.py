@@ -151,8 +151,10 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
         F.countDistinct(F.when(ok, F.col("request_id"))).alias("pages"),
         F.countDistinct(F.when(~ok, F.col("request_id"))).alias("pages_failed"))
     report = outcomes.join(counts, "batch_id", "left").fillna(0).checkpoint()
-    loads = requests.groupBy("batch_id").agg(F.collect_list("request_id").alias("requests")).join(
-        rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), "batch_id", "left").fillna(0, ["rows"])
+    # A merged batch also has the rows of its earlier loads.
+    held = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")) if merge
+            else report.select("batch_id", F.col("records_loaded").alias("rows")))
+    loads = requests.groupBy("batch_id").agg(F.collect_list("request_id").alias("requests")).join(held, "batch_id", "left").fillna(0, ["rows"])
     total = record_loads(loads, history_path, loaded_at)
     classified.unpersist()
     return report.withColumn("total_records_in_db", F.lit(total).cast("bigint"))
