@@ -35,3 +35,13 @@ def dates_touched_by_loads(history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("late", F.col("extract_date") < F.to_date("created_at"))
     )
+
+
+def one_row_per_snapshot(history: DataFrame) -> DataFrame:
+    """History without repeats: of rows that differ in ``id`` and ``created_at`` only, the one with the highest id.
+
+    Repeats collapse in a partial aggregation before the shuffle. NULLs compare as equal.
+    """
+    newest = F.max(F.struct("id", "created_at")).alias("newest")
+    kept = history.groupBy(*SNAPSHOT_COLUMNS).agg(newest).withColumns({"id": F.col("newest.id"), "created_at": F.col("newest.created_at")})
+    return kept.select(*HISTORY_COLUMNS)

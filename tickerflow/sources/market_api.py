@@ -54,6 +54,8 @@ class MarketPagesReader(DataSourceReader):
         params = {**LISTING_QUERY, "vs_currency": self.currency, "per_page": self.per_page, "page": partition.page}
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         status, body = self.transport(self.url, params, TIMEOUT_SECONDS)
+        if status != 200:
+            raise RuntimeError(f"page {partition.page} of {self.url} was answered with HTTP status {status}")
         yield (self.batch_id, fetched_at, partition.page, self.per_page, self.currency, status, body)
 
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerflow.operators import ingest as I
-from tickerflow.operators.daily import latest_day
+from tickerflow.operators.daily import latest_day, with_daily_metrics
 from tickerflow.operators.rankings import top_performers
 from tickerflow.operators.staging import stage_prices
 from tickerflow.plans.ingest import ingest_pages
 from tickerflow.schemas import API_PAGE_SCHEMA, DAILY_COLUMNS, HISTORY_SCHEMA
 from tickerflow.session import run_folder
 from tickerflow.sources.history_store import of_batches, read_history_store
+from tickerflow.sources.sinks import write_partitions
+from tickerflow.sources.tables import read_history
 from tickerflow.streaming.incremental import merge_daily, read_daily_store
 
 LATEST_QUOTE_FIELDS = ["extraction_timestamp", "id", "symbol", "name", "current_price", "market_cap_rank"]
@@ -53,6 +55,14 @@ def stream_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
 
 
+def daily_metrics_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily mart kept current from history read as a stream, derived metrics included.
+
+    Metrics and categories follow from a day's row alone, so they are worked out on reading.
+    """
+    return with_daily_metrics(stream_daily_snapshots(spark, tables_dir))
+
+
 # --- latest quote per coin ---------------------------------------------------------
 
 def maintain_latest_quote(spark: SparkSession, source: str, path: str, checkpoint: str,
@@ -149,33 +159,31 @@ def stream_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- refresh -----------------------------------------------------------------------
 
-def refresh_in_waves(history: DataFrame, daily_path: str, boards_path: str, waves: int = 4) -> None:
+def refresh_in_waves(history: DataFrame, root: str, waves: int = 4) -> None:
     """Replay history as successive loads in created_at order, refreshing only the days each touches.
 
     Loads are grouped into ``waves`` by created_at quantiles (boundaries computed by
-    Spark); after every refresh the leaderboards are rebuilt from the latest day.
+    Spark) and stored once by wave, so that a refresh reads its own loads only. After every
+    refresh the leaderboards are rebuilt from the latest day.
     """
-    load_us = F.unix_micros(F.col("created_at").cast("timestamp"))
-    keyed = history.withColumn("_load", load_us)
-    probs = [i / waves for i in range(1, waves)]
-    bounds = keyed.approxQuantile("_load", probs, 0.01) if waves > 1 else []
-    edges = [None, *sorted(set(bounds)), None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_load") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_load") <= F.lit(hi))
-        if merge_daily(keyed.where(cond).drop("_load"), daily_path):
-            daily = read_daily_store(history.sparkSession, daily_path).select(*DAILY_COLUMNS)
-            top_performers(latest_day(daily)).write.mode("overwrite").parquet(boards_path)
+    spark, load = history.sparkSession, F.unix_micros(F.col("created_at").cast("timestamp"))
+    bounds = history.select(load.alias("load")).approxQuantile("load", [i / waves for i in range(1, waves)], 0.01)
+    wave = sum(((load > bound).cast("int") for bound in bounds), F.lit(0))
+    write_partitions(history.withColumn("wave", wave), f"{root}/loads", ["wave"])
+    loads = spark.read.schema(f"{_ddl(history)}, wave int").parquet(f"{root}/loads")
+    for number in range(waves):
+        if merge_daily(loads.where(F.col("wave") == number).drop("wave"), f"{root}/daily"):
+            daily = read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
+            top_performers(latest_day(daily)).write.mode("overwrite").parquet(f"{root}/top_performers")
 
 
-def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerflow.sources.tables import read_history
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "refresh_marts")
-    refresh_in_waves(read_history(spark, tables_dir), f"{root}/daily", f"{root}/top_performers")
+    refresh_in_waves(read_history(spark, tables_dir), root)
     return read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
 
 
