@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.pieces import shared_prefix, vocabulary
-from tickerflow.llm.texts import WORD_PATTERN, as_bytes, in_slices, lower_ascii, word_bounds
+from tickerflow.llm.texts import WORD_PATTERN, as_bytes, in_slices, kept_between_tasks, lower_ascii, release_caches, word_bounds
 from tickerflow.llm.word_cache import WordCache
 
 UNDETERMINED = "und"
@@ -133,6 +133,7 @@ def train_language_model(
     return learn_pieces(counts, set(vocabulary(model_file).ids))
 
 
+@kept_between_tasks
 @lru_cache(maxsize=1)
 def word_scores(model: PieceProbabilities, model_file: str) -> WordScores:
     """This process's word scores for the model in use."""
@@ -158,6 +159,7 @@ def identify_languages(
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches(but=word_scores)
         known = word_scores(held.value, model_file)
         for batch in batches:
             done = 0

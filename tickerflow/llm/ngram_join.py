@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import connected_components
-from tickerflow.llm.texts import as_bytes, beside, in_slices, lower_ascii, map_rows, scrambled, stored, windows, word_hashes
+from tickerflow.llm.texts import (
+    as_bytes, beside, in_slices, lower_ascii, map_rows, release_caches, scrambled, stored, windows, word_hashes)
 
 SKETCH_LONGS = 8
 SPREAD_COUNTS = 512
@@ -46,6 +47,7 @@ def frequent_shingles(docs: DataFrame, text_column: str, words: int) -> np.ndarr
     reports what is frequent in its parts, and the list is bounded by ``1 / FREQUENT_SHARE``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches()
         held: list[np.ndarray] = []
         size = 0
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.texts import as_bytes, in_slices
+from tickerflow.llm.texts import as_bytes, in_slices, kept_between_tasks, release_caches
 from tickerflow.llm.word_cache import CachedEncoder, gather
 
 MARK = "▁"  # stands for a space in piece names
@@ -51,6 +51,7 @@ class Vocabulary:
         self.byte_score = min(self.scores.values()) - 10.0
 
 
+@kept_between_tasks
 @cache
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
@@ -132,6 +133,7 @@ class PieceEncoder(CachedEncoder):
         return [data[a + 1:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
+@kept_between_tasks
 @cache
 def piece_encoder(path: str) -> PieceEncoder:
     """This process's encoder for a model file."""
@@ -149,6 +151,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
     id_type = source.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches(but=piece_encoder)
         known = piece_encoder(model)
         for batch in batches:
             done = 0

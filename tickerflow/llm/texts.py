@@ -31,6 +31,22 @@ ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(),
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _BASE_INVERSE)}
 
 
+_kept_functions: list[Callable] = []
+
+
+def kept_between_tasks(function: Callable) -> Callable:
+    """Mark a cached function whose results a worker process keeps for later tasks of the same kind."""
+    _kept_functions.append(function)
+    return function
+
+
+def release_caches(but: Callable | None = None) -> None:
+    """Drop what tasks of other kinds have left in this worker process."""
+    for function in _kept_functions:
+        if function is not but:
+            function.cache_clear()
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64; the table is kept and doubled when short."""
     if len(_powers[base]) < n:
@@ -106,6 +122,7 @@ def map_rows(docs: DataFrame, text_column: str, row: Callable[[bytes], tuple], s
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "__text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches()
         for batch in batches:
             done = 0
             for texts in in_slices(batch.column("__text")):
