@@ -9,11 +9,12 @@ in constant time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.session import run_folder
@@ -137,13 +138,35 @@ def map_rows(docs: DataFrame, text_column: str, row: Callable[[bytes], tuple], s
     return source.mapInArrow(run, out_schema)
 
 
+_recorders: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the cluster's shared folder and read it back, so that later steps need no recomputation."""
     path = run_folder(df.sparkSession, name)
+    for folders in _recorders:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded_tables(folders: list[str]) -> Iterator[None]:
+    """Note in ``folders`` where ``stored`` writes to meanwhile."""
+    _recorders.append(folders)
+    try:
+        yield
+    finally:
+        _recorders.remove(folders)
+
+
+def remove_recorded(spark: SparkSession, folders: list[str]) -> None:
+    """Remove the tables noted by ``recorded_tables`` in this process, and forget them."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def beside(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
     """``keys`` for a join with long texts: sent to all tasks if there are at most ``most`` rows, else shuffled."""
     return F.broadcast(keys) if keys.count() <= most else keys
