@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tickerflow.llm.mixing import mix_sources
 from tickerflow.llm.ngram_join import near_duplicates
 from tickerflow.llm.pieces import encode_pieces
 from tickerflow.llm.repeated_passages import remove_repeats
-from tickerflow.llm.texts import stored
+from tickerflow.llm.texts import recorded_tables, remove_recorded, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -20,10 +22,26 @@ NEAR_COPY = {"words": 5, "percent": 80}  # shared runs of five words that make t
 PASSAGE_WORDS = 51  # passages of over 50 words must not repeat
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_working_tables: list[str] = []  # what the latest stage has put into the shared folder to work with
+
+
+def stage(function: Stage) -> Stage:
+    """A stage first removes the working tables of the one before it, whose result must have been written by then."""
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_recorded(spark, _working_tables)
+        with recorded_tables(_working_tables):
+            return function(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language cannot be told; ``lang`` becomes the language found."""
     model = train_language_model(docs, _model_file())
@@ -32,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
+@stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     groups = near_duplicates(docs, **NEAR_COPY)
@@ -40,6 +59,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("key", F.xxhash64("text")).dropDuplicates(["doc_id", "key"]).select(*COLUMNS)
 
 
+@stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that stand in the corpus more than once."""
     cut = (remove_repeats(docs, words=PASSAGE_WORDS).where("n_removed > 0").select("text_key", "kept").distinct())
@@ -49,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
+@stage
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
     mix = (mix_sources(docs).where("passes > 0")
@@ -57,6 +78,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return taken.withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*COLUMNS)
 
 
+@stage
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every text of the mix."""
     return encode_pieces(docs, _model_file())
@@ -74,6 +96,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each stage's result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for name, apply in STAGES:
+        docs = stored(apply(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
