@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickerflow.plans import ingest, marts, quality, quotes, reports, upkeep
+from tickerflow.plans import ingest, marts, outcomes, quality, quotes, reports, upkeep
 from tickerflow.streaming import jobs as streams
 
 from .helpers import duck_columns, duck_rows, rows_of
@@ -55,13 +55,15 @@ CASES = {
     "supplied_change_check": (quotes.supplied_change_check, quotes.SUPPLIED_CHANGE_CHECK_SQL),
     "daily_candles": (quotes.daily_candles, quotes.DAILY_CANDLES_SQL),
     "coin_identity_history": (quotes.coin_identity_history, quotes.COIN_IDENTITY_HISTORY_SQL),
+    "leaderboard_outcomes": (outcomes.leaderboard_outcomes, outcomes.LEADERBOARD_OUTCOMES_SQL),
+    "market_index": (outcomes.market_index, outcomes.MARKET_INDEX_SQL),
     "compact_history": (upkeep.compact_history, upkeep.COMPACT_HISTORY_SQL),
     "hourly_coverage": (quotes.hourly_coverage, quotes.HOURLY_COVERAGE_SQL),
 }
 
 FAST = ["stage_prices", "last_snapshot_per_day", "union_leaderboards", "top_by_rank", "quality_suite",
         "history_replay_duplicates", "order_by_tier", "strict_load_gate", "parse_timestamps", "fetch_outcomes",
-        "batch_keys", "run_report", "stamp_batch", "supplied_change_check", "compact_history",
+        "batch_keys", "run_report", "stamp_batch", "supplied_change_check", "compact_history", "leaderboard_outcomes", "market_index",
         "daily_candles", "coin_identity_history", "hourly_coverage"]
 
 
