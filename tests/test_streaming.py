@@ -90,3 +90,9 @@ def test_latest_quote_with_late_rows_over_many_micro_batches(spark, sf0001, tmp_
     got = streams.read_latest_quote(spark, quotes)
     want = duck_rows(sf0001, streams.STREAM_LATEST_QUOTE_SQL)
     assert rows_of(got) == want
+
+
+def test_streamed_mart_has_the_derived_metrics(spark, sf0001):
+    streamed, rebuilt = streams.daily_metrics_incremental(spark, sf0001), marts.daily_metrics(spark, sf0001)
+    assert streamed.columns == rebuilt.columns
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, rebuilt.collect()))

@@ -262,6 +262,7 @@ def normalized_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transformed batch: records extracted, transformed and loaded, and the running history total."""
+    path = run_folder(spark, "run_reports")
     conformed = I.conform_history(read_normalized_quotes(spark, tables_dir))
     per_batch = conformed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records_transformed"),
@@ -272,10 +273,9 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = read_history(spark, tables_dir).count()
     counts = per_batch.join(elements, "batch_id", "left").select(
         "batch_id", F.coalesce("records_extracted", F.lit(0)).cast("bigint").alias("records_extracted"),
-        "records_transformed", "records_loaded")
+        "records_transformed", "records_loaded").checkpoint()  # sorting reads it twice
     running = with_running_total(counts, [F.col("batch_id")], "records_loaded", "loaded_so_far")
     report = running.select(*counts.columns, (F.lit(base) + F.col("loaded_so_far")).alias("total_records_in_db")).checkpoint()
-    path = run_folder(spark, "run_reports")
     write_run_reports(report, path)
     return report
 
