@@ -130,14 +130,14 @@ def train_language_model(
     counts: dict[str, dict[str, int]] = {row[0]: {} for row in sizes}
     for label, word, count in found:
         counts[label][word] = count
-    return learn_pieces(counts, set(vocabulary(model_file).ids))
+    return learn_pieces(counts, vocabulary(model_file).in_words())
 
 
 @kept_between_tasks
 @lru_cache(maxsize=1)
 def word_scores(model: PieceProbabilities, model_file: str) -> WordScores:
     """This process's word scores for the model in use."""
-    return WordScores(model, set(vocabulary(model_file).ids))
+    return WordScores(model, vocabulary(model_file).in_words())
 
 
 def identify_languages(

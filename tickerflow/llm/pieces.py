@@ -3,13 +3,18 @@
 Sorted distinct words, taken in order, are a depth-first walk over their trie: what two
 neighbours have in common is on the stack already, so only the rest of each word is worked
 out.
+
+The vocabulary was built by merging, and its scores are merge ranks, not probabilities: the
+highest sum of them is not what the vocabulary's own encoder returns. A piece may therefore
+follow another only if merging their joined text ends in exactly these two. This leaves one
+way to reach each prefix, and the ids are those of the vocabulary's encoder.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +25,7 @@ from tickerflow.llm.texts import as_bytes, in_slices, kept_between_tasks, releas
 from tickerflow.llm.word_cache import CachedEncoder, gather
 
 MARK = "▁"  # stands for a space in piece names
-_CONTROL_SPACE = np.zeros(256, bool)
-_CONTROL_SPACE[0x09:0x0E] = True
+_CONTROL_SPACE = "\t\n\v\f\r"
 
 
 class Vocabulary:
@@ -43,12 +47,25 @@ class Vocabulary:
                 self.bytes[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = piece.replace(MARK, " ")
+                if " " in piece.lstrip(" "):
+                    raise ValueError(f"{path} has the piece {piece!r}, which goes on after a space")
                 self.bytes[i] = piece.encode()
-                # Words are cut before spaces and around line breaks, so other pieces can never match.
-                if " " not in piece[1:] and not any(c in piece for c in "\t\n\v\f\r"):
-                    self.ids[piece], self.scores[piece] = i, model.get_score(i)
+                self.ids[piece], self.scores[piece] = i, model.get_score(i)
         self.longest = max(map(len, self.ids))
-        self.byte_score = min(self.scores.values()) - 10.0
+
+    def in_words(self) -> set[str]:
+        """The pieces of single words: at most one space, in front, and no tabs or line breaks."""
+        return {p for p in self.ids if " " not in p[1:] and not any(c in p for c in _CONTROL_SPACE)}
+
+    def merge(self, text: str) -> list[str]:
+        """Join neighbours, best score first and leftmost among equals, until none form a piece."""
+        parts = list(text)
+        while True:
+            joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
+            if not joined:
+                return parts
+            _, i = min(joined)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
 @kept_between_tasks
@@ -72,59 +89,66 @@ def shared_prefix(a: str, b: str) -> int:
 
 
 class PieceEncoder(CachedEncoder):
-    """Best segmentation of texts into pieces: the one with the highest sum of scores.
+    """The vocabulary's own segmentation of texts into pieces.
 
-    A text is read with a space in front. Each space belongs to the word after it; tabs and
-    line breaks stand alone. Characters without a piece are spelled in bytes, so decoding
-    gives the text back exactly. Of
-    equal segmentations, the one whose last piece is longest wins, then the one before.
+    A text that is not empty is read with a space in front. Characters without a piece are
+    spelled in bytes, and so is the character that stands for spaces in piece names, so
+    decoding gives the text back exactly.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000) -> None:
         super().__init__(limit)
         self.vocabulary = vocabulary(path)
+        self.follows = lru_cache(maxsize=200_000)(self._follows)
         pieces = self.vocabulary.bytes
         self.piece_lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         self.piece_bytes = as_bytes(b"".join(pieces))
+        self.alone = np.zeros(256, bool)  # control characters that are part of no longer piece
+        self.alone[[ord(c) for c in _CONTROL_SPACE if not any(c in p for p in self.vocabulary.ids)]] = True
+
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` can come after ``before`` (at the start: an empty string)."""
+        return self.vocabulary.merge(before + piece) == [p for p in (before, piece) if p]
 
     def cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         data = as_bytes(b" " + b" ".join(texts))
-        control = _CONTROL_SPACE[data]
-        begins = data == 0x20
-        begins[1:] |= control[1:] | control[:-1]
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        space, alone = data == 0x20, self.alone[data]
+        begins = space.copy()  # a run of spaces belongs to the word after it
+        begins[1:] &= ~space[:-1]
+        begins[1:] |= alone[1:] | alone[:-1]
+        begins[text_ends[:-1]] = True
         starts = np.flatnonzero(begins)
-        return data, starts, np.append(starts[1:], len(data)), np.cumsum([len(t) + 1 for t in texts])
+        ends = np.append(starts[1:], len(data))
+        empty = np.isin(starts, [end - 1 for end, text in zip(text_ends.tolist(), texts) if not text])
+        return data, starts[~empty], ends[~empty], text_ends
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        ids, scores, longest = self.vocabulary.ids, self.vocabulary.scores, self.vocabulary.longest
-        # By depth in the trie: score of the best way here, where its last piece begins, that piece's ids.
-        best, begin, last = [0.0], [0], [()]
+        ids, longest, follows = self.vocabulary.ids, self.vocabulary.longest, self.follows
+        # By depth in the trie: the last piece of the one way to get there.
+        last = [""]
         before, found = "", []
         for word in words:
             depth = shared_prefix(before, word)
-            del best[depth + 1:], begin[depth + 1:], last[depth + 1:]
+            del last[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
-                top, at, piece = -math.inf, end - 1, None
                 for start in range(max(0, end - longest), end):
-                    score = scores.get(word[start:end])
-                    if score is not None and best[start] + score > top:
-                        top, at, piece = best[start] + score, start, word[start:end]
-                if piece is None:
-                    spelled = word[end - 1].encode()
-                    top = best[end - 1] + self.vocabulary.byte_score * len(spelled)
-                    last.append(tuple(self.vocabulary.byte_ids[b] for b in spelled))
-                else:
-                    last.append((ids[piece],))
-                best.append(top)
-                begin.append(at)
+                    piece = word[start:end]
+                    if (piece in ids or start == end - 1) and follows(last[start], piece):
+                        last.append(piece)
+                        break
             before, at, parts = word, len(word), []
             while at:
                 parts.append(last[at])
-                at = begin[at]
-            found.append([i for part in reversed(parts) for i in part])
+                at -= len(last[at])
+            found.append([i for part in reversed(parts) for i in self._ids_of(part)])
         return found
 
+    def _ids_of(self, piece: str) -> list[int]:
+        known = self.vocabulary.ids.get(piece)
+        return [self.vocabulary.byte_ids[b] for b in piece.encode()] if known is None else [known]
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """The texts whose ids stand end to end in ``ids``."""
         lengths = self.piece_lengths[ids]
@@ -145,7 +169,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
 
     Returns one row per input row: ``id_column``, ``ids``, ``n_tokens`` and ``round_trip``,
     whether decoding the ids gave the text back. A null text is encoded as an empty one,
-    whose ids are those of the space that every text is read with.
+    which has no ids. Repeated rows and ids stay as they are, and other columns are ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
