@@ -1,6 +1,5 @@
 """Corpus operators on small tables made up here, held against plain statements of their rules."""
 
-import itertools
 import os
 import zlib
 
@@ -13,7 +12,7 @@ from tickerflow.llm.language_id import identify_languages, train_language_model
 from tickerflow.llm.language_model import score_texts, train_model
 from tickerflow.llm.mixing import mix_sources, source_targets
 from tickerflow.llm.ngram_join import near_duplicates
-from tickerflow.llm.pieces import encode_pieces, vocabulary
+from tickerflow.llm.pieces import encode_pieces
 from tickerflow.llm.quality_rules import apply_quality_rules, text_features
 from tickerflow.llm.repeated_passages import remove_repeats
 from tickerflow.llm.token_files import read_token_files, write_token_files
@@ -92,19 +91,21 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, model_dir):
         start += len(ids)
 
 
-def test_pieces_are_the_best_segmentation_and_decode(docs, model_dir):
+def test_pieces_have_the_vocabularys_own_ids_and_decode(docs, model_dir):
+    from sentencepiece import SentencePieceProcessor
+
     path = os.path.join(model_dir, "piece_bpe_32k.model")
-    rows = encode_pieces(docs, path).collect()
-    assert len(rows) == docs.count() and all(r.round_trip for r in rows)
-    known, word = vocabulary(path), " one two"
-    got = next(r.ids for r in rows if r.doc_id == 8)
-    names = {i: p for p, i in known.ids.items()}
-    best = 0.0
-    for part in (" one", " two"):
-        cuts = [[part[a:b] for a, b in itertools.pairwise((0, *c, len(part)))]
-                for k in range(len(part)) for c in itertools.combinations(range(1, len(part)), k)]
-        best += max(sum(known.scores[p] for p in c) for c in cuts if all(p in known.scores for p in c))
-    assert sum(known.scores[names[i]] for i in got) == best and "".join(names[i] for i in got) == word
+    # Made-up texts with runs of spaces and line breaks, pieces that hold a carriage return, and characters without a piece.
+    rng = np.random.default_rng(7)
+    odd = ["".join(rng.choice(list("aabeinrst   \r\n\t;(){}'03é漢🙂\x00"), n)) for n in range(200)]
+    odd += [" ", "  ", " a", "a ", "();\r\n", "a" * 5000, " " * 5000]
+    more = docs.sparkSession.createDataFrame(list(enumerate(odd, 100)), "doc_id long, text string")
+    docs = docs.unionByName(more, True)
+    rows, library = encode_pieces(docs, path).collect(), SentencePieceProcessor(model_file=path)
+    assert len(rows) == docs.count() and all(r.round_trip and r.n_tokens == len(r.ids) for r in rows)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    # The character that stands for spaces in piece names is spelled in bytes here, or decoding would lose it.
+    assert all(r.ids == library.encode(texts[r.doc_id]) for r in rows if "▁" not in texts[r.doc_id])
 
 
 def test_languages_without_letters_are_undetermined(docs, model_dir):
