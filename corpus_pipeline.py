@@ -61,12 +61,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that stand in the corpus more than once."""
-    cut = (remove_repeats(docs, words=PASSAGE_WORDS).where("n_removed > 0").select("text_key", "kept").distinct())
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    text = F.coalesce("kept", "text")
-    return (keyed.join(cut, "text_key", "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+    """Remove passages that stand in the corpus more than once. A null text becomes an empty one."""
+    cut = remove_repeats(docs, words=PASSAGE_WORDS, carry=("lang", "source")).withColumnRenamed("kept", "text")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 @stage

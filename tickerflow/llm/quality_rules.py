@@ -3,6 +3,7 @@
 A document fails on its own when it is too short or repeats itself. A host whose documents
 fail too often is rejected as a whole. Small hosts have noisy failure rates, so each rate
 is shrunk towards the rate of all hosts with a beta prior fitted to the hosts themselves.
+The same prior says how far apart sound hosts lie, and so which rate stands out.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ def text_features(text: bytes, window: int = 8) -> tuple[int, int, int, int, int
 
 
 def host_rates(judged: DataFrame, host_column: str) -> DataFrame:
-    """``host_column``, ``host_docs``, ``host_failures`` and ``host_rate``, the shrunk failure rate.
+    """``host_column``, ``host_docs``, ``host_failures``, ``host_rate`` and ``unusual_rate``.
+
+    ``host_rate`` is the shrunk failure rate; ``unusual_rate`` lies three standard deviations
+    of the prior above its mean.
 
     The prior has the mean of all documents and the spread between hosts that is left after
     the noise of counting (method of moments). Without such spread it is as strong as all
@@ -63,25 +67,32 @@ def host_rates(judged: DataFrame, host_column: str) -> DataFrame:
                - F.col("mean") * (1 - F.col("mean")) * F.col("hosts") / F.col("docs"))
     strength = F.when(between > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / between - 1, F.lit(1.0)))
     prior = prior.select("mean", F.least(F.coalesce(strength, F.col("docs")), F.col("docs")).alias("strength"))
+    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
     return (hosts.join(F.broadcast(prior))
             .select(host_column, "host_docs", "host_failures",
                     ((F.col("host_failures") + F.col("mean") * F.col("strength"))
-                     / (F.col("host_docs") + F.col("strength"))).alias("host_rate")))
+                     / (F.col("host_docs") + F.col("strength"))).alias("host_rate"),
+                    (F.col("mean") + 3 * deviation).alias("unusual_rate")))
 
 
 def apply_quality_rules(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-    min_words: int = 20, max_repeat_percent: int = 30, max_host_rate: float = 0.5,
+    min_words: int = 20, max_repeat_percent: int = 30, sound_host_rate: float = 0.2, max_host_rate: float = 0.5,
 ) -> DataFrame:
     """Judge every document by its own rules and its host's shrunk failure rate.
 
+    A host is rejected when its rate is unusual among the hosts of ``docs``. Up to
+    ``sound_host_rate`` none is, however alike the others are, and above ``max_host_rate``
+    all are, however many there are of them.
+
     Returns one row per input row: id and host, the features, ``base_failed``,
-    ``host_rate`` and ``kept``. Null and empty texts have no words and fail. Documents
-    without a host count as one host.
+    ``host_rate``, ``host_limit`` and ``kept``. Null and empty texts have no words and fail.
+    Documents without a host count as one host. Repeated rows count each time.
     """
     judged = stored(map_rows(docs, text_column, text_features, FEATURES, id_column, host_column).withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))), "quality-features")
-    rates = host_rates(judged, host_column).select(F.col(host_column).alias("host"), "host_rate")
+    limit = F.greatest(F.lit(sound_host_rate), F.least(F.lit(max_host_rate), "unusual_rate"))
+    rates = host_rates(judged, host_column).select(F.col(host_column).alias("host"), "host_rate", limit.alias("host_limit"))
     return (judged.join(rates, F.col(host_column).eqNullSafe(F.col("host")), "left").drop("host")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= F.col("host_limit"))))

@@ -31,7 +31,7 @@ def _tokenizer_file(name: str) -> str:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the rules for length and repetition and come from a sound host."""
     return apply_quality_rules(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate", "host_limit")
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that stand elsewhere too."""
-    return remove_repeats(_table(spark, tables_dir, "documents")).drop("text_key", "kept")
+    return remove_repeats(_table(spark, tables_dir, "documents")).withColumnRenamed("kept", "text")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.texts import ARROW_TYPES, SpanHashes, as_bytes, in_slices, scrambled, stored, word_bounds, word_hashes
+from tickerflow.llm.texts import (
+    ARROW_TYPES, SpanHashes, as_bytes, in_slices, recorded_tables, remove_recorded, scrambled, stored, word_bounds, word_hashes)
 
 LENGTH = 400  # bytes that make a repeat
 WORD = 8  # bytes that stand for a word where passages are measured in words
@@ -223,18 +224,22 @@ def remove_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
     return as_bytes(text)[~gone].tobytes(), int(np.count_nonzero(gone)), runs
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Remove every byte that a string of 400 bytes covers which also begins elsewhere in the corpus.
 
     With ``words``, runs of so many words take the place of the strings; the white space between words may differ.
     All occurrences go, the first included; strings never cross documents and may overlap.
-    Returns one row per input row: ``id_column``, ``text_key``, ``n_bytes``, ``n_removed``,
-    ``n_spans``, ``kept_sha256`` and ``kept``, the text left where any was removed, else null
-    (characters that lost some of their bytes are left out of it). A null text is empty. ``text_key`` tells apart texts that share an id.
+    Returns one row per input row: ``id_column``, the columns of ``carry``, ``n_bytes``, ``n_removed``,
+    ``n_spans``, ``kept_sha256`` and ``kept``, the text that is left (without characters that lost
+    some of their bytes). A null text is treated as an empty one.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
-                        F.xxhash64(id_column, F.coalesce(text_column, F.lit(""))).alias("doc"))
-    spans, bodies = repeated_spans(texts.select("doc", "text"), words)
+    text = F.coalesce(text_column, F.lit(""))
+    texts = docs.select(text.alias("text"), F.xxhash64(id_column, text).alias("doc"))
+    working: list[str] = []
+    with recorded_tables(working):
+        spans, bodies = repeated_spans(texts, words)
     per_text = spans.distinct().groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def cut(row: dict) -> Iterator[tuple]:
@@ -242,7 +247,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         yield row["doc"], removed, runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
 
     changed = stored(_rows(bodies.join(per_text, "doc"), cut, "doc long, n_removed long, n_spans long, sha string, kept string"), "cut-texts")
-    whole = texts.select("id", "doc", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole_sha"))
-    return whole.join(changed, "doc", "left").select(
-        F.col("id").alias(id_column), F.col("doc").alias("text_key"), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("sha", "whole_sha").alias("kept_sha256"), "kept")
+    remove_recorded(docs.sparkSession, working)  # all texts are moved once more below, and need the room
+    own = F.struct(id_column, *carry).alias("own")
+    return docs.select(own, text.alias("text"), F.xxhash64(id_column, text).alias("doc")).join(changed, "doc", "left").select(
+        "own.*", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("sha", F.sha2("text", 256)).alias("kept_sha256"),
+        F.coalesce("kept", "text").alias("kept"))

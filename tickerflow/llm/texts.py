@@ -157,7 +157,7 @@ def recorded_tables(folders: list[str]) -> Iterator[None]:
     try:
         yield
     finally:
-        _recorders.remove(folders)
+        _recorders.pop()
 
 
 def remove_recorded(spark: SparkSession, folders: list[str]) -> None:
