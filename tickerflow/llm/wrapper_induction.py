@@ -5,13 +5,15 @@ merged. The most common layout of a host is its reference, and all others are al
 by simple tree matching. What the host's pages say in the same words is template; copies of
 one page count once, or an article found at many addresses would be template. Among the
 slots that vary, the part of the tree that holds most of the text is the content; it is read
-from every page through the same alignment.
+from every page through the same alignment. Articles may share headings such as
+"Conclusion": a heading stays where the text that it introduces stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,10 +29,14 @@ TEMPLATE_SHARE = 0.5  # of a host's pages that a text must stand on to be templa
 TEMPLATE_PAGES = 5  # so many of them at least
 CONTENT_SHARE = 0.75  # of a node's text that one child must hold to be the content in its place
 
+# Each of these either matches or is tried once a page, so that pages of unclosed tags take no longer than others.
 _SKIPPED = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea|head)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea|head)\b[^>]*(?:>.*?(?:</\1\s*>|$)|$)|<[!?][^>]*(?:>|$)",
     re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>")
+_TAG_START = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)")
+_REST_OF_TAG = re.compile(r"((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>")
+_REST_WITHOUT_QUOTES = re.compile(r"([^>]*+)>")
+_HEADING = re.compile(r"h[1-6](?:\.|$)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data dfn del em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -39,19 +45,20 @@ _VOID = frozenset("area base br col embed hr input link meta param source track"
 _ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|legal|menu|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"|notices?|popup|promo\w*|related(?![_-]work)|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _CLOSED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
 
 class Node:
     """A block element of a layout. Children are told apart by tag and names, so repeats merge."""
 
-    __slots__ = ("key", "parent", "children", "aside", "place", "chars")
+    __slots__ = ("key", "parent", "children", "aside", "place", "in_article")
 
     def __init__(self, key: str, parent: Node | None) -> None:
-        self.key, self.parent, self.children, self.chars, self.place = key, parent, {}, 0, 0
+        self.key, self.parent, self.children, self.place = key, parent, {}, 0
         tag, _, names = key.partition(".")
-        inside_article = parent is not None and any(n.key.partition(".")[0] in ("article", "main") for n in _up(parent))
+        inside_article = parent is not None and parent.in_article
+        self.in_article = inside_article or tag in ("article", "main")
         self.aside = bool(parent and parent.aside or (tag in _ASIDE_TAGS and not (tag == "header" and inside_article))
                           or _ASIDE_NAMES.search(names))
 
@@ -61,10 +68,20 @@ class Node:
         return self.children[key]
 
 
-def _up(node: Node | None) -> Iterator[Node]:
-    while node is not None:
-        yield node
-        node = node.parent
+def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of each tag, its slash, name and attributes.
+
+    Quotes may hide the end of a tag. From the first quote on that is never closed, they do
+    not. A tag cut off by the end of the page reaches up to there.
+    """
+    at, rest_of_tag = 0, _REST_OF_TAG
+    while start := _TAG_START.search(page, at):
+        rest = rest_of_tag.match(page, start.end())
+        if not rest:
+            rest_of_tag = _REST_WITHOUT_QUOTES
+            rest = rest_of_tag.match(page, start.end())
+        at = rest.end() if rest else len(page)
+        yield start.start(), at, start[1], start[2].lower(), rest[1] if rest else ""
 
 
 def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -72,6 +89,7 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     page = _SKIPPED.sub(" ", page)
     root = Node("", None)
     stack, blocks, run, at = [("", root)], [], [], 0
+    open_tags = Counter()
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(run)).split())
@@ -79,27 +97,30 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if text:
             blocks.append((stack[-1][1], text))
 
-    for tag in _TAG.finditer(page):
-        run.append(page[at:tag.start()])
-        at = tag.end()
-        closing, name, rest = tag[1], tag[2].lower(), tag[3]
+    def close_element() -> str:
+        name, _ = stack.pop()
+        open_tags[name] -= 1
+        return name
+
+    for start, end, closing, name, rest in tags(page):
+        run.append(page[at:start])
+        at = end
         if name in _INLINE:
             continue
         if name in _VOID:
             run.append(" ")
             continue
         close_block()
-        open_tags = [t for t, _ in stack]
         if closing:
-            if name in open_tags:
-                del stack[len(open_tags) - 1 - open_tags[::-1].index(name):]
+            while open_tags[name] and close_element() != name:
+                pass
             continue
-        if open_tags[-1] == "p" or open_tags[-1] in _CLOSED_BY.get(name, ()):
-            stack.pop()
+        if stack[-1][0] == "p" or stack[-1][0] in _CLOSED_BY.get(name, ()):
+            close_element()
         names = " ".join(re.sub(r"\d+", "", "".join(n)) for n in _NAMES.findall(rest))
         stack.append((name, stack[-1][1].child(f"{name}.{names}" if names else name)))
-    # A tag cut off by the end of the page is not text.
-    run.append(re.sub(r"<[a-zA-Z/!][^>]*$", "", page[at:]))
+        open_tags[name] += 1
+    run.append(page[at:])
     close_block()
     return root, blocks
 
@@ -127,28 +148,47 @@ def layout_of(text: str) -> list[Node]:
     return nodes(found[0])
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest set of node pairs that keeps keys, parents and order."""
-    if a.key != b.key:
-        return 0, []
-    left, right = list(a.children.values()), list(b.children.values())
-    best: list[list[tuple[int, list]]] = [[(0, [])] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            top = max(best[i][j + 1], best[i + 1][j], key=lambda s: s[0])
-            if x.key == y.key:
-                size, pairs = match_trees(x, y)
-                if best[i][j][0] + size > top[0]:
-                    top = best[i][j][0] + size, best[i][j][1] + pairs
-            best[i + 1][j + 1] = top
-    size, pairs = best[-1][-1]
-    return size + 1, [(a, b), *pairs]
-
-
-@lru_cache(maxsize=10_000)
+def in_order(pairs: list[tuple[int, int]], sizes: list[int]) -> list[int]:
+    """Which of ``pairs`` (sorted by their first number) to take for the largest sum of sizes with both numbers rising."""
+    best, before = [], []
+    for i, (_, right) in enumerate(pairs):
+        earlier = max((j for j in range(i) if pairs[j][1] < right), key=best.__getitem__, default=-1)
+        best.append(sizes[i] + (best[earlier] if earlier >= 0 else 0))
+        before.append(earlier)
+    taken, at = [], max(range(len(best)), key=best.__getitem__, default=-1)
+    while at >= 0:
+        taken.append(at)
+        at = before[at]
+    return taken
+
+
+def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the largest set of node pairs that keeps keys, parents and order.
+
+    Siblings have different keys, so each node has one possible partner at most. The pairs are
+    found from the roots down and weighed from the leaves up, without recursion.
+    """
+    possible, inner = [(a, b)] if a.key == b.key else [], []
+    for x, y in possible:
+        places = {key: i for i, key in enumerate(y.children)}
+        shared = [(i, places[key]) for i, key in enumerate(x.children) if key in places]
+        inner.append((len(possible), shared))
+        possible.extend((child, y.children[key]) for key, child in x.children.items() if key in places)
+    sizes, taken = [1] * len(possible), [[] for _ in possible]
+    for i in range(len(possible) - 1, -1, -1):
+        first, shared = inner[i]
+        taken[i] = [first + k for k in in_order(shared, sizes[first:first + len(shared)])]
+        sizes[i] += sum(sizes[k] for k in taken[i])
+    matched = [0] if possible else []
+    for i in matched:
+        matched.extend(taken[i])
+    return [possible[i] for i in matched]
+
+
+@lru_cache(maxsize=1_000)
 def alignment(layout: str, reference: str) -> dict[int, int]:
     """Places in ``reference`` of the nodes of ``layout`` that match."""
-    return {a.place: b.place for a, b in match_trees(layout_of(layout)[0], layout_of(reference)[0])[1]}
+    return {a.place: b.place for a, b in match_trees(layout_of(layout)[0], layout_of(reference)[0])}
 
 
 def content_place(layout: list[Node], chars: list[int]) -> int:
@@ -171,7 +211,10 @@ def text_key(text: str) -> int:
 
 
 def main_text(page: str | None, reference: str | None, content: int | None, template: set[int]) -> str:
-    """The page's blocks inside the content node that are not template, one a line."""
+    """The page's blocks inside the content node that are not template, one a line.
+
+    A heading that is template stays if the block after it stays.
+    """
     root, blocks = read_page(page or "")
     layout = nodes(root)
     places = [i for i, r in alignment(layout_text(root), reference).items() if r == content] if reference else []
@@ -180,8 +223,16 @@ def main_text(page: str | None, reference: str | None, content: int | None, temp
         for node, text in blocks:
             chars[node.place] += len(text)
         places = [content_place(layout, chars)]
-    inside = layout[places[0]]
-    return "\n".join(t for node, t in blocks if not node.aside and inside in _up(node) and text_key(t) not in template)
+    inside = [False] * len(layout)
+    for node in layout:
+        inside[node.place] = node.place == places[0] or node.parent is not None and inside[node.parent.place]
+    kept, introduces = [], False
+    for node, text in reversed(blocks):
+        if inside[node.place]:
+            introduces = not node.aside and (text_key(text) not in template or introduces and bool(_HEADING.match(node.key)))
+            if introduces:
+                kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def _host(url: str) -> str:
@@ -216,20 +267,27 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
              .agg(F.count_distinct("body").alias("seen")).where(F.col("seen") >= TEMPLATE_PAGES))
     template = (texts.join(pages_of_host, "host").where(F.col("seen") >= TEMPLATE_SHARE * F.col("pages"))
                 .groupBy("host").agg(F.collect_set("key").alias("template")))
-    slots = (parsed.select("host", "layout", F.posexplode("sizes").alias("place", "chars"))
-             .groupBy("host", "layout", "place").agg(F.sum("chars").alias("chars")).join(references, "host"))
+    # Layouts can be long, so sums by place carry their hashes only.
+    key = F.xxhash64("layout").alias("layout_key")
+    sums = (parsed.select("host", key, "sizes").select("host", "layout_key", F.posexplode("sizes").alias("place", "chars"))
+            .groupBy("host", "layout_key", "place").agg(F.sum("chars").alias("chars"))
+            .groupBy("host", "layout_key").agg(F.collect_list(F.struct("place", "chars")).alias("slots")))
+    slots = layouts.select("host", "layout", key).join(sums, ["host", "layout_key"]).join(references, "host")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pydict()
-            places = [alignment(a, b).get(p, -1) for a, b, p in zip(rows["layout"], rows["reference"], rows["place"])]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("reference"), pa.array(places, pa.int32()),
-                                              batch.column("chars")], ["host", "reference", "place", "chars"])
-
-    aligned = (slots.select("host", "layout", "reference", "place", "chars")
-               .mapInArrow(align, "host string, reference string, place int, chars long").where("place >= 0")
-               .groupBy("host", "reference", "place").agg(F.sum("chars").alias("chars"))
-               .groupBy("host", "reference").agg(F.collect_list(F.struct("place", "chars")).alias("slots")))
+            found = []
+            for row in batch.to_pylist():
+                partner = alignment(row["layout"], row["reference"])
+                found += [(row["host"], partner[s["place"]], s["chars"]) for s in row["slots"] if s["place"] in partner]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, k) for v, k in zip(zip(*found), (pa.string(), pa.int32(), pa.int64()))], ["host", "place", "chars"])
+
+    aligned = (slots.select("host", "layout", "reference", "slots").mapInArrow(align, "host string, place int, chars long")
+               .groupBy("host", "place").agg(F.sum("chars").alias("chars"))
+               .groupBy("host").agg(F.collect_list(F.struct("place", "chars")).alias("slots"))
+               .join(references, "host").select("host", "reference", "slots"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
