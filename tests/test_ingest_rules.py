@@ -248,3 +248,17 @@ def test_conform_history_first_violation(spark):
         "bad_time", None]
     assert out[9]["current_price"] == 0 and out[0]["last_updated"] == dt.datetime(2024, 1, 1, 10, 0)
     assert out[0]["extraction_timestamp"] == dt.datetime(2024, 1, 1, 10, 0, 0, 123)
+
+
+def test_records_of_large_request_numbers_have_ids_in_page_order(spark, tmp_path):
+    # Made up: request numbers that fill most of a bigint, beside a small one.
+    first = pages_df(spark, [json.dumps([rec(), rec(id="beta", name="Beta")]), json.dumps([rec(id="gamma")])])
+    small, large = first.where("request_id = 1"), first.withColumn("request_id", F.col("request_id") + F.lit(9 * 10**18))
+    other = large.withColumn("batch_id", F.lit("20240101_100001")).withColumn("request_id", F.col("request_id") + 10)
+    found = []
+    for name, loads in (("whole", [small.unionByName(large).unionByName(other)]), ("split", [other, large.where("page = 2"), small, large.where("page = 1")])):
+        for pages in [*loads, loads[-1]]:
+            ingest_pages(pages, str(tmp_path / name), str(tmp_path / f"{name}_q"), merge=True)
+        found.append([(r.coin_id, r.id) for r in read_history_store(spark, str(tmp_path / name)).orderBy("id").collect()])
+    assert found[0] == found[1] and len({i for _, i in found[0]}) == 8
+    assert [coin for coin, _ in found[0]] == ["alpha", "beta", *["alpha", "beta", "gamma"] * 2]

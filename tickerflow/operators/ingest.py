@@ -12,7 +12,7 @@ import datetime as dt
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickerflow.functions import json_values as J
 from tickerflow.functions.evaluation import with_columns_once
@@ -50,6 +50,9 @@ BATCH_POSITIONS = 100_000
 # Ids of transformed batches stay below it until the year 5000, so of two loads of a snapshot the fetched one has the higher id.
 FIRST_FETCHED_ID = 5 * 10**18
 PAGE_POSITIONS = 1_000_000
+# Requests numbered from here on have no room for that. Their records are numbered within their batch, in a range for each second.
+FIRST_LARGE_REQUEST = 2 * 10**12
+BATCH_ROWS = 2**28
 
 NORMALIZED_FIELDS = [
     "coin_id", "symbol", "name", "current_price", "market_cap", "market_cap_rank", "total_volume",
@@ -279,8 +282,24 @@ def batch_ids() -> Column:
 
 
 def request_ids() -> Column:
-    """Ids that grow with the request, then with the position on its page, whatever the page's length."""
-    return _numbered(F.lit(FIRST_FETCHED_ID) + F.col("request_id") * PAGE_POSITIONS, PAGE_POSITIONS)
+    """Ids that grow with the request, then with the position on its page, whatever the page's length.
+
+    They are NULL for large request numbers; ``with_large_request_ids`` gives those once the whole batch is there.
+    """
+    small = F.when(F.col("request_id") < FIRST_LARGE_REQUEST, F.col("request_id"))
+    return _numbered(F.lit(FIRST_FETCHED_ID) + small * PAGE_POSITIONS, PAGE_POSITIONS)
+
+
+def with_large_request_ids(rows: DataFrame) -> DataFrame:
+    """Number the records of large requests within their batches, above all ids of smaller requests.
+
+    ``rows`` holds whole batches, so that ids do not depend on the loads in which the pages came.
+    """
+    large = F.col("request_id") >= FIRST_LARGE_REQUEST
+    place = F.row_number().over(Window.partitionBy("batch_id", large).orderBy("request_id", "pos"))
+    second = F.coalesce(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("extraction_timestamp")), F.lit(0))
+    first = FIRST_FETCHED_ID + FIRST_LARGE_REQUEST * PAGE_POSITIONS
+    return rows.withColumn("id", F.when(large, F.lit(first) + second * BATCH_ROWS + place).otherwise(F.col("id")))
 
 
 def assign_ids(df: DataFrame, loaded_at: dt.datetime, ids: Column | None = None) -> DataFrame:

@@ -138,6 +138,8 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
     if merge:
         rows = with_other_requests(rows, read_history_rows(spark, history_path), requests)
         rejects = with_other_requests(rejects, read_quarantine(spark, quarantine_path), requests)
+    if not requests.where(F.col("request_id") >= I.FIRST_LARGE_REQUEST).isEmpty():
+        rows = I.with_large_request_ids(rows)
     _append(rows, history_path, requests)
     write_quarantine(rejects, quarantine_path, requests)
     counts = classified.where(~F.col("unreadable")).groupBy("batch_id").agg(
