@@ -124,6 +124,8 @@ def test_market_page_source_with_replay_transport(spark):
         "batch_id", "20240101_100000").load()
     out = sorted((r["page"], r["body"]) for r in df.collect())
     assert out == [(1, served[1]), (2, "[]")]
+    chosen = spark.read.format("market_pages").option("url", "file:///made-up").option("page_numbers", "2").load()
+    assert [(r["page"], r["body"]) for r in chosen.collect()] == [(2, "[]")]
 
 
 def test_pages_of_one_batch_ingested_separately_merge(spark, tmp_path):

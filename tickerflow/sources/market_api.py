@@ -41,14 +41,16 @@ class _Page(InputPartition):
 class MarketPagesReader(DataSourceReader):
     def __init__(self, options: dict, transport: Transport):
         self.url = options["url"]
-        self.pages = int(options.get("pages", 1))
+        numbers = options.get("page_numbers")
+        listed = None if numbers is None else [int(n) for n in numbers.split(",") if n]
+        self.pages = range(1, int(options.get("pages", 1)) + 1) if listed is None else listed
         self.per_page = int(options.get("per_page", 50))
         self.currency = options.get("vs_currency", "usd")
         self.batch_id = options.get("batch_id") or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
         self.transport = transport
 
     def partitions(self):
-        return [_Page(p) for p in range(1, self.pages + 1)]
+        return [_Page(p) for p in self.pages]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         params = {**LISTING_QUERY, "vs_currency": self.currency, "per_page": self.per_page, "page": partition.page}
@@ -60,7 +62,10 @@ class MarketPagesReader(DataSourceReader):
 
 
 class MarketPagesSource(DataSource):
-    """``spark.read.format("market_pages").option("url", ...).option("pages", N).load()``."""
+    """``spark.read.format("market_pages").option("url", ...).option("pages", N).load()``.
+
+    Reads pages 1 to N, or only those listed in the option ``page_numbers``, such as ``"3,7"``.
+    """
 
     transport: Transport = staticmethod(http_transport)
 
