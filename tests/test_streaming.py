@@ -1,5 +1,6 @@
 """Incremental and streamed jobs end equal to their batch counterparts, also after a restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerflow.plans import ingest, marts, reports
@@ -96,3 +97,14 @@ def test_streamed_mart_has_the_derived_metrics(spark, sf0001):
     streamed, rebuilt = streams.daily_metrics_incremental(spark, sf0001), marts.daily_metrics(spark, sf0001)
     assert streamed.columns == rebuilt.columns
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, rebuilt.collect()))
+
+
+@pytest.mark.parametrize("job,folder", [("stream_latest_quote", "latest_quote")])
+def test_many_small_files_make_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, job, folder):
+    from tickerflow.sources.tables import read_history
+
+    wanted = rows_of(getattr(streams, job)(spark, sf0001))
+    read_history(spark, sf0001).repartition(3).write.parquet(f"{tmp_path}/price_history.parquet")
+    monkeypatch.setattr(streams, "run_folder", lambda _spark, name: f"{tmp_path}/{name}")
+    assert rows_of(getattr(streams, job)(spark, str(tmp_path))) == wanted
+    assert [f.name for f in (tmp_path / folder / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]

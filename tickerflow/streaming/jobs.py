@@ -8,7 +8,7 @@ micro-batch: re-running a batch after a failure rewrites the same output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickerflow.operators import ingest as I
 from tickerflow.operators.daily import latest_day, with_daily_metrics
@@ -30,6 +30,17 @@ def table_stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
+# Compressed bytes of a micro-batch where it is not measured in files. Its fixed cost, and what its tasks
+# report to the driver, then come once for many small files.
+BATCH_BYTES = 2 * 1024**3
+
+
+def _arriving(spark: SparkSession, schema: T.StructType, source: str, files_per_batch: int | None) -> DataFrame:
+    """Files as they land, ``files_per_batch`` to a micro-batch, or as many as ``BATCH_BYTES`` hold if that is None."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
 def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -41,9 +52,9 @@ def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append
 # --- daily snapshots ---------------------------------------------------------------
 
 def maintain_daily(spark: SparkSession, source: str, daily_path: str, checkpoint: str,
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = 1) -> None:
     """Keep the daily table current from history files as they land; late rows fix their day."""
-    stream = spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = _arriving(spark, HISTORY_SCHEMA, source, files_per_batch)
     _run(stream, checkpoint, lambda df, _epoch: merge_daily(df, daily_path))
 
 
@@ -51,7 +62,8 @@ def stream_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows maintained from history read as a stream (run twice: a restart adds nothing)."""
     root = run_folder(spark, "stream_daily")
     for _ in range(2):
-        maintain_daily(spark, table_stream_path(tables_dir, "price_history"), f"{root}/daily", f"{root}/checkpoint")
+        maintain_daily(spark, table_stream_path(tables_dir, "price_history"), f"{root}/daily", f"{root}/checkpoint",
+                       files_per_batch=None)
     return read_daily_store(spark, f"{root}/daily").select(*DAILY_COLUMNS)
 
 
@@ -66,13 +78,13 @@ def daily_metrics_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- latest quote per coin ---------------------------------------------------------
 
 def maintain_latest_quote(spark: SparkSession, source: str, path: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int | None = 1) -> None:
     """Keep each coin's latest staged quote in streaming state; each micro-batch writes the coins it changed.
 
     No watermark: a coin's state is kept for as long as it exists, so no late row is
     dropped, and an older late row simply does not win.
     """
-    stream = spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = _arriving(spark, HISTORY_SCHEMA, source, files_per_batch)
     staged = stage_prices(stream)
     latest = staged.groupBy("coin_id").agg(F.max(F.struct(*LATEST_QUOTE_FIELDS)).alias("q"))
 
@@ -94,15 +106,15 @@ def stream_latest_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "latest_quote")
     for _ in range(2):
         maintain_latest_quote(spark, table_stream_path(tables_dir, "price_history"), f"{root}/quotes",
-                              f"{root}/checkpoint")
+                              f"{root}/checkpoint", files_per_batch=None)
     return read_latest_quote(spark, f"{root}/quotes")
 
 
 # --- ingest ------------------------------------------------------------------------
 
-def ingest_stream_to(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> None:
+def ingest_stream_to(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> None:
     """Ingest landed page files as they arrive: history append, quarantine, run report, daily refresh."""
-    stream = spark.readStream.schema(API_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = _arriving(spark, API_PAGE_SCHEMA, source, files_per_batch)
 
     def handle(pages: DataFrame, epoch: int) -> None:
         report = ingest_pages(pages, f"{root}/history", f"{root}/quarantine", merge=True)
@@ -119,15 +131,15 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History built by the streaming ingest of the page table (stopped and restarted once)."""
     root = run_folder(spark, "ingest_stream")
     for _ in range(2):
-        ingest_stream_to(spark, table_stream_path(tables_dir, "api_pages"), root)
+        ingest_stream_to(spark, table_stream_path(tables_dir, "api_pages"), root, files_per_batch=None)
     return read_history_store(spark, f"{root}/history")
 
 
 # --- run report --------------------------------------------------------------------
 
-def stream_run_report_to(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> None:
+def stream_run_report_to(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1) -> None:
     """Per-request counts written per micro-batch under its epoch, so a replayed epoch overwrites itself."""
-    stream = spark.readStream.schema(API_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = _arriving(spark, API_PAGE_SCHEMA, source, files_per_batch)
 
     def handle(pages: DataFrame, epoch: int) -> None:
         classified = I.distinct_records(I.classify_elements(I.page_entries(pages, with_unreadable=True)))
@@ -153,7 +165,7 @@ def read_stream_run_report(spark: SparkSession, root: str) -> DataFrame:
 def stream_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_run_report")
     for _ in range(2):
-        stream_run_report_to(spark, table_stream_path(tables_dir, "api_pages"), root)
+        stream_run_report_to(spark, table_stream_path(tables_dir, "api_pages"), root, files_per_batch=None)
     return read_stream_run_report(spark, root)
 
 
