@@ -99,7 +99,7 @@ def test_streamed_mart_has_the_derived_metrics(spark, sf0001):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, rebuilt.collect()))
 
 
-@pytest.mark.parametrize("job,folder", [("stream_latest_quote", "latest_quote"), ("stream_daily_snapshots", "stream_daily")])
+@pytest.mark.parametrize("job,folder", [("stream_latest_quote", "latest_quote"), ("stream_daily_snapshots", "stream_daily"), ("daily_metrics_incremental", "stream_daily")])
 def test_many_small_files_make_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, job, folder):
     from tickerflow.sources.tables import read_history
 
