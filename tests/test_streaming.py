@@ -108,3 +108,13 @@ def test_many_small_files_make_one_micro_batch(spark, sf0001, tmp_path, monkeypa
     monkeypatch.setattr(streams, "run_folder", lambda _spark, name: f"{tmp_path}/{name}")
     assert rows_of(getattr(streams, job)(spark, str(tmp_path))) == wanted
     assert [f.name for f in (tmp_path / folder / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
+
+
+def test_streamed_ingest_takes_large_request_numbers(spark, sf0001, tmp_path):
+    from tickerflow.sources.tables import read_api_pages
+
+    large = read_api_pages(spark, sf0001).withColumn("request_id", F.col("request_id") + F.lit(10**13))  # made-up numbers
+    large.repartition(2).write.parquet(f"{tmp_path}/api_pages.parquet")
+    streamed = streams.ingest_stream(spark, str(tmp_path))
+    assert streamed.select("id").distinct().count() == streamed.count()
+    assert rows_of(streamed.select(*VALUE_COLUMNS)) == rows_of(ingest.hourly_ingest(spark, sf0001).select(*VALUE_COLUMNS))
