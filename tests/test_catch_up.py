@@ -62,3 +62,13 @@ def test_a_late_page_joins_its_batch(spark, sf0001, tmp_path):
     assert C.load_pending(nothing, batch.unionByName(late), root, now) == {"transformed": 0, "fetched": 1}
     entry = read_ledger(spark, f"{root}/fetched").first()
     assert len(entry.requests) == 2 and entry.rows == 2 * held == read_history_store(spark, f"{root}/fetched").count()
+
+
+def test_pages_with_large_request_numbers_are_loaded_once(spark, sf0001, tmp_path):
+    pages, nothing = read_api_pages(spark, sf0001), read_normalized_quotes(spark, sf0001).where("false")
+    batch = pages.where("http_status = 200").agg(F.min("batch_id")).first()[0]
+    large = pages.where(F.col("batch_id") == batch).withColumn("request_id", F.col("request_id") + F.lit(10**13))  # made-up numbers
+    assert C.load_pending(nothing, large, str(tmp_path)) == {"transformed": 0, "fetched": 1}
+    loaded = rows_of(read_history_store(spark, f"{tmp_path}/fetched"))
+    assert loaded and C.load_pending(nothing, large, str(tmp_path)) == {"transformed": 0, "fetched": 0}
+    assert rows_of(read_history_store(spark, f"{tmp_path}/fetched")) == loaded
