@@ -176,6 +176,20 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
+def in_planes(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte: all last bytes, then all bytes before them. The leading bytes, which neighbours share, shuffle compressed."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(parts: list[bytes]) -> np.ndarray:
+    """The keys of all parts end to end."""
+    keys, at = np.empty((sum(map(len, parts)) // 8, 8), np.uint8), 0
+    for part in parts:
+        keys[at:at + len(part) // 8] = np.frombuffer(part, np.uint8).reshape(8, -1).T
+        at += len(part) // 8
+    return keys.reshape(-1).view("<u8")
+
+
 def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int, tuple[int, ...], int, int]:
     """Count all words, pairs and triples of words and write the model's shards.
 
@@ -188,7 +202,7 @@ def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in in_slices(batch.column(0), 1 << 21):
+            for some in in_slices(batch.column(0), 1 << 23):
                 tokens, _ = tokens_of(some)
                 for level, keys in enumerate((tokens, *runs_of(tokens))):
                     keys, n = np.unique(keys, return_counts=True)
@@ -196,7 +210,7 @@ def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int,
                     cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(shards, pa.int32()), pa.array(np.full(len(shards), level, np.int8)),
-                         pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+                         pa.array([in_planes(keys[a:b]) for a, b in cuts], pa.binary()),
                          pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in cuts], pa.binary())], ["shard", "level", "keys", "n"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +225,7 @@ def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int,
         levels = []
         while held:
             keys, n = held.pop(0)
-            levels.append(summed(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(n), np.uint32)))
+            levels.append(summed(from_planes(keys), np.frombuffer(b"".join(n), np.uint32)))
         write_file(f"{folder}/{shard:06d}.lm", shard_parts(levels))
         words, counts = levels[0]
         yield pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [int(counts.sum())], "words": [len(words)]})
