@@ -168,6 +168,16 @@ def test_rejects_of_a_batch_in_two_loads_are_kept_and_replaced(spark, tmp_path):
     assert [(r["pages"], r["records_loaded"]) for r in report] == [(1, 0)]
 
 
+def test_rejects_of_a_day_share_a_folder_and_a_replay_keeps_other_batches(spark, tmp_path):
+    h, q = str(tmp_path / "h"), str(tmp_path / "q")
+    # Made up: 24 batches of one day, each with one element that is no record.
+    pages = pages_df(spark, ["[5]"] * 24).withColumn("batch_id", F.format_string("20240101_%02d0000", F.col("request_id") - 1))
+    ingest_pages(pages, h, q)
+    assert len(list((tmp_path / "q").glob("**/*.parquet"))) == 1
+    ingest_pages(pages.where("request_id = 3").withColumn("body", F.lit("[]")), h, q)
+    assert sorted(r["request_id"] for r in read_quarantine(spark, q).collect()) == [i for i in range(1, 25) if i != 3]
+
+
 def test_failed_requests_are_reported(spark, tmp_path):
     pages = pages_df(spark, ["<html>busy</html>"], status=503)
     report = ingest_pages(pages, str(tmp_path / "h"), str(tmp_path / "q")).collect()

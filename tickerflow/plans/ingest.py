@@ -134,7 +134,7 @@ def ingest_pages(pages: DataFrame, history_path: str, quarantine_path: str,
     good = I.conform_to_history(classified.where(F.col("reason").isNull()))
     rows = I.as_history(I.assign_ids(good, loaded_at, I.request_ids()))
     rejects = I.ingest_quarantine(classified)
-    requests = I.page_requests(pages)
+    requests = I.page_requests(pages).checkpoint()  # read by every step below
     if merge:
         rows = with_other_requests(rows, read_history_rows(spark, history_path), requests)
         rejects = with_other_requests(rejects, read_quarantine(spark, quarantine_path), requests)

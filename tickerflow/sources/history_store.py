@@ -1,7 +1,9 @@
-"""The history table and its quarantine as Parquet, partitioned by snapshot day and batch.
+"""The history table as Parquet, partitioned by snapshot day and batch, and its quarantine.
 
 A load replaces its batches as a whole (dynamic partition overwrite), so a batch lands all
-or nothing and replaying it changes nothing. Beside the history stands a small ledger with one
+or nothing and replaying it changes nothing. The quarantine has a row or two for most batches
+and is partitioned by the day of the batch alone: a folder for each batch would cost more
+than all its rows. Beside the history stands a small ledger with one
 row for each loaded batch: what it was made from and how many rows it has. Loads read it to know
 what is pending and how large the history is, and open only the files of their own batches.
 """
@@ -24,6 +26,7 @@ STORE_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields + ORIGIN + [T.StructField("extract_date", T.DateType()), T.StructField("batch_id", T.StringType())]
 )
 QUARANTINE_SCHEMA = T.StructType(ORIGIN + [T.StructField("reason", T.StringType()), T.StructField("batch_id", T.StringType())])
+BATCH_DAY = "batch_day"  # the first eight characters of a batch key, YYYYMMDD
 # Requests are those whose pages a batch was made from; batches that arrived transformed have none.
 LEDGER_COLUMNS = "batch_id string, requests array<bigint>, rows bigint, loaded_at timestamp_ntz"
 
@@ -49,7 +52,15 @@ def read_history_store(spark: SparkSession, path: str, with_partitions: bool = F
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected records with batch, request, position and reason."""
-    return _read(spark, path, QUARANTINE_SCHEMA)
+    return _quarantined(spark, path).select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def _quarantined(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField(BATCH_DAY, T.StringType())]))
+
+
+def _with_batch_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(BATCH_DAY, F.substring("batch_id", 1, 8))
 
 
 def of_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -67,9 +78,16 @@ def append_history(rows: DataFrame, path: str, batches: DataFrame) -> None:
 
 
 def write_quarantine(rejects: DataFrame, path: str, batches: DataFrame) -> None:
-    """Replace what the quarantine holds of ``batches`` (column ``batch_id``) by ``rejects``."""
-    held = of_batches(read_quarantine(rejects.sparkSession, path), batches).select("batch_id").distinct().checkpoint()
-    write_partitions(rejects, path, ["batch_id"], held=held)
+    """Replace what the quarantine holds of ``batches`` (column ``batch_id``) by ``rejects``.
+
+    Other batches of the same days are written again with them, from a copy, since their partitions are replaced.
+    """
+    replaced = batches.select("batch_id").distinct()
+    days = _with_batch_day(replaced).select(BATCH_DAY).distinct()
+    stored = _quarantined(rejects.sparkSession, path).join(days, BATCH_DAY, "left_semi").checkpoint()
+    kept = stored.join(replaced, "batch_id", "left_anti")
+    out = _with_batch_day(rejects).unionByName(kept)
+    write_partitions(out, path, [BATCH_DAY], held=stored.select(BATCH_DAY).distinct())
 
 
 def with_other_requests(new: DataFrame, stored: DataFrame, requests: DataFrame) -> DataFrame:
