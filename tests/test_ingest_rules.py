@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerflow.operators import ingest as I
-from tickerflow.plans.ingest import ingest_pages
+from tickerflow.plans.ingest import ingest_pages, write_run_reports
 from tickerflow.schemas import API_PAGE_SCHEMA
 from tickerflow.sources.history_store import read_history_store, read_quarantine
 
@@ -178,6 +178,14 @@ def test_rejects_of_a_day_share_a_folder_and_a_replay_keeps_other_batches(spark,
     assert sorted(r["request_id"] for r in read_quarantine(spark, q).collect()) == [i for i in range(1, 25) if i != 3]
 
 
+def test_several_tasks_write_the_reports_of_many_batches(spark, tmp_path):
+    report = spark.range(50).selectExpr("format_string('20240101_%06d', id) AS batch_id", "id AS records_extracted", "id AS records_transformed",
+                                        "id AS records_loaded", "id AS total_records_in_db")
+    write_run_reports(report, str(tmp_path / "reports"))
+    files = list((tmp_path / "reports").glob("batch_id=*/part-*.json"))
+    assert len(files) == 50 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_failed_requests_are_reported(spark, tmp_path):
     pages = pages_df(spark, ["<html>busy</html>"], status=503)
     report = ingest_pages(pages, str(tmp_path / "h"), str(tmp_path / "q")).collect()

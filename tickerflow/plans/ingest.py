@@ -296,8 +296,8 @@ def write_run_reports(report: DataFrame, path: str, now: dt.datetime | None = No
         F.struct(F.col("records_loaded").alias("records_loaded"), F.col("total_records_in_db"),
                  F.lit(stamp).alias("load_timestamp")).alias("loading"),
     )
-    sinks.write_partitions(nested, path, ["batch_id"], fmt="json",
-                           options={"ignoreNullFields": "false"})
+    sinks.write_partitions(nested, path, ["batch_id"], fmt="json", options={"ignoreNullFields": "false"},
+                           tasks=report.sparkSession.sparkContext.defaultParallelism)
 
 
 # --- DuckDB statements of the results ------------------------------------------------

@@ -24,14 +24,16 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                     options: dict[str, str] | None = None, held: DataFrame | None = None) -> None:
+                     options: dict[str, str] | None = None, held: DataFrame | None = None, tasks: int | None = None) -> None:
     """Write ``df`` replacing only the partitions it holds; other partitions stay untouched.
 
     Used for idempotent appends: a replayed batch replaces its own partition. ``held`` lists
-    partitions that ``df`` stands for; those that it no longer fills are left empty.
+    partitions that ``df`` stands for; those that it no longer fills are left empty. ``tasks``
+    is for many partitions of a row or two, which would all be merged into one task for their size.
     """
+    dealt = df.repartition(tasks, *partition_by) if tasks else rebalanced(df, partition_by)
     writer = (
-        rebalanced(df, partition_by).write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .options(**(options or {}))
