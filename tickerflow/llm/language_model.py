@@ -30,6 +30,8 @@ END = scrambled(np.array([1], np.uint64))[0]  # stands for the end of a text
 DISCOUNT = 0.75
 STEPS = 4096  # of the stored logarithms to a power of ten
 DOCS_PER_SHARD = 4_000
+COUNTED = 5_000_000  # tokens whose counts are merged before they are shuffled
+SCORED = 2_000_000  # tokens looked up together, since every lookup opens all shards
 TAILS = (32, 24)  # bits of a successor's hash beside the hash of one word, of two words
 _U = np.uint64
 
@@ -43,6 +45,21 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.concatenate(([0], after[:-1] + np.arange(1, len(texts))))
 
 
+def token_groups(column: pa.Array, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``tokens_of`` all texts of a column, joined until there are ``most`` tokens; texts are hashed a small slice at a time."""
+    held, begins, size = [], [], 0
+    for texts in in_slices(column):
+        tokens, first = tokens_of(texts)
+        held.append(tokens)
+        begins.append(first + size)
+        size += len(tokens)
+        if size >= most:
+            yield np.concatenate(held), np.concatenate(begins)
+            held, begins, size = [], [], 0
+    if held:
+        yield np.concatenate(held), np.concatenate(begins)
+
+
 def runs_of(tokens: np.ndarray) -> Iterator[np.ndarray]:
     """Each token with the one before it, then with the two before it: the context's hash above the token's.
 
@@ -176,18 +193,20 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
-def in_planes(keys: np.ndarray) -> bytes:
-    """Sorted keys byte by byte: all last bytes, then all bytes before them. The leading bytes, which neighbours share, shuffle compressed."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Compressed values, byte by byte: all last bytes, then all bytes before them. Sorted keys share their leading bytes."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def from_planes(parts: list[bytes]) -> np.ndarray:
-    """The keys of all parts end to end."""
-    keys, at = np.empty((sum(map(len, parts)) // 8, 8), np.uint8), 0
-    for part in parts:
-        keys[at:at + len(part) // 8] = np.frombuffer(part, np.uint8).reshape(8, -1).T
-        at += len(part) // 8
-    return keys.reshape(-1).view("<u8")
+def unpacked(parts: list[bytes], sizes: list[int], kind: type) -> np.ndarray:
+    """The values of all parts end to end, given how many each has."""
+    width, at = np.dtype(kind).itemsize, 0
+    values = np.empty((sum(sizes), width), np.uint8)
+    for part, size in zip(parts, sizes):
+        planes = pa.decompress(part, size * width, codec="zstd", asbytes=True)
+        values[at:at + size] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+        at += size
+    return values.reshape(-1).view(kind)
 
 
 def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int, tuple[int, ...], int, int]:
@@ -202,35 +221,35 @@ def train_model(texts: DataFrame, text_column: str = "text") -> tuple[str, int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in in_slices(batch.column(0), 1 << 23):
-                tokens, _ = tokens_of(some)
+            for tokens, _ in token_groups(batch.column(0), COUNTED):
                 for level, keys in enumerate((tokens, *runs_of(tokens))):
                     keys, n = np.unique(keys, return_counts=True)
                     shards, first = np.unique(shard_of(keys, bits), return_index=True)
                     cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(shards, pa.int32()), pa.array(np.full(len(shards), level, np.int8)),
-                         pa.array([in_planes(keys[a:b]) for a, b in cuts], pa.binary()),
-                         pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in cuts], pa.binary())], ["shard", "level", "keys", "n"])
+                         pa.array([b - a for a, b in cuts], pa.int32()),
+                         pa.array([packed(keys[a:b]) for a, b in cuts], pa.binary()),
+                         pa.array([packed(n[a:b].astype(np.uint32)) for a, b in cuts], pa.binary())], ["shard", "level", "size", "keys", "n"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[list, list]] = [([], []) for _ in range(1 + len(TAILS))]
+        held: list[tuple[list, list, list]] = [([], [], []) for _ in range(1 + len(TAILS))]
         for batch in batches:
             shard = batch.column("shard")[0].as_py()
-            for level, keys, n in zip(*(batch.column(c).to_pylist() for c in ("level", "keys", "n"))):
-                held[level][0].append(keys)
-                held[level][1].append(n)
-        if not any(keys for keys, _ in held):
+            for level, *part in zip(*(batch.column(c).to_pylist() for c in ("level", "size", "keys", "n"))):
+                for values, value in zip(held[level], part):
+                    values.append(value)
+        if not any(sizes for sizes, *_ in held):
             return
         levels = []
         while held:
-            keys, n = held.pop(0)
-            levels.append(summed(from_planes(keys), np.frombuffer(b"".join(n), np.uint32)))
+            sizes, keys, n = held.pop(0)
+            levels.append(summed(unpacked(keys, sizes, np.uint64), unpacked(n, sizes, np.uint32)))
         write_file(f"{folder}/{shard:06d}.lm", shard_parts(levels))
         words, counts = levels[0]
         yield pa.RecordBatch.from_pydict({"shard": [shard], "tokens": [int(counts.sum())], "words": [len(words)]})
 
-    counts = texts.select(text_column).mapInArrow(count, "shard int, level tinyint, keys binary, n binary")
+    counts = texts.select(text_column).mapInArrow(count, "shard int, level tinyint, size int, keys binary, n binary")
     written = stored(counts.repartitionById(1 << bits, F.col("shard")).mapInArrow(write, "shard long, tokens long, words long"),
                      "model-shards").collect()
     return folder, bits, tuple(sorted(r["shard"] for r in written)), sum(r["tokens"] for r in written), sum(r["words"] for r in written)
@@ -253,15 +272,14 @@ def score_texts(
         known = open_model(folder, bits, shards)
         for batch in batches:
             done = 0
-            for texts in in_slices(batch.column("text")):
-                tokens, begins = tokens_of(texts)
+            for tokens, begins in token_groups(batch.column("text"), SCORED):
                 counts = known.counts(tokens)
                 alone = (counts + 0.1) / (total + 0.1 * (distinct + 1))
                 sums = [np.add.reduceat(v, begins) for v in
                         (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64), np.log10(alone), np.log10(known.probabilities(tokens, alone)))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(done, len(texts)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
-                done += len(texts)
+                    [batch.column("id").slice(done, len(begins)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
+                done += len(begins)
 
     scored = source.mapInArrow(run, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long")).withColumnRenamed("id", id_column)

@@ -22,16 +22,16 @@ def write_file(uri: str, parts: list[bytes]) -> None:
 
 
 def map_file(uri: str) -> np.ndarray:
-    """The bytes of a file, mapped into memory.
+    """The bytes of a file, mapped into memory (as a plain array, whose many small reads cost less).
 
     A file in a remote store is first copied to an unnamed local file, which goes when the
     mapping does.
     """
     store, path = fs.FileSystem.from_uri(uri)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
+        return np.asarray(np.memmap(path, np.uint8, "r")) if os.path.getsize(path) else np.zeros(0, np.uint8)
     with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
         while part := source.read(1 << 24):
             copy.write(part)
         copy.flush()
-        return np.memmap(copy, np.uint8, "r") if copy.tell() else np.zeros(0, np.uint8)
+        return np.asarray(np.memmap(copy, np.uint8, "r")) if copy.tell() else np.zeros(0, np.uint8)
