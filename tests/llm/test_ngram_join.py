@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tickerflow.llm.ngram_join import near_duplicates
+from tickerflow.llm.ngram_join import SPREAD_COUNTS, near_duplicates, sketch_row
 
 
 def shingles(text, size):
@@ -50,3 +51,12 @@ def test_documents_without_words_stay_alone(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n ")], "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
     assert found == {1: (0, 1), 2: (0, 2), 3: (0, 3)}
+
+
+def test_counts_by_hash_range_are_as_wide_as_a_text_needs(spark):
+    # Two near copies on both sides of the width of a byte, and a short text.
+    texts = [" ".join(map(str, range(n))) for n in (106_000, 116_000, 100)]
+    widths = [len(sketch_row(t.encode(), np.zeros(0, np.uint64), 90, 3)[3]) // SPREAD_COUNTS for t in texts]
+    assert widths == [1, 2, 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2}

@@ -85,7 +85,7 @@ def sketch_row(text: bytes, frequent: np.ndarray, percent: int, words: int) -> t
     prefix = np.concatenate((shingles[~common], shingles[common]))[:n + 1 - -(-n * percent // 100)]
     odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (64 * SKETCH_LONGS - 1), minlength=64 * SKETCH_LONGS) & 1
     spread = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (SPREAD_COUNTS - 1), minlength=SPREAD_COUNTS)
-    return (n, identity, prefix.view(np.int64).tolist(), spread.astype(np.uint32 if n > 65535 else np.uint16).tobytes(), *np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist())
+    return (n, identity, prefix.view(np.int64).tolist(), spread.astype(np.min_scalar_type(spread.max())).tobytes(), *np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist())
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -118,8 +118,8 @@ def _near_counts(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("x"), batch.column("y")):
-                one, two = (np.frombuffer(v, np.uint16 if len(v) == 2 * SPREAD_COUNTS else np.uint32).astype(np.int64)
-                            for v in (one.as_py(), two.as_py()))
+                # Counts are as wide as the largest of a text needs.
+                one, two = (np.frombuffer(v, f"u{len(v) // SPREAD_COUNTS}").astype(np.int64) for v in (one.as_py(), two.as_py()))
                 keep.append((100 + percent) * int(np.abs(one - two).sum()) <= (100 - percent) * int(one.sum() + two.sum()))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -170,14 +170,17 @@ def near_duplicates(
              .withColumn("group", F.xxhash64("prefix", "n")))
     nodes = stored(nodes, "shingle-nodes")
     groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-    spread = groups.select("group", "leader", "members", F.posexplode("prefix").alias("place", "token"))
+    # Every shingle of every prefix moves twice here, so its row is short: the leader stands for the group.
+    spread = groups.select("leader", "members", F.posexplode("prefix").alias("place", "token"))
     # One partner per shingle, another for each, so that a large group is held against many.
-    partners = (spread.groupBy("token").agg(F.sum("members").alias("holders"), F.min_by("leader", F.xxhash64("token", "leader")).alias("partner"))
-                .where("holders > 1"))
-    shared = stored(spread.join(partners, "token").select("token", "place", "group", "leader", "partner"), "shared-shingles")
-    inside = nodes.join(groups.where("members > 1").select("group", "leader"), "group")
+    turn = F.xxhash64("token")
+    partners = (spread.groupBy("token").agg(F.sum("members").alias("holders"), F.min(F.col("leader").bitwiseXOR(turn)).alias("least"))
+                .where("holders > 1").select("token", F.col("least").bitwiseXOR(turn).alias("partner")))
+    # Asking for members here too lets both sides read one shuffle of the groups.
+    shared = stored(spread.where("members > 0").join(partners, "token").select("token", "place", "leader", "partner"), "shared-shingles")
+    led = nodes.join(groups.select("group", "leader"), "group")
     first = (shared.where("leader <> partner").select(F.col("leader").alias("a"), F.col("partner").alias("b"))
-             .union(inside.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))).distinct())
+             .union(led.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))).distinct())
     sketches = nodes.select("node", "n", *_SKETCH)
     first = (first.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
              .where(may_link("x", "y", percent)).select("a", "b"))
@@ -186,9 +189,9 @@ def near_duplicates(
     labels = connected_components(links)
 
     # What still lies apart: every pair with a common prefix shingle and different labels.
-    placed = (nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-              .select("group", "node", "label", "n", *_SKETCH))
-    members = shared.select("token", "place", "group").join(placed, "group")
+    placed = (led.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+              .select("leader", "node", "label", "n", *_SKETCH))
+    members = shared.select("token", "place", "leader").join(placed, "leader")
     apart = members.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     members = stored(members.join(apart, "token", "left_semi"), "apart-shingles")
     x, y = members.alias("x"), members.alias("y")
