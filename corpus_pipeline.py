@@ -54,9 +54,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     groups = near_duplicates(docs, **NEAR_COPY)
-    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return kept.withColumn("key", F.xxhash64("text")).dropDuplicates(["doc_id", "key"]).select(*COLUMNS)
+    # Texts move once: rows dealt by "place" serve the join and the search for equal rows, null ids included.
+    place = F.xxhash64("doc_id").alias("place")
+    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(place)
+    kept = docs.select("*", place, F.xxhash64("text").alias("key")).join(first, "place", "left_semi")
+    return kept.dropDuplicates(["place", "key"]).select(*COLUMNS)
 
 
 @stage

@@ -1,6 +1,7 @@
 """The n-gram join against all pairs compared in plain Python, on made-up texts."""
 
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -60,3 +61,11 @@ def test_counts_by_hash_range_are_as_wide_as_a_text_needs(spark):
     assert widths == [1, 2, 1]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2}
+
+
+def test_only_the_groups_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerflow.llm.texts.run_folder", lambda _, name: str(tmp_path / name / uuid.uuid4().hex))
+    texts = [" ".join(map(str, range(n))) for n in (300, 310, 50)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {p.parent.parent.name for p in tmp_path.rglob("*.parquet")} == {"near-groups"}
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2}

@@ -20,12 +20,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.texts import (
-    as_bytes, beside, in_slices, lower_ascii, map_rows, release_caches, scrambled, stored, windows, word_hashes)
+    as_bytes, beside, in_slices, lower_ascii, map_rows, recorded_tables, release_caches, remove_recorded, scrambled, stored, windows,
+    word_hashes)
 
 SKETCH_LONGS = 8
 SPREAD_COUNTS = 512
@@ -158,27 +159,42 @@ def near_duplicates(
     smallest id that links lead to. A document without words, null texts included, is alone.
     Rows that share an id are documents of their own.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
+    working: list[str] = []
+    with recorded_tables(working):
+        found = _components(source, percent, words)
+    found = stored(found, "near-groups")
+    remove_recorded(docs.sparkSession, working)  # whoever joins the texts with the result needs the room
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def _components(source: DataFrame, percent: int, words: int) -> DataFrame:
+    """``id``, ``n`` and ``component`` (null: alone) of every row of ``source`` (id, text, key)."""
+    spark = source.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(source, "text", words))
     schema = "n long, node long, prefix array<long>, spread binary, " + ", ".join(f"{s} long" for s in _SKETCH)
-    rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent, words), schema, "id", "key"), "shingle-sketches")
+    sketched: list[str] = []
+    with recorded_tables(sketched):
+        rows = stored(map_rows(source, "text", lambda t: sketch_row(t, frequent.value, percent, words), schema, "id", "key"), "shingle-sketches")
 
     # Equal sets are one node; nodes with equal sizes and prefixes are one group.
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.min("id").alias("id"), F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "prefix", "spread", *_SKETCH)])
              .withColumn("group", F.xxhash64("prefix", "n")))
     nodes = stored(nodes, "shingle-nodes")
-    groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-    # Every shingle of every prefix moves twice here, so its row is short: the leader stands for the group.
-    spread = groups.select("leader", "members", F.posexplode("prefix").alias("place", "token"))
+    rows = stored(rows.select("id", "n", "node"), "shingle-counts")
+    remove_recorded(spark, sketched)
+    # Most groups have one node, which leads itself. Only the others are looked up, so that prefixes need not move for it.
+    crowded = stored(nodes.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1"), "crowded-groups")
+    led = (nodes.join(beside(crowded), "group", "left")
+           .withColumns({"leader": F.coalesce("leader", "node"), "members": F.coalesce("members", F.lit(1))}))
+    # Every shingle of every prefix moves here, once, so its row is short: the leader stands for the group.
+    spread = led.where("node = leader").select("leader", "members", F.posexplode("prefix").alias("place", "token")).repartition("token")
     # One partner per shingle, another for each, so that a large group is held against many.
-    turn = F.xxhash64("token")
-    partners = (spread.groupBy("token").agg(F.sum("members").alias("holders"), F.min(F.col("leader").bitwiseXOR(turn)).alias("least"))
-                .where("holders > 1").select("token", F.col("least").bitwiseXOR(turn).alias("partner")))
-    # Asking for members here too lets both sides read one shuffle of the groups.
-    shared = stored(spread.where("members > 0").join(partners, "token").select("token", "place", "leader", "partner"), "shared-shingles")
-    led = nodes.join(groups.select("group", "leader"), "group")
+    turn, holders = F.xxhash64("token"), Window.partitionBy("token")
+    shared = (spread.withColumns({"holders": F.sum("members").over(holders), "least": F.min(F.col("leader").bitwiseXOR(turn)).over(holders)})
+              .where("holders > 1").select("token", "place", "leader", F.col("least").bitwiseXOR(turn).alias("partner")))
+    shared = stored(shared, "shared-shingles")
     first = (shared.where("leader <> partner").select(F.col("leader").alias("a"), F.col("partner").alias("b"))
              .union(led.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))).distinct())
     sketches = nodes.select("node", "n", *_SKETCH)
@@ -205,5 +221,4 @@ def near_duplicates(
     named = nodes.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = named.groupBy("label").agg(F.min("id").alias("component"))
     component = named.join(smallest, "label").select("node", "component")
-    return (rows.select("id", "n", "node").join(component, "node", "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+    return rows.join(component, "node", "left").select("id", "n", "component")
